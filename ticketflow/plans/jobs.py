@@ -315,7 +315,7 @@ def _capture_to_feed(spark: SparkSession, root: str, encoding: str, job: str) ->
     rows = change_ops.capture_changes(prev, nxt, key="booking_id", encoding=encoding)
     seq = _next_capture_number(read_table(spark, root, "booking_changes"))
     capture = rows.withColumn("change_seq", F.lit(seq).cast("bigint"))
-    path = save_table(capture, f"{new_run_folder(spark, job)}/booking_changes/capture={seq}")
+    path = save_table(capture, f"{new_run_folder(spark, job)}/booking_changes/capture-{seq:012d}")
     return spark.read.parquet(path).select(*schemas.BOOKING_COLUMNS, "change_action", "is_update")
 
 

@@ -58,6 +58,11 @@ WHERE booking_id IS NOT NULL AND customer_id IS NOT NULL AND movie_id IS NOT NUL
 """
 
 
+def enriched_stored(source: str = "booking_events") -> str:
+    """The stored enriched table: enriched rows without the clock-dependent flag."""
+    return f"SELECT * EXCLUDE (is_valid_booking) FROM ({enriched(source)}) e"
+
+
 def insights(valid_source: str, as_of: str = REPORT_AS_OF) -> str:
     """Per-movie insights over the valid enriched rows in ``valid_source``."""
     return f"""
@@ -467,6 +472,21 @@ SELECT s.name, last_success_start,
   last_state
 FROM s
 """
+    q["refresh_enriched"] = enriched_stored()
+    q["refresh_cycle"] = MOVIE_INSIGHTS_SQL
+    q["refresh_insights"] = MOVIE_INSIGHTS_SQL
+    q["stream_key_metrics"] = _metrics(e)
+    q["stream_change_counts"] = (
+        "SELECT change_action, is_update, COUNT(*) AS change_rows FROM booking_events GROUP BY ALL"
+    )
+    q["stream_daily_trend"] = q["daily_trend"]
+    q["stream_quality_report"] = q["quality_report"]
+    capture = (
+        f"SELECT {BOOKING_COLS}, change_action, is_update, {REPORT_AS_OF} AS change_timestamp, "
+        f"(SELECT max(change_seq) + 1 FROM booking_events) AS change_seq FROM ({bag_diff(pair=True)}) c"
+    )
+    both = f"(SELECT {LOG_COLS} FROM booking_events UNION ALL SELECT {LOG_COLS} FROM ({capture}) c2)"
+    q["snapshot_to_insights"] = insights(f"({enriched(both)})")
     return q
 
 
