@@ -22,7 +22,7 @@ from ticketflow.operators import insights as insight_ops
 from ticketflow.operators import monitoring
 from ticketflow.operators import reports
 from ticketflow.sources import mutations
-from ticketflow.sources.sinks import export_csv, read_csv_export, save_table
+from ticketflow.sources.sinks import export_csv, publish_capture, read_csv_export, save_table
 from ticketflow.sources.tables import new_run_folder, read_table
 
 # Clock of the month-end report.
@@ -315,8 +315,10 @@ def _capture_to_feed(spark: SparkSession, root: str, encoding: str, job: str) ->
     rows = change_ops.capture_changes(prev, nxt, key="booking_id", encoding=encoding)
     seq = _next_capture_number(read_table(spark, root, "booking_changes"))
     capture = rows.withColumn("change_seq", F.lit(seq).cast("bigint"))
-    path = save_table(capture, f"{new_run_folder(spark, job)}/booking_changes/capture-{seq:012d}")
-    return spark.read.parquet(path).select(*schemas.BOOKING_COLUMNS, "change_action", "is_update")
+    feed = f"{new_run_folder(spark, job)}/booking_changes"
+    publish_capture(capture.select(*schemas.FEED_COLUMNS), feed)
+    written = spark.read.parquet(feed).where(F.col("change_seq") == seq)
+    return written.select(*schemas.BOOKING_COLUMNS, "change_action", "is_update")
 
 
 def capture_changes(spark: SparkSession, root: str) -> DataFrame:

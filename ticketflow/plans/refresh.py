@@ -27,7 +27,7 @@ from ticketflow.operators import changes as change_ops
 from ticketflow.operators import enrich as enrich_ops
 from ticketflow.operators import insights as insight_ops
 from ticketflow.plans.run_log import FAILED, SUCCEEDED, append_run
-from ticketflow.sources.sinks import save_table
+from ticketflow.sources.sinks import publish_capture, save_table
 from ticketflow.streaming.enriched import refresh_enriched
 from ticketflow.streaming.ingest import ingest_changes, last_logged_capture
 
@@ -149,7 +149,7 @@ def snapshot_to_insights(
     """
     seq = last_logged_capture(spark, list(log_paths)) + 1
     capture = change_ops.capture_changes(before, after).withColumn("change_seq", F.lit(seq).cast("bigint"))
-    save_table(capture.select(*schemas.FEED_COLUMNS), f"{feed_path}/capture-{seq:012d}")
+    publish_capture(capture.select(*schemas.FEED_COLUMNS), feed_path)
     log_new = f"{folder}/log"
     ingest = ingest_changes(
         spark, feed_path, log_new, f"{folder}/checkpoints/ingest", trigger=None, existing_log=list(log_paths)

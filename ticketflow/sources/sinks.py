@@ -29,6 +29,14 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 CSV_NULL_MARKER = "\\N"
 
 
+def publish_capture(capture: DataFrame, feed_path: str) -> None:
+    """Add one capture's rows to the change feed folder as new Parquet files.
+
+    Appending only adds files; the ingest stream picks them up on its next trigger.
+    """
+    capture.write.mode("append").parquet(feed_path)
+
+
 def csv_options(for_write: bool) -> dict[str, str]:
     """Options under which CSV written here reads back to the same values."""
     opts = {
