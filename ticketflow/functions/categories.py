@@ -34,7 +34,10 @@ LARGE_GROUP_MIN_TICKETS = 5
 STANDARD_MIN_PRICE = Decimal("10")
 STANDARD_MAX_PRICE = Decimal("20")
 
-ZERO_MONEY = F.lit(Decimal("0.00")).cast("decimal(10,2)")
+
+
+def zero_money() -> Column:
+    return F.lit(Decimal("0.00")).cast("decimal(10,2)")
 
 
 def _col(c: str | Column) -> Column:
@@ -80,12 +83,12 @@ def price_category(
 
 def active_revenue(status: str | Column = "status", amount: str | Column = "total_amount") -> Column:
     """The amount of a ``BOOKED`` row, else 0.00, as ``decimal(10,2)``."""
-    return F.when(_col(status) == BOOKED, _col(amount)).otherwise(ZERO_MONEY).cast("decimal(10,2)")
+    return F.when(_col(status) == BOOKED, _col(amount)).otherwise(zero_money()).cast("decimal(10,2)")
 
 
 def lost_revenue(status: str | Column = "status", amount: str | Column = "total_amount") -> Column:
     """The amount of a ``CANCELLED`` row, else 0.00, as ``decimal(10,2)``."""
-    return F.when(_col(status) == CANCELLED, _col(amount)).otherwise(ZERO_MONEY).cast("decimal(10,2)")
+    return F.when(_col(status) == CANCELLED, _col(amount)).otherwise(zero_money()).cast("decimal(10,2)")
 
 
 def validity_flag(as_of: Column) -> Column:

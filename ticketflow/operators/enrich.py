@@ -27,14 +27,17 @@ from ticketflow.functions import (
     validity_flag,
 )
 
-# The well-formedness rules, in the order a rejected row reports them.
-REJECT_RULES: list[tuple[str, Column]] = [
-    ("missing_booking_id", F.col("booking_id").isNull()),
-    ("missing_customer_id", F.col("customer_id").isNull()),
-    ("missing_movie_id", F.col("movie_id").isNull()),
-    ("bad_ticket_count", ~F.coalesce(F.col("ticket_count") > 0, F.lit(False))),
-    ("bad_ticket_price", ~F.coalesce(F.col("ticket_price") > 0, F.lit(False))),
-]
+
+
+def reject_rules() -> list[tuple[str, Column]]:
+    """The well-formedness rules as failure tests, in the order a rejected row reports them."""
+    return [
+        ("missing_booking_id", F.col("booking_id").isNull()),
+        ("missing_customer_id", F.col("customer_id").isNull()),
+        ("missing_movie_id", F.col("movie_id").isNull()),
+        ("bad_ticket_count", ~F.coalesce(F.col("ticket_count") > 0, F.lit(False))),
+        ("bad_ticket_price", ~F.coalesce(F.col("ticket_price") > 0, F.lit(False))),
+    ]
 
 
 def well_formed() -> Column:
@@ -94,7 +97,7 @@ def valid_only(enriched: DataFrame) -> DataFrame:
 def quarantine_malformed(log: DataFrame) -> DataFrame:
     """The rows enrichment drops, each with ``reject_reason``, the first rule it fails."""
     reason = F.lit(None).cast("string")
-    for name, failed in reversed(REJECT_RULES):
+    for name, failed in reversed(reject_rules()):
         reason = F.when(failed, F.lit(name)).otherwise(reason)
     return log.select(*[F.col(c) for c in schemas.LOG_COLUMNS], reason.alias("reject_reason")).where(
         F.col("reject_reason").isNotNull()
@@ -105,7 +108,7 @@ def quality_measures(as_of: dt.datetime | str | None) -> list[Column]:
     """Aggregate columns of the data-quality report; usable in batch and streaming."""
     clock = refresh_clock(as_of)
     future = F.coalesce(F.col("booking_date") > clock, F.lit(False))
-    failed = {name: test for name, test in REJECT_RULES}
+    failed = {name: test for name, test in reject_rules()}
     failed["future_booking_date"] = future
     any_failed = F.lit(False)
     for test in failed.values():

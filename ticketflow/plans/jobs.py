@@ -21,6 +21,7 @@ from ticketflow.operators import enrich as enrich_ops
 from ticketflow.operators import insights as insight_ops
 from ticketflow.operators import monitoring
 from ticketflow.operators import reports
+from ticketflow.plans import alerts, dashboard, lineage
 from ticketflow.sources import mutations
 from ticketflow.sources.sinks import export_csv, publish_capture, read_csv_export, save_table
 from ticketflow.sources.tables import new_run_folder, read_table
@@ -387,3 +388,31 @@ def run_failure_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def job_freshness(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
     return monitoring.job_freshness(read_table(spark, root, "task_runs"), as_of)
+
+
+# ---- dashboard request, lineage and alerts -------------------------------------------
+
+
+def dashboard_request(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """All panels of one dashboard request with the default filters, export included;
+    returns the number of rows of each panel."""
+    enriched = enriched_log(spark, root, as_of)
+    gold = insight_ops.movie_insights(enriched, as_of)
+    panels = dashboard.dashboard_request(
+        enriched,
+        gold,
+        dashboard.DashboardFilters(MONTH_START, MONTH_END),
+        as_of,
+        export_root=new_run_folder(spark, "dashboard_request"),
+    )
+    return dashboard.panel_summary(panels, spark)
+
+
+def data_lineage(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Per change row behind the insights: its movie, capture, contributions and booking."""
+    return lineage.insight_lineage(log_table(spark, root), as_of)
+
+
+def unusual_pattern_alerts(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Booking and cancellation spikes per movie and show date."""
+    return alerts.unusual_pattern_alerts(enriched_log(spark, root, as_of))

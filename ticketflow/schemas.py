@@ -6,38 +6,55 @@ money is ``decimal(10,2)``, widened to ``decimal(20,2)`` in sums.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DecimalType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
-# The ten columns of the bookings table, in table order.
-BOOKING_COLUMNS = [
-    "booking_id",
-    "customer_id",
-    "movie_id",
-    "booking_date",
-    "status",
-    "ticket_count",
-    "ticket_price",
-    "total_amount",
-    "created_at",
-    "updated_at",
-]
+_TEXT = StringType()
+_LONG = LongType()
+_MONEY = DecimalType(10, 2)
+_TIME = TimestampNTZType()
+_FLAG = BooleanType()
 
-BOOKINGS_DDL = (
-    "booking_id STRING, customer_id STRING, movie_id STRING, booking_date TIMESTAMP_NTZ, "
-    "status STRING, ticket_count BIGINT, ticket_price DECIMAL(10,2), total_amount DECIMAL(10,2), "
-    "created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ"
-)
+
+def struct_type(fields: list[tuple[str, DataType]]) -> StructType:
+    """A ``StructType`` of nullable columns."""
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
+
+
+BOOKING_FIELDS: list[tuple[str, DataType]] = [
+    ("booking_id", _TEXT),
+    ("customer_id", _TEXT),
+    ("movie_id", _TEXT),
+    ("booking_date", _TIME),
+    ("status", _TEXT),
+    ("ticket_count", _LONG),
+    ("ticket_price", _MONEY),
+    ("total_amount", _MONEY),
+    ("created_at", _TIME),
+    ("updated_at", _TIME),
+]
+BOOKING_COLUMNS = [name for name, _ in BOOKING_FIELDS]
 
 # The change feed: bookings plus the action, the update flag and the capture number.
-FEED_DDL = BOOKINGS_DDL + ", change_action STRING, is_update BOOLEAN, change_seq BIGINT"
-FEED_COLUMNS = BOOKING_COLUMNS + ["change_action", "is_update", "change_seq"]
+FEED_FIELDS = BOOKING_FIELDS + [("change_action", _TEXT), ("is_update", _FLAG), ("change_seq", _LONG)]
+FEED_COLUMNS = [name for name, _ in FEED_FIELDS]
 
 # The change log (bronze): the feed columns plus the time of the append.
-LOG_DDL = (
-    BOOKINGS_DDL
-    + ", change_action STRING, is_update BOOLEAN, change_timestamp TIMESTAMP_NTZ, change_seq BIGINT"
-)
-LOG_COLUMNS = BOOKING_COLUMNS + ["change_action", "is_update", "change_timestamp", "change_seq"]
+LOG_FIELDS = BOOKING_FIELDS + [
+    ("change_action", _TEXT),
+    ("is_update", _FLAG),
+    ("change_timestamp", _TIME),
+    ("change_seq", _LONG),
+]
+LOG_COLUMNS = [name for name, _ in LOG_FIELDS]
 
 # Columns the enrichment adds; ``is_valid_booking`` depends on the clock and is computed on read.
 DERIVED_COLUMNS = [
@@ -82,31 +99,26 @@ INSIGHT_COLUMNS = [
     "refresh_timestamp",
 ]
 
-RUN_LOG_DDL = (
-    "run_id BIGINT, name STRING, batch_id BIGINT, scheduled_time TIMESTAMP_NTZ, "
-    "refresh_start_time TIMESTAMP_NTZ, state STRING, input_rows BIGINT, error STRING"
-)
-RUN_LOG_COLUMNS = [
-    "run_id",
-    "name",
-    "batch_id",
-    "scheduled_time",
-    "refresh_start_time",
-    "state",
-    "input_rows",
-    "error",
+RUN_LOG_FIELDS: list[tuple[str, DataType]] = [
+    ("run_id", _LONG),
+    ("name", _TEXT),
+    ("batch_id", _LONG),
+    ("scheduled_time", _TIME),
+    ("refresh_start_time", _TIME),
+    ("state", _TEXT),
+    ("input_rows", _LONG),
+    ("error", _TEXT),
 ]
+RUN_LOG_COLUMNS = [name for name, _ in RUN_LOG_FIELDS]
 
-RENTALS_DDL = "rental_key BIGINT, customer_key BIGINT, amount DECIMAL(12,2)"
-
-
-def struct_type(ddl: str) -> StructType:
-    """A ``StructType`` from a DDL column list."""
-    return StructType.fromDDL(ddl)
-
+RENTALS_FIELDS: list[tuple[str, DataType]] = [
+    ("rental_key", _LONG),
+    ("customer_key", _LONG),
+    ("amount", DecimalType(12, 2)),
+]
 
-BOOKINGS_SCHEMA = struct_type(BOOKINGS_DDL)
-FEED_SCHEMA = struct_type(FEED_DDL)
-LOG_SCHEMA = struct_type(LOG_DDL)
-RUN_LOG_SCHEMA = struct_type(RUN_LOG_DDL)
-RENTALS_SCHEMA = struct_type(RENTALS_DDL)
+BOOKINGS_SCHEMA = struct_type(BOOKING_FIELDS)
+FEED_SCHEMA = struct_type(FEED_FIELDS)
+LOG_SCHEMA = struct_type(LOG_FIELDS)
+RUN_LOG_SCHEMA = struct_type(RUN_LOG_FIELDS)
+RENTALS_SCHEMA = struct_type(RENTALS_FIELDS)
