@@ -342,22 +342,45 @@ def future_bookings_admitted(enriched: DataFrame, t1, t2) -> DataFrame:
 # Relative standard deviation of the HyperLogLog++ sketches: 1%, so a 5% error is five
 # standard deviations away, at about 16 KB of state per group.
 APPROX_RSD = 0.01
+# Groups with at most this many rows are counted exactly. A sketch can merge two of a
+# handful of values into one register, which is a large relative error for a small
+# count; counting a bounded group exactly is cheap.
+EXACT_BELOW_ROWS = 1000
 
 
-def approx_movie_reach(valid: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct customers per movie, from a mergeable HyperLogLog++ sketch."""
-    return valid.groupBy("movie_id").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("estimated_customers")
+def approx_distinct(
+    df: DataFrame, key: str, value: str, rsd: float = APPROX_RSD, exact_below: int = EXACT_BELOW_ROWS
+) -> DataFrame:
+    """Estimated number of distinct ``value`` per ``key``, as ``estimated_customers``.
+
+    One aggregation gives each group's row count and a mergeable HyperLogLog++ sketch
+    estimate. Groups with at most ``exact_below`` rows are then counted exactly over
+    their own rows only (a semi join on the small groups), so the exact pass never
+    holds more than ``exact_below`` rows of one group.
+    """
+    stats = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.approx_count_distinct(value, rsd).alias("_estimate"),
+    )
+    small = stats.where(F.col("_rows") <= exact_below).select(key)
+    exact = (
+        df.join(small, on=key, how="left_semi")
+        .groupBy(key)
+        .agg(F.count_distinct(value).alias("_exact"))
+    )
+    return stats.join(exact, on=key, how="left").select(
+        key, F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias("estimated_customers")
     )
 
 
+def approx_movie_reach(valid: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+    """Estimated distinct customers per movie."""
+    return approx_distinct(valid, "movie_id", "customer_id", rsd)
+
+
 def approx_daily_customers(enriched: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Estimated distinct customers per show date."""
-    return (
-        enriched.where(F.col("booking_date_only").isNotNull())
-        .groupBy("booking_date_only")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("estimated_customers"))
-    )
+    return approx_distinct(enriched.where(F.col("booking_date_only").isNotNull()), "booking_date_only", "customer_id", rsd)
 
 
 # ---- rentals -------------------------------------------------------------------------
