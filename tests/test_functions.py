@@ -96,3 +96,15 @@ def test_money_text(spark):
     df = spark.createDataFrame([(Decimal("1234.5"),), (Decimal("0"),), (Decimal("1234567.891"),)], "m decimal(20,3)")
     got = [r[0] for r in df.select(format_money("m")).collect()]
     assert got == ["$1,234.50", "$0.00", "$1,234,567.89"]
+
+
+def test_total_overflow_is_an_error(spark):
+    import pytest
+
+    from ticketflow.sources.mutations import computed_total
+
+    df = spark.createDataFrame([(2, Decimal("99999999.99"))], "ticket_count bigint, ticket_price decimal(10,2)")
+    with pytest.raises(Exception):
+        computed_total(df).collect()
+    ok = spark.createDataFrame([(3, Decimal("12.50")), (None, Decimal("1.00"))], "ticket_count bigint, ticket_price decimal(10,2)")
+    assert [r["total_amount"] for r in computed_total(ok).collect()] == [Decimal("37.50"), None]

@@ -255,29 +255,35 @@ def reconcile_log_with_snapshot(log: DataFrame, snapshot: DataFrame, key: str =
     lists the unequal columns of a ``different`` booking in table order.
     """
     columns = list(schemas.BOOKING_COLUMNS)
-    rebuilt = current_state(log, key).select(*[F.col(c).alias(f"l_{c}") for c in columns])
-    snap = snapshot.where(F.col(key).isNotNull()).select(*columns).distinct()
-    snap = snap.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    snap = snap.select(*[F.col(c).alias(f"s_{c}") for c in columns], "_copies")
-    joined = snap.join(rebuilt, F.col(f"s_{key}") == F.col(f"l_{key}"), "full_outer")
+    rebuilt = current_state(log, key).select(
+        F.col(key).alias("_lkey"), F.struct(*[F.col(c) for c in columns]).alias("_l")
+    )
+    # One row per snapshot booking: its number of different rows and one of them. Both are
+    # plain aggregates, merged partially, so a booking with many rows is not sent whole
+    # to one task.
+    snap = (
+        snapshot.where(F.col(key).isNotNull())
+        .select(*columns)
+        .distinct()
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_copies"), F.max(F.struct(*[F.col(c) for c in columns])).alias("_s"))
+        .withColumnRenamed(key, "_skey")
+    )
+    joined = snap.join(rebuilt, F.col("_skey") == F.col("_lkey"), "full_outer")
     diff_names = F.concat_ws(
         ",",
-        *[F.when(~F.col(f"s_{c}").eqNullSafe(F.col(f"l_{c}")), F.lit(c)) for c in columns],
+        *[F.when(~F.col(f"_s.{c}").eqNullSafe(F.col(f"_l.{c}")), F.lit(c)) for c in columns],
     )
-    in_snap = F.col(f"s_{key}").isNotNull()
-    in_log = F.col(f"l_{key}").isNotNull()
+    in_snap = F.col("_skey").isNotNull()
+    in_log = F.col("_lkey").isNotNull()
     issue = (
         F.when(F.col("_copies") >= 2, F.lit("duplicate_in_snapshot"))
         .when(in_snap & ~in_log, F.lit("missing_in_log"))
         .when(in_log & ~in_snap, F.lit("missing_in_snapshot"))
         .when(diff_names != "", F.lit("different"))
     )
-    return (
-        joined.select(
-            F.coalesce(F.col(f"s_{key}"), F.col(f"l_{key}")).alias(key),
-            issue.alias("issue"),
-            F.when(issue == "different", diff_names).alias("differing_columns"),
-        )
-        .where(F.col("issue").isNotNull())
-        .distinct()
-    )
+    return joined.select(
+        F.coalesce(F.col("_skey"), F.col("_lkey")).alias(key),
+        issue.alias("issue"),
+        F.when(issue == "different", diff_names).alias("differing_columns"),
+    ).where(F.col("issue").isNotNull())

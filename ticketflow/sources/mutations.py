@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +20,22 @@ from ticketflow.functions.time_parts import refresh_clock
 CLOCK_DEFAULT_COLUMNS = ("created_at", "updated_at")
 
 
+# Largest magnitude a ``decimal(10,2)`` amount can hold.
+MAX_AMOUNT = Decimal("99999999.99")
+
+
 def computed_total(df: DataFrame) -> DataFrame:
     """Set ``total_amount = ticket_count * ticket_price`` as ``decimal(10,2)``.
 
-    Null when either factor is null. A product that does not fit raises under ANSI mode
-    rather than silently becoming null.
+    Null when either factor is null. A product that does not fit is an error in any SQL
+    mode, never a silent null.
     """
-    return df.withColumn(
-        "total_amount", (F.col("ticket_count") * F.col("ticket_price")).cast("decimal(10,2)")
-    )
+    product = F.col("ticket_count") * F.col("ticket_price")
+    checked = F.when(
+        F.abs(product) > F.lit(MAX_AMOUNT),
+        F.raise_error(F.concat(F.lit("total_amount does not fit decimal(10,2): "), product.cast("string"))),
+    ).otherwise(product)
+    return df.withColumn("total_amount", checked.cast("decimal(10,2)"))
 
 
 def column_defaults(
