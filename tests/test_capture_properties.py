@@ -108,3 +108,24 @@ def test_update_replaces_every_row_of_its_booking(spark):
     changes = spark.createDataFrame([new + ("UPDATE", True, 5)], schemas.FEED_SCHEMA)
     assert [tuple(r) for r in apply_captures(table, changes).collect()] == [new]
     assert Decimal("10.00") == apply_captures(table, changes).first()["total_amount"]
+
+
+def test_numbering_splits_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    # Made-up history: one booking holds 30,000 of 32,000 rows.
+    df = spark.range(0, 32_000).select(
+        F.when(F.col("id") < 30_000, F.lit("HOT")).otherwise(F.concat(F.lit("K"), (F.col("id") % 500).cast("string"))).alias("k"),
+        (F.col("id") % 977).alias("seq"),
+        F.col("id").alias("tie"),
+        F.when(F.col("id") % 5 == 0, F.lit(None)).otherwise((F.col("id") % 3).cast("string")).alias("status"),
+    )
+    order = [F.asc("seq"), F.asc("tie")]
+    got = change_ops.number_in_order(df, "k", order, "status", partitions=8)
+    w = Window.partitionBy("k").orderBy(*order)
+    want = df.select("k", "seq", "tie", F.row_number().over(w).alias("v"), F.lag("status").over(w).alias("p"))
+    cmp = got.join(want, ["k", "seq", "tie"])
+    assert cmp.count() == 32_000
+    assert cmp.where((F.col("_version") != F.col("v")) | ~F.col("_previous").eqNullSafe(F.col("p"))).count() == 0
+    spread = got.where("k = 'HOT'").select(F.spark_partition_id()).distinct().count()
+    assert spread > 1

@@ -185,28 +185,81 @@ def state_at_capture(log: DataFrame, seq: int, key: str = "booking_id") -> DataF
     return current_state(log.where(F.col("change_seq") <= seq), key=key)
 
 
+def number_in_order(
+    df: DataFrame, key: str, order: list[Column], value: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``_version`` (1, 2, 3... per ``key`` in ``order``) and ``_previous`` (``value`` of the
+    row before, within the key) to every row.
+
+    The rows are range-partitioned on the key and the full order, so one key with very
+    many rows spans several partitions instead of one task. Each partition numbers its
+    own slice of a key; a small summary (one row per partition and key) gives each slice
+    the count of the key's rows in earlier partitions and the value that precedes it.
+    The partitioned rows are checkpointed, so both uses see the same partitions.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = [F.col(key).asc_nulls_first(), *order]
+    parts = (
+        df.repartitionByRange(n, *ordered)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint()
+    )
+    local = Window.partitionBy("_pid", key).orderBy(*order)
+    numbered = parts.withColumn("_local", F.row_number().over(local)).withColumn(
+        "_local_prev", F.lag(value).over(local)
+    )
+    last = Window.partitionBy("_pid", key).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    slices = (
+        numbered.select("_pid", key, F.count(F.lit(1)).over(last).alias("_n"), F.last(value).over(last).alias("_last"))
+        .groupBy("_pid", key)
+        .agg(F.max("_n").alias("_n"), F.first("_last").alias("_last"))
+    )
+    by_slice = Window.partitionBy(key).orderBy("_pid")
+    offsets = slices.select(
+        "_pid",
+        key,
+        F.coalesce(
+            F.sum("_n").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+        F.lag("_last").over(by_slice).alias("_carry"),
+    )
+    joined = numbered.join(
+        offsets, (numbered["_pid"] == offsets["_pid"]) & numbered[key].eqNullSafe(offsets[key]), "inner"
+    ).select(numbered["*"], offsets["_offset"], offsets["_carry"])
+    return joined.select(
+        *[c for c in df.columns],
+        (F.col("_offset") + F.col("_local")).cast("bigint").alias("_version"),
+        F.when(F.col("_local") == 1, F.col("_carry")).otherwise(F.col("_local_prev")).alias("_previous"),
+    )
+
+
 def audit_trail(log: DataFrame, key: str = "booking_id") -> DataFrame:
     """Each booking's changes in order, with a version number and the status before each.
 
     Repeated rows count once and old images of updates are dropped; ``change_action``
-    reads ``UPDATE`` for rows that come from an update.
+    reads ``UPDATE`` for rows that come from an update. Versions are numbered with
+    :func:`number_in_order`, so a booking with a very long history is split across tasks.
     """
     rows = drop_old_images(log.where(F.col(key).isNotNull()).distinct())
     rest = [c for c in log.columns if c not in (key, "change_seq", "updated_at", "change_action")]
-    order = Window.partitionBy(key).orderBy(
+    order = [
         F.asc("change_seq"),
         F.asc_nulls_first("updated_at"),
         F.asc_nulls_first("change_action"),
         *[F.asc_nulls_first(c) for c in rest],
-    )
-    return rows.select(
+    ]
+    numbered = number_in_order(rows, key, order, "status")
+    return numbered.select(
         key,
-        F.row_number().over(order).cast("bigint").alias("version"),
+        F.col("_version").alias("version"),
         "change_seq",
         "change_timestamp",
         F.when(F.col("is_update"), F.lit(UPDATE)).otherwise(F.col("change_action")).alias("change_action"),
         "status",
-        F.lag("status").over(order).alias("previous_status"),
+        F.col("_previous").alias("previous_status"),
         "ticket_count",
         "total_amount",
         "updated_at",
