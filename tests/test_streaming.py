@@ -32,12 +32,6 @@ def _split_log(spark, root, folder, parts=4):
     return f"{folder}/log"
 
 
-def _run_in_steps(spark, start):
-    query = start()
-    query.awaitTermination()
-    return query
-
-
 @pytest.fixture(scope="module")
 def split_log(spark, sf001):
     import tempfile

@@ -185,18 +185,43 @@ def state_at_capture(log: DataFrame, seq: int, key: str = "booking_id") -> DataF
     return current_state(log.where(F.col("change_seq") <= seq), key=key)
 
 
+# A key with more rows than this is numbered across several tasks.
+HOT_KEY_ROWS = 1_000_000
+
+
 def number_in_order(
-    df: DataFrame, key: str, order: list[Column], value: str, partitions: int | None = None
+    df: DataFrame,
+    key: str,
+    order: list[Column],
+    value: str,
+    partitions: int | None = None,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add ``_version`` (1, 2, 3... per ``key`` in ``order``) and ``_previous`` (``value`` of the
     row before, within the key) to every row.
 
-    The rows are range-partitioned on the key and the full order, so one key with very
-    many rows spans several partitions instead of one task. Each partition numbers its
-    own slice of a key; a small summary (one row per partition and key) gives each slice
-    the count of the key's rows in earlier partitions and the value that precedes it.
-    The partitioned rows are checkpointed, so both uses see the same partitions.
+    One aggregation first finds the largest key. If no key has more than
+    ``hot_key_rows`` rows, a window per key does the numbering. Otherwise the rows are
+    range-partitioned on the key and the full order, so a key with very many rows spans
+    several partitions instead of one task: each partition numbers its own slice of a
+    key, and a small summary (one row per partition and key) gives each slice the count
+    of the key's rows in earlier partitions and the value that precedes it.
     """
+    largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    if largest <= hot_key_rows:
+        w = Window.partitionBy(key).orderBy(*order)
+        return df.select(
+            *df.columns,
+            F.row_number().over(w).cast("bigint").alias("_version"),
+            F.lag(value).over(w).alias("_previous"),
+        )
+    return _number_in_slices(df, key, order, value, partitions)
+
+
+def _number_in_slices(
+    df: DataFrame, key: str, order: list[Column], value: str, partitions: int | None
+) -> DataFrame:
+    """Range-sliced numbering; the partitioned rows are checkpointed so both uses agree."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = [F.col(key).asc_nulls_first(), *order]

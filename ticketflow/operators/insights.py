@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketflow import schemas
 from ticketflow.functions import percent_of, refresh_clock, safe_ratio
 from ticketflow.operators.enrich import enrich_bookings, valid_only
 
@@ -135,7 +134,3 @@ def movie_insights(enriched: DataFrame, as_of: dt.datetime | str | None) -> Data
 def movie_insights_from_log(log: DataFrame, as_of: dt.datetime | str | None) -> DataFrame:
     """Enrich the log at ``as_of`` and aggregate it per movie."""
     return movie_insights(enrich_bookings(log, as_of), as_of)
-
-
-def insight_columns() -> list[str]:
-    return list(schemas.INSIGHT_COLUMNS)
