@@ -8,7 +8,6 @@ session's ``spark.checkpoint.dir``. Each job returns what it wrote, read back.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketflow import schemas
