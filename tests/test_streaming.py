@@ -96,3 +96,27 @@ def test_ingest_twice_appends_nothing_more(spark, sf001, scratch):
     assert per_capture.where("stamps > 1").count() == 0
     ingest_changes(spark, feed, log, ck, trigger=None, existing_log=existing).awaitTermination()
     assert read_log(spark, [log]).count() == n
+
+
+def test_stream_state_survives_restart(spark, sf001, scratch):
+    """Half of the log, stop, the other half, restart on the same checkpoint: equals batch."""
+    from ticketflow.sources.tables import read_stream
+    from ticketflow.streaming.aggregates import run_complete
+
+    log = read_table(spark, sf001, "booking_events")
+    middle = log.agg(F.percentile_approx("change_seq", 0.5)).first()[0]
+    src = f"{scratch}/log"
+    log.where(F.col("change_seq") <= middle).write.mode("append").parquet(src)
+
+    def start():
+        stream = read_stream(spark, src, schemas.LOG_SCHEMA)
+        return run_complete(aggregates.insights_stream(stream, AS_OF), f"{scratch}/out", f"{scratch}/ck", trigger=None)
+
+    start().awaitTermination()
+    log.where(F.col("change_seq") > middle).write.mode("append").parquet(src)
+    start().awaitTermination()
+    got = read_latest(spark, f"{scratch}/out")
+    expected = insight_ops.movie_insights_from_log(log, AS_OF)
+    cols = [c for c in schemas.INSIGHT_COLUMNS if c != "refresh_timestamp"]
+    assert got.select(cols).exceptAll(expected.select(cols)).count() == 0
+    assert expected.select(cols).exceptAll(got.select(cols)).count() == 0

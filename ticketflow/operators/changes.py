@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketflow import schemas
-from ticketflow.functions import refresh_clock
+from ticketflow.functions import percent_of, refresh_clock
 
 INSERT = "INSERT"
 DELETE = "DELETE"
@@ -365,3 +365,32 @@ def reconcile_log_with_snapshot(log: DataFrame, snapshot: DataFrame, key: str =
         issue.alias("issue"),
         F.when(issue == "different", diff_names).alias("differing_columns"),
     ).where(F.col("issue").isNotNull())
+
+
+# A cancellation made less than this many hours before the show counts as late.
+LATE_CANCELLATION_HOURS = 24
+
+
+def cancellation_lead_time(log: DataFrame, late_hours: float = LATE_CANCELLATION_HOURS) -> DataFrame:
+    """Per movie: cancellations and how long before the show they came.
+
+    A cancellation is a change that sets status exactly ``CANCELLED`` on an existing
+    booking: an update row in the one-row encoding, with a show time and an
+    ``updated_at``. Repeated log rows count once. ``mean_lead_hours`` is the mean of
+    show time minus change time (negative when cancelled after the show);
+    ``late_cancellations`` came less than ``late_hours`` before the show.
+    """
+    rows = collapse_updates(log.distinct()).where(
+        (F.col("change_action") == UPDATE)
+        & (F.col("status") == "CANCELLED")
+        & F.col("movie_id").isNotNull()
+        & F.col("booking_date").isNotNull()
+        & F.col("updated_at").isNotNull()
+    )
+    lead = F.expr("timestampdiff(MICROSECOND, updated_at, booking_date)") / F.lit(3_600_000_000.0)
+    agg = rows.select("movie_id", lead.alias("_lead")).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("cancellations"),
+        F.avg("_lead").alias("mean_lead_hours"),
+        F.count_if(F.col("_lead") < late_hours).alias("late_cancellations"),
+    )
+    return agg.withColumn("late_share_percent", percent_of("late_cancellations", "cancellations"))

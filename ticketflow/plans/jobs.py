@@ -242,6 +242,11 @@ def reconcile_log_with_snapshot(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def cancellation_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per movie: cancellations, mean hours before the show, and the share that came late."""
+    return change_ops.cancellation_lead_time(log_table(spark, root))
+
+
 def dedupe_change_log(spark: SparkSession, root: str) -> DataFrame:
     """The log without repeated rows, written as a new table."""
     return _written(spark, change_ops.dedupe_change_log(log_table(spark, root)), "dedupe_change_log", "booking_events")

@@ -471,6 +471,18 @@ SELECT s.name, last_success_start,
      AND (s.ls IS NULL OR r.scheduled_time > s.ls)) AS failures_since_success,
   last_state
 FROM s
+"""
+    q["cancellation_lead_time"] = f"""
+WITH s AS (SELECT DISTINCT {LOG_COLS} FROM booking_events
+           WHERE NOT coalesce(change_action = 'DELETE' AND is_update, FALSE)),
+c AS (SELECT movie_id, (epoch_us(booking_date) - epoch_us(updated_at)) / 3600000000.0 AS lead FROM s
+      WHERE (change_action = 'UPDATE' OR coalesce(change_action = 'INSERT' AND is_update, FALSE))
+        AND status = 'CANCELLED' AND movie_id IS NOT NULL AND booking_date IS NOT NULL
+        AND updated_at IS NOT NULL)
+SELECT movie_id, COUNT(*) AS cancellations, avg(lead) AS mean_lead_hours,
+  COUNT(*) FILTER (WHERE lead < 24) AS late_cancellations,
+  {pct("COUNT(*) FILTER (WHERE lead < 24)", "COUNT(*)")} AS late_share_percent
+FROM c GROUP BY movie_id
 """
     q["refresh_enriched"] = enriched_stored()
     q["refresh_cycle"] = MOVIE_INSIGHTS_SQL
