@@ -18,9 +18,11 @@ from ticketflow.sources.tables import read_stream
 from ticketflow.streaming.ingest import DEFAULT_TRIGGER, start_trigger
 
 
-def log_stream(spark: SparkSession, log_paths: Sequence[str]) -> DataFrame:
+def log_stream(
+    spark: SparkSession, log_paths: Sequence[str], max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The change log as one stream over one or more Parquet locations."""
-    streams = [read_stream(spark, p, schemas.LOG_SCHEMA) for p in log_paths]
+    streams = [read_stream(spark, p, schemas.LOG_SCHEMA, max_files_per_trigger) for p in log_paths]
     out = streams[0]
     for s in streams[1:]:
         out = out.unionByName(s)
@@ -33,11 +35,12 @@ def refresh_enriched(
     enriched_path: str,
     checkpoint: str,
     trigger: str | None = DEFAULT_TRIGGER,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start appending the enrichment of new log rows to the table at ``enriched_path``."""
     if isinstance(log_paths, str):
         log_paths = [log_paths]
-    rows = enrich_stored(log_stream(spark, log_paths))
+    rows = enrich_stored(log_stream(spark, log_paths, max_files_per_trigger))
     writer = rows.writeStream.format("parquet").outputMode("append").option(
         "checkpointLocation", checkpoint
     )

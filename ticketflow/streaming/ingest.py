@@ -46,9 +46,11 @@ def start_trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
-def ingest_stream(spark: SparkSession, feed_path: str, after_seq: int) -> DataFrame:
+def ingest_stream(
+    spark: SparkSession, feed_path: str, after_seq: int, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Feed rows of captures after ``after_seq``, stamped as log rows."""
-    feed = read_stream(spark, feed_path, schemas.FEED_SCHEMA)
+    feed = read_stream(spark, feed_path, schemas.FEED_SCHEMA, max_files_per_trigger)
     return stamp_changes(feed.where(F.col("change_seq") > after_seq))
 
 
@@ -59,15 +61,18 @@ def ingest_changes(
     checkpoint: str,
     trigger: str | None = DEFAULT_TRIGGER,
     existing_log: Sequence[str] = (),
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start appending new feed captures to the log at ``log_path``.
 
     Captures already in the log (in ``existing_log`` or ``log_path``) are skipped; rows
     with no action are dropped; each append is stamped with its own time. Restarting on
     the same ``checkpoint`` resumes without loss or repeats, with any trigger.
+    ``max_files_per_trigger`` bounds a catch-up micro-batch; keep it at or above the
+    number of files one capture is published in, so that no capture is split.
     """
     after = last_logged_capture(spark, [*existing_log, log_path])
-    rows = ingest_stream(spark, feed_path, after)
+    rows = ingest_stream(spark, feed_path, after, max_files_per_trigger)
     writer = (
         rows.writeStream.format("parquet")
         .outputMode("append")
@@ -83,9 +88,10 @@ def resume_ingest(
     checkpoint: str,
     trigger: str | None = DEFAULT_TRIGGER,
     existing_log: Sequence[str] = (),
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Restart ingest on its checkpoint after a pause or failure, possibly with a new interval."""
-    return ingest_changes(spark, feed_path, log_path, checkpoint, trigger, existing_log)
+    return ingest_changes(spark, feed_path, log_path, checkpoint, trigger, existing_log, max_files_per_trigger)
 
 
 def read_log(spark: SparkSession, log_paths: Sequence[str]) -> DataFrame:

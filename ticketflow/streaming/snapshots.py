@@ -25,12 +25,12 @@ def _read_commits(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def committed_batches(spark: SparkSession, root: str) -> set[int]:
-    """Batch ids that have a committed snapshot (a small table: one row per batch)."""
+def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """Whether ``batch_id`` already has a committed snapshot (a filtered lookup of one id)."""
     commits = _read_commits(spark, root)
     if commits is None:
-        return set()
-    return {int(r[0]) for r in commits.select("batch_id").distinct().collect()}
+        return False
+    return commits.where(F.col("batch_id") == int(batch_id)).limit(1).count() > 0
 
 
 def write_snapshot(df: DataFrame, root: str, batch_id: int) -> str:
@@ -48,7 +48,7 @@ def latest_snapshot_folder(spark: SparkSession, root: str) -> str | None:
     commits = _read_commits(spark, root)
     if commits is None:
         return None
-    row = commits.orderBy(F.desc("batch_id"), F.asc("folder")).first()
+    row = commits.orderBy(F.desc("batch_id"), F.asc("folder")).limit(1).first()
     return None if row is None else row["folder"]
 
 

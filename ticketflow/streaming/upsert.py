@@ -28,7 +28,7 @@ from ticketflow import schemas
 from ticketflow.operators.changes import DELETE, INSERT, UPDATE, repeat_rows
 from ticketflow.sources.tables import read_stream, typed_table
 from ticketflow.streaming.ingest import DEFAULT_TRIGGER, start_trigger
-from ticketflow.streaming.snapshots import committed_batches, read_latest, write_snapshot
+from ticketflow.streaming.snapshots import is_committed, read_latest, write_snapshot
 
 
 def _key_match(left: DataFrame, right: DataFrame, key: str):
@@ -120,7 +120,7 @@ def upsert_current_bookings(
     feed = read_stream(spark, feed_path, schemas.FEED_SCHEMA).where(F.col("change_seq") > after_seq)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in committed_batches(spark, table_root):
+        if is_committed(spark, table_root, batch_id):
             return
         batch = batch.persist()
         try:
