@@ -120,3 +120,31 @@ def test_stream_state_survives_restart(spark, sf001, scratch):
     cols = [c for c in schemas.INSIGHT_COLUMNS if c != "refresh_timestamp"]
     assert got.select(cols).exceptAll(expected.select(cols)).count() == 0
     assert expected.select(cols).exceptAll(got.select(cols)).count() == 0
+
+
+def test_merge_on_read_with_compaction_and_restart(spark, sf001, scratch):
+    from ticketflow.sources.sinks import publish_capture
+    from ticketflow.streaming.ingest import last_logged_capture
+    from ticketflow.streaming.upsert import compact_current_bookings, current_bookings, upsert_current_bookings
+
+    initial = table_path(sf001, "bookings_prev")
+    after = last_logged_capture(spark, [table_path(sf001, "booking_events")])
+    feed = read_table(spark, sf001, "booking_changes").select(*schemas.FEED_COLUMNS)
+    seqs = feed.where(F.col("change_seq") > after).select("change_seq").distinct()
+    middle = seqs.agg(F.percentile_approx("change_seq", 0.5)).first()[0]
+    feed_dir, table, ck = f"{scratch}/feed", f"{scratch}/table", f"{scratch}/ck"
+
+    publish_capture(feed.where(F.col("change_seq") <= middle), feed_dir)
+    upsert_current_bookings(spark, feed_dir, table, ck, after, None).awaitTermination()
+    compact_current_bookings(spark, table, initial)
+    publish_capture(feed.where(F.col("change_seq") > middle), feed_dir)
+    upsert_current_bookings(spark, feed_dir, table, ck, after, None).awaitTermination()
+
+    expected = read_table(spark, sf001, "bookings_next")
+    on_read = current_bookings(spark, table, initial)
+    assert on_read.exceptAll(expected).count() == 0 and expected.exceptAll(on_read).count() == 0
+    compacted = compact_current_bookings(spark, table, initial)
+    assert compacted.exceptAll(expected).count() == 0 and expected.exceptAll(compacted).count() == 0
+    upsert_current_bookings(spark, feed_dir, table, ck, after, None).awaitTermination()
+    again = current_bookings(spark, table, initial)
+    assert again.count() == expected.count()

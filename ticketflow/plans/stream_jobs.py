@@ -19,6 +19,7 @@ from ticketflow.streaming.enriched import refresh_enriched as start_refresh_enri
 from ticketflow.streaming.ingest import ingest_changes as start_ingest
 from ticketflow.streaming.ingest import last_logged_capture, read_log
 from ticketflow.streaming.snapshots import read_latest
+from ticketflow.streaming.upsert import compact_current_bookings
 from ticketflow.streaming.upsert import upsert_current_bookings as start_upsert
 
 
@@ -98,24 +99,17 @@ def stream_quality_report(spark: SparkSession, root: str, as_of=REPORT_AS_OF) ->
 
 
 def upsert_current_bookings(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the feed's captures after the log's last into ``bookings_prev``; return the table."""
+    """Merge the feed's captures after the log's last into ``bookings_prev``; compact and
+    return the merged table."""
     folder = new_run_folder(spark, "upsert_current_bookings")
+    table = f"{folder}/current_bookings"
     after = last_logged_capture(spark, [table_path(root, "booking_events")])
     _run(
         start_upsert(
-            spark,
-            table_path(root, "booking_changes"),
-            table_path(root, "bookings_prev"),
-            f"{folder}/current_bookings",
-            f"{folder}/checkpoints/upsert",
-            after,
-            None,
+            spark, table_path(root, "booking_changes"), table, f"{folder}/checkpoints/upsert", after, None
         )
     )
-    latest = read_latest(spark, f"{folder}/current_bookings", schemas.BOOKINGS_SCHEMA)
-    if latest is None:
-        return read_table(spark, root, "bookings_prev")
-    return latest.select(*schemas.BOOKING_COLUMNS)
+    return compact_current_bookings(spark, table, table_path(root, "bookings_prev"))
 
 
 def refresh_cycle(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:

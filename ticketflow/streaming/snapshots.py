@@ -44,6 +44,15 @@ def write_snapshot(df: DataFrame, root: str, batch_id: int) -> str:
     return folder
 
 
+def latest_committed_batch(spark: SparkSession, root: str) -> int | None:
+    """The newest committed batch id, or ``None``."""
+    commits = _read_commits(spark, root)
+    if commits is None:
+        return None
+    value = commits.agg(F.max("batch_id")).first()[0]
+    return None if value is None else int(value)
+
+
 def latest_snapshot_folder(spark: SparkSession, root: str) -> str | None:
     commits = _read_commits(spark, root)
     if commits is None:
