@@ -4,7 +4,7 @@ import pytest
 
 from support import compare
 from ticketflow.plans import jobs, stream_jobs
-from ticketflow.plans.reference_sql import oracle_queries
+from ticketflow.plans.reference_sql import job_sql
 
 ORDERED = {
     "latest_changes",
@@ -17,7 +17,7 @@ ORDERED = {
 }
 # Staged from a previous refresh; covered by test_refresh.py.
 STAGED = {"refresh_insights"}
-SQL = oracle_queries()
+SQL = job_sql()
 NAMES = sorted(n for n in SQL if n not in STAGED)
 
 

@@ -10,7 +10,7 @@ from ticketflow import schemas
 from ticketflow.operators import enrich as enrich_ops
 from ticketflow.operators import insights as insight_ops
 from ticketflow.operators import reports
-from ticketflow.plans.reference_sql import oracle_queries
+from ticketflow.plans.reference_sql import job_sql
 from ticketflow.sources.tables import read_table, table_path
 from ticketflow.streaming import aggregates
 from ticketflow.streaming.enriched import refresh_enriched
@@ -62,7 +62,7 @@ def test_stream_insights_equal_batch_over_micro_batches(spark, sf001, split_log,
 
 def test_stream_daily_trend_equals_batch(spark, sf001, split_log, scratch):
     got = _stream_over_steps(spark, split_log, scratch, aggregates.daily_trend_stream)
-    assert compare(got, sf001, oracle_queries()["daily_trend"]) is None
+    assert compare(got, sf001, job_sql()["daily_trend"]) is None
 
 
 def test_stream_key_metrics_and_quality(spark, sf001, split_log, scratch):
@@ -70,7 +70,7 @@ def test_stream_key_metrics_and_quality(spark, sf001, split_log, scratch):
     expected = reports.key_metrics(enrich_ops.enrich_stored(read_table(spark, sf001, "booking_events")))
     assert km.collect() == expected.collect()
     qr = _stream_over_steps(spark, split_log, scratch + "/qr", lambda log: aggregates.quality_report_stream(log, AS_OF))
-    assert compare(qr, sf001, oracle_queries()["quality_report"]) is None
+    assert compare(qr, sf001, job_sql()["quality_report"]) is None
 
 
 def test_enriched_restart_adds_no_duplicates(spark, sf001, split_log, scratch):

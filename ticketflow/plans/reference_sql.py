@@ -502,6 +502,6 @@ FROM c GROUP BY movie_id
     return q
 
 
-def oracle_queries() -> dict[str, str]:
+def job_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return _queries()
