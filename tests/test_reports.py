@@ -103,3 +103,16 @@ def test_sketch_path_within_five_percent(spark):
     assert set(got) == set(exact)
     for g, n in exact.items():
         assert abs(got[g] - n) <= 0.05 * n
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from support import compare
+    from ticketflow.plans.reference_sql import job_sql
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for name in ["movie_insights", "filtered_bookings", "cancel_bookings", "state_at_time", "job_freshness"]:
+            assert compare(getattr(jobs, name)(spark, sf001), sf001, job_sql()[name]) is None
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

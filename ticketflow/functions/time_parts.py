@@ -27,6 +27,17 @@ def day_of_week(ts: str | Column = "booking_date") -> Column:
     return (F.dayofweek(_col(ts)) - 1).cast("bigint")
 
 
+def timestamp_literal(value: dt.datetime | dt.date | str) -> Column:
+    """A ``timestamp_ntz`` literal, built from text so that no time zone shifts it."""
+    return F.lit(as_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def date_literal(value: dt.date | str) -> Column:
+    """A ``date`` literal, built from text."""
+    day = value if isinstance(value, dt.date) and not isinstance(value, dt.datetime) else as_datetime(value).date()
+    return F.lit(day.isoformat()).cast("date")
+
+
 def refresh_clock(as_of: dt.datetime | str | None = None) -> Column:
     """The clock of one refresh as a ``timestamp_ntz`` column.
 
@@ -35,9 +46,7 @@ def refresh_clock(as_of: dt.datetime | str | None = None) -> Column:
     """
     if as_of is None:
         return F.localtimestamp()
-    if isinstance(as_of, str):
-        as_of = dt.datetime.fromisoformat(as_of)
-    return F.lit(as_of).cast("timestamp_ntz")
+    return timestamp_literal(as_of)
 
 
 def as_datetime(value: dt.datetime | dt.date | str) -> dt.datetime:

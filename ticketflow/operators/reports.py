@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketflow.functions import format_money, format_timestamp, percent_of, refresh_clock
-from ticketflow.functions.time_parts import as_datetime
+from ticketflow.functions.time_parts import as_datetime, timestamp_literal
 
 MONEY_SUM = "decimal(20,2)"
 ALL = "All"
@@ -49,8 +49,8 @@ def filter_date_range(
     hi = as_datetime(end)
     ts = F.col("booking_date")
     if whole_end_day:
-        return df.where((ts >= F.lit(lo)) & (ts < F.lit(hi + dt.timedelta(days=1))))
-    return df.where((ts >= F.lit(lo)) & (ts <= F.lit(hi)))
+        return df.where((ts >= timestamp_literal(lo)) & (ts < timestamp_literal(hi + dt.timedelta(days=1))))
+    return df.where((ts >= timestamp_literal(lo)) & (ts <= timestamp_literal(hi)))
 
 
 def filter_status(df: DataFrame, status: str | None) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketflow import schemas
+from ticketflow.functions.time_parts import date_literal, timestamp_literal
 from ticketflow.operators import changes as change_ops
 from ticketflow.operators import enrich as enrich_ops
 from ticketflow.operators import insights as insight_ops
@@ -355,10 +356,10 @@ def cancel_bookings(
 ) -> DataFrame:
     """Cancel every booking of one screening day of a movie; write the new table."""
     table = read_table(spark, root, "bookings_prev")
-    day = F.lit(show_date)
+    day = date_literal(show_date)
     cond = (F.col("movie_id") == movie_id) & (F.to_date("booking_date") == day)
     updated = mutations.update_where(
-        table, cond, {"status": F.lit("CANCELLED"), "updated_at": F.lit(as_of).cast("timestamp_ntz")}
+        table, cond, {"status": F.lit("CANCELLED"), "updated_at": timestamp_literal(as_of)}
     )
     return _written(spark, updated, "cancel_bookings", "bookings")
 
@@ -366,7 +367,7 @@ def cancel_bookings(
 def delete_bookings(spark: SparkSession, root: str, cutoff=dt.datetime(2026, 3, 15, 0, 0, 0)) -> DataFrame:
     """Delete cancelled bookings whose show time is before ``cutoff``; write the new table."""
     table = read_table(spark, root, "bookings_prev")
-    cond = (F.col("status") == "CANCELLED") & (F.col("booking_date") < F.lit(cutoff))
+    cond = (F.col("status") == "CANCELLED") & (F.col("booking_date") < timestamp_literal(cutoff))
     return _written(spark, mutations.delete_where(table, cond), "delete_bookings", "bookings")
 
 
