@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -42,6 +43,10 @@ class DashboardPanels:
     movie_list: DataFrame
     export_folder: str | None
 
+    def release(self) -> None:
+        """Drop the cached detail rows once the panels have been read."""
+        self.detail.unpersist()
+
 
 def dashboard_request(
     enriched: DataFrame,
@@ -71,17 +76,19 @@ def dashboard_request(
 
 def panel_summary(panels: DashboardPanels, spark) -> DataFrame:
     """One row per panel with its number of rows, for a status page."""
-    counts = (
-        panels.detail.agg(F.count(F.lit(1)).alias("n")).select(F.lit("detail").alias("panel"), "n")
-        .unionByName(panels.revenue_by_status.agg(F.count(F.lit(1)).alias("n")).select(F.lit("revenue_by_status").alias("panel"), "n"))
-        .unionByName(panels.status_distribution.agg(F.count(F.lit(1)).alias("n")).select(F.lit("status_distribution").alias("panel"), "n"))
-        .unionByName(panels.movie_performance.agg(F.count(F.lit(1)).alias("n")).select(F.lit("movie_performance").alias("panel"), "n"))
-        .unionByName(panels.insights.agg(F.count(F.lit(1)).alias("n")).select(F.lit("insights").alias("panel"), "n"))
-        .unionByName(panels.movie_list.agg(F.count(F.lit(1)).alias("n")).select(F.lit("movie_list").alias("panel"), "n"))
-    )
+    tables = {
+        "detail": panels.detail,
+        "key_metrics": panels.key_metrics,
+        "revenue_by_status": panels.revenue_by_status,
+        "status_distribution": panels.status_distribution,
+        "movie_performance": panels.movie_performance,
+        "insights": panels.insights,
+        "movie_list": panels.movie_list,
+    }
     if panels.export_folder is not None:
-        exported = read_csv_export(spark, panels.export_folder, panels.detail.schema)
-        counts = counts.unionByName(
-            exported.agg(F.count(F.lit(1)).alias("n")).select(F.lit("export").alias("panel"), "n")
-        )
-    return counts.withColumnRenamed("n", "rows")
+        tables["export"] = read_csv_export(spark, panels.export_folder, panels.detail.schema)
+    frames = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("panel"), "rows")
+        for name, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, frames)

@@ -24,19 +24,36 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
+def publish_capture(capture: DataFrame, feed_path: str) -> None:
+    """Add one capture's rows to the change feed as one committed batch.
+
+    The rows are first appended to the feed's staging folder; then the feed's publisher,
+    one checkpointed stream per feed, moves what is newly staged into the feed through
+    Spark's file sink. The sink's metadata log makes each moved batch visible to readers
+    of the feed at once, so a stream listing the feed while a capture is being written
+    never sees part of it. Nothing is overwritten or removed. Captures of one feed are
+    published by one process at a time.
+    """
+    spark = capture.sparkSession
+    feed = feed_path.rstrip("/")
+    capture.write.mode("append").parquet(f"{feed}_staging")
+    query = (
+        spark.readStream.schema(capture.schema)
+        .parquet(f"{feed}_staging")
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", f"{feed}_publisher")
+        .trigger(availableNow=True)
+        .start(feed)
+    )
+    query.awaitTermination()
+
+
 # Marker written for a null field, so that a null and empty text stay apart: empty text
 # is written as a quoted empty field. A text value equal to the marker reads back as null.
 CSV_NULL_MARKER = "\\N"
 
 
-def publish_capture(capture: DataFrame, feed_path: str) -> None:
-    """Add one capture's rows to the change feed folder as new Parquet files.
-
-    Appending only adds files; the ingest stream picks them up on its next trigger.
-    """
-    capture.write.mode("append").parquet(feed_path)
-
-
 def csv_options(for_write: bool) -> dict[str, str]:
     """Options under which CSV written here reads back to the same values."""
     opts = {
