@@ -39,6 +39,25 @@ def last_logged_capture(spark: SparkSession, log_paths: Sequence[str]) -> int:
     return last
 
 
+def starting_capture(spark: SparkSession, checkpoint: str, log_paths: Sequence[str]) -> int:
+    """The last capture the log held when this ingest first started.
+
+    Computed once (a scan of the log's capture numbers) and kept beside the checkpoint;
+    later starts read it back, since the checkpoint already records which feed files
+    were taken.
+    """
+    marker = f"{checkpoint.rstrip('/')}_start"
+    try:
+        row = spark.read.parquet(marker).first()
+        if row is not None:
+            return int(row["after_seq"])
+    except AnalysisException:
+        pass
+    after = last_logged_capture(spark, log_paths)
+    spark.createDataFrame([(after,)], "after_seq BIGINT").write.mode("errorifexists").parquet(marker)
+    return after
+
+
 def start_trigger(writer, trigger: str | None):
     """``None`` processes what is available and stops; text is a processing-time interval."""
     if trigger is None:
@@ -65,13 +84,13 @@ def ingest_changes(
 ) -> StreamingQuery:
     """Start appending new feed captures to the log at ``log_path``.
 
-    Captures already in the log (in ``existing_log`` or ``log_path``) are skipped; rows
-    with no action are dropped; each append is stamped with its own time. Restarting on
+    Captures already in the log (in ``existing_log`` or ``log_path``) when the job first
+    starts are skipped; rows with no action are dropped; each append is stamped with its own time. Restarting on
     the same ``checkpoint`` resumes without loss or repeats, with any trigger.
     ``max_files_per_trigger`` bounds a catch-up micro-batch; keep it at or above the
     number of files one capture is published in, so that no capture is split.
     """
-    after = last_logged_capture(spark, [*existing_log, log_path])
+    after = starting_capture(spark, checkpoint, [*existing_log, log_path])
     rows = ingest_stream(spark, feed_path, after, max_files_per_trigger)
     writer = (
         rows.writeStream.format("parquet")
