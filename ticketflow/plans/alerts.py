@@ -52,26 +52,27 @@ def unusual_pattern_alerts(
     day = daily.join(baseline, on="movie_id").withColumn(
         "_day_rate", F.col("cancelled") * 100.0 / F.col("bookings")
     )
-    spikes = day.where(
-        (F.col("bookings") >= min_day_rows)
-        & (F.col("bookings") > F.col("_mean") + spike_sigmas * F.col("_sd"))
-    ).select(
-        "movie_id",
-        "booking_date_only",
-        F.lit("booking_spike").alias("alert_type"),
-        F.col("bookings").cast("double").alias("observed"),
-        F.col("_mean").alias("baseline"),
-        (F.col("_mean") + spike_sigmas * F.col("_sd")).alias("threshold"),
+    spike_limit = F.col("_mean") + spike_sigmas * F.col("_sd")
+    cancel_limit = F.col("_cancel_rate") + cancel_jump_points
+    candidates = F.array(
+        F.struct(
+            F.lit("booking_spike").alias("alert_type"),
+            ((F.col("bookings") >= min_day_rows) & (F.col("bookings") > spike_limit)).alias("fired"),
+            F.col("bookings").cast("double").alias("observed"),
+            F.col("_mean").alias("baseline"),
+            spike_limit.alias("threshold"),
+        ),
+        F.struct(
+            F.lit("cancellation_spike").alias("alert_type"),
+            ((F.col("cancelled") >= min_cancellations) & (F.col("_day_rate") >= cancel_limit)).alias("fired"),
+            F.col("_day_rate").alias("observed"),
+            F.col("_cancel_rate").alias("baseline"),
+            cancel_limit.alias("threshold"),
+        ),
     )
-    cancels = day.where(
-        (F.col("cancelled") >= min_cancellations)
-        & (F.col("_day_rate") >= F.col("_cancel_rate") + cancel_jump_points)
-    ).select(
-        "movie_id",
-        "booking_date_only",
-        F.lit("cancellation_spike").alias("alert_type"),
-        F.col("_day_rate").alias("observed"),
-        F.col("_cancel_rate").alias("baseline"),
-        (F.col("_cancel_rate") + cancel_jump_points).alias("threshold"),
+    # Both rules are tested on one pass over the per-day table.
+    return (
+        day.select("movie_id", "booking_date_only", F.inline(candidates))
+        .where(F.col("fired"))
+        .drop("fired")
     )
-    return spikes.unionByName(cancels)
