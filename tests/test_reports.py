@@ -116,3 +116,28 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
             assert compare(getattr(jobs, name)(spark, sf001), sf001, job_sql()[name]) is None
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_command_line_lists_every_job():
+    from ticketflow.__main__ import available_jobs
+
+    names = set(available_jobs())
+    assert {"movie_insights", "audit_trail", "ingest_changes", "refresh_cycle", "customer_spend"} <= names
+
+
+def test_empty_log_gives_empty_or_zero_results(spark, scratch):
+    from ticketflow import schemas
+    from ticketflow.operators import changes as change_ops
+    from ticketflow.operators.enrich import enrich_bookings, quality_report
+    from ticketflow.operators.insights import movie_insights
+
+    log = spark.createDataFrame([], schemas.LOG_SCHEMA)
+    silver = enrich_bookings(log, jobs.REPORT_AS_OF)
+    assert movie_insights(silver, jobs.REPORT_AS_OF).count() == 0
+    km = reports.key_metrics(silver).first()
+    assert (km["total_bookings"], km["total_revenue"], km["lost_revenue"]) == (0, Decimal("0.00"), Decimal("0.00"))
+    qr = quality_report(log, jobs.REPORT_AS_OF).first()
+    assert (qr["total_rows"], qr["valid_rows"], qr["valid_percent"]) == (0, 0, None)
+    assert change_ops.current_state(log).count() == 0
+    assert change_ops.audit_trail(log).count() == 0
+    assert reports.daily_trend(silver).count() == 0
