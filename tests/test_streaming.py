@@ -148,3 +148,21 @@ def test_merge_on_read_with_compaction_and_restart(spark, sf001, scratch):
     upsert_current_bookings(spark, feed_dir, table, ck, after, None).awaitTermination()
     again = current_bookings(spark, table, initial)
     assert again.count() == expected.count()
+
+
+def test_date_partitioned_enriched_table_prunes(spark, sf001, scratch):
+    from ticketflow.operators import reports
+    from ticketflow.streaming.enriched import read_enriched
+
+    out = f"{scratch}/enriched"
+    refresh_enriched(
+        spark, table_path(sf001, "booking_events"), out, f"{scratch}/ck", None, partition_by=("booking_date_only",)
+    ).awaitTermination()
+    stored = read_enriched(spark, out, AS_OF)
+    assert stored.columns == schemas.ENRICHED_COLUMNS
+    view = reports.filtered_bookings(stored, dt.date(2026, 3, 10), dt.date(2026, 3, 20), "CANCELLED", "M0107")
+    plan = view._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(booking_date_only" in plan
+    assert compare(view, sf001, job_sql()["filtered_bookings"]) is None
+    full = enrich_ops.enrich_bookings(read_table(spark, sf001, "booking_events"), AS_OF)
+    assert stored.exceptAll(full).count() == 0 and full.exceptAll(stored).count() == 0

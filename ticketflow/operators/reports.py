@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketflow.functions import format_money, format_timestamp, percent_of, refresh_clock
-from ticketflow.functions.time_parts import as_datetime, timestamp_literal
+from ticketflow.functions.time_parts import as_datetime, date_literal, timestamp_literal
 
 MONEY_SUM = "decimal(20,2)"
 ALL = "All"
@@ -49,8 +49,14 @@ def filter_date_range(
     hi = as_datetime(end)
     ts = F.col("booking_date")
     if whole_end_day:
-        return df.where((ts >= timestamp_literal(lo)) & (ts < timestamp_literal(hi + dt.timedelta(days=1))))
-    return df.where((ts >= timestamp_literal(lo)) & (ts <= timestamp_literal(hi)))
+        out = df.where((ts >= timestamp_literal(lo)) & (ts < timestamp_literal(hi + dt.timedelta(days=1))))
+    else:
+        out = df.where((ts >= timestamp_literal(lo)) & (ts <= timestamp_literal(hi)))
+    if "booking_date_only" in df.columns:
+        # Implied by the test above; stated so that a table partitioned by show date
+        # reads only the folders of the range.
+        out = out.where(F.col("booking_date_only").between(date_literal(lo), date_literal(hi)))
+    return out
 
 
 def filter_status(df: DataFrame, status: str | None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketflow import schemas
-from ticketflow.operators.enrich import enrich_stored
+from ticketflow.operators.enrich import enrich_stored, with_validity
 from ticketflow.sources.tables import read_stream
 from ticketflow.streaming.ingest import DEFAULT_TRIGGER, start_trigger
 
@@ -36,12 +36,28 @@ def refresh_enriched(
     checkpoint: str,
     trigger: str | None = DEFAULT_TRIGGER,
     max_files_per_trigger: int | None = None,
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Start appending the enrichment of new log rows to the table at ``enriched_path``."""
+    """Start appending the enrichment of new log rows to the table at ``enriched_path``.
+
+    ``partition_by=("booking_date_only",)`` lays the table out by show date, so readers
+    filtering on a date range skip whole folders.
+    """
     if isinstance(log_paths, str):
         log_paths = [log_paths]
     rows = enrich_stored(log_stream(spark, log_paths, max_files_per_trigger))
     writer = rows.writeStream.format("parquet").outputMode("append").option(
         "checkpointLocation", checkpoint
     )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     return start_trigger(writer, trigger).start(enriched_path)
+
+
+def read_enriched(spark: SparkSession, enriched_path: str, as_of=None) -> DataFrame:
+    """The stored enriched table in its column order, with the validity flag at ``as_of``.
+
+    Works for a plain or a date-partitioned table.
+    """
+    stored = spark.read.parquet(enriched_path).select(*schemas.ENRICHED_STORED_COLUMNS)
+    return with_validity(stored, as_of)
