@@ -1,8 +1,9 @@
-"""Committed snapshots of a streaming result table.
+"""Committed snapshots of a table that is replaced as a whole.
 
 Streaming aggregations in complete mode produce, per micro-batch, the whole current
-result. Each batch writes it to a fresh folder and then appends one row to a commit
-table naming that folder; readers take the newest committed batch. A batch that is
+result, and compaction of the current-bookings table produces a new base. Each snapshot
+is written to a fresh folder and then one row naming that folder is appended to a
+commit table; readers take the newest committed snapshot. A batch that is
 replayed after a failure writes a new folder and a new commit row, so nothing is ever
 overwritten or removed, and a half-written folder is never read.
 """
