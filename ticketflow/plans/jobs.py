@@ -411,7 +411,10 @@ def dashboard_request(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> Dat
         as_of,
         export_root=new_run_folder(spark, "dashboard_request"),
     )
-    return dashboard.panel_summary(panels, spark)
+    summary = dashboard.panel_summary(panels, spark)
+    rows = summary.collect()
+    panels.release()
+    return spark.createDataFrame(rows, summary.schema)
 
 
 def data_lineage(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
