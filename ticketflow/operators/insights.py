@@ -89,10 +89,10 @@ def insight_aggregates() -> list[Column]:
     ]
 
 
-def finish_insights(agg: DataFrame, refreshed_at: Column) -> DataFrame:
+def finish_insights(agg: DataFrame, refreshed_at: Column, keys: tuple[str, ...] = ("movie_id",)) -> DataFrame:
     """Turn the aggregates into the insights columns: rates, averages, spans and the stamp."""
     return agg.select(
-        "movie_id",
+        *keys,
         "total_bookings",
         "valid_bookings",
         "invalid_bookings",
@@ -131,6 +131,16 @@ def movie_insights(enriched: DataFrame, as_of: dt.datetime | str | None) -> Data
     return insights_from_valid(valid_only(enriched), as_of)
 
 
+def movie_daily_insights(enriched: DataFrame, as_of: dt.datetime | str | None) -> DataFrame:
+    """Gold at day grain: the insights measures per movie and show date, over valid rows.
+
+    Rows with no show date are left out; ``booking_days`` is therefore 1 on every row.
+    """
+    valid = valid_only(enriched).where(F.col("booking_date_only").isNotNull())
+    agg = valid.groupBy("movie_id", "booking_date_only").agg(*insight_aggregates())
+    return finish_insights(agg, refresh_clock(as_of), keys=("movie_id", "booking_date_only"))
+
+
 def movie_insights_from_log(log: DataFrame, as_of: dt.datetime | str | None) -> DataFrame:
     """Enrich the log at ``as_of`` and aggregate it per movie."""
     return movie_insights(enrich_bookings(log, as_of), as_of)

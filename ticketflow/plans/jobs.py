@@ -65,6 +65,11 @@ def movie_insights(spark: SparkSession, root: str, as_of=REPORT_AS_OF, write: bo
     return _written(spark, gold, "movie_insights", "movie_booking_insights") if write else gold
 
 
+def movie_daily_insights(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Insights per movie and show date, for trend views of one title."""
+    return insight_ops.movie_daily_insights(enriched_log(spark, root, as_of), as_of)
+
+
 def movie_insights_current(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Insights over the current bookings rebuilt from the log: each live booking counts once."""
     current = change_ops.current_state(log_table(spark, root))

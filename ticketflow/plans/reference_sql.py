@@ -63,10 +63,10 @@ def enriched_stored(source: str = "booking_events") -> str:
     return f"SELECT * EXCLUDE (is_valid_booking) FROM ({enriched(source)}) e"
 
 
-def insights(valid_source: str, as_of: str = REPORT_AS_OF) -> str:
+def insights(valid_source: str, as_of: str = REPORT_AS_OF, keys: str = "movie_id", where: str = "TRUE") -> str:
     """Per-movie insights over the valid enriched rows in ``valid_source``."""
     return f"""
-SELECT movie_id,
+SELECT {keys},
   COUNT(booking_id) AS total_bookings,
   COUNT(*) FILTER (WHERE is_valid_booking) AS valid_bookings,
   COUNT(*) FILTER (WHERE NOT is_valid_booking) AS invalid_bookings,
@@ -93,8 +93,8 @@ SELECT movie_id,
   {pct("COUNT(*) FILTER (WHERE is_valid_booking)", "COUNT(booking_id)")} AS data_quality_score,
   {as_of} AS refresh_timestamp
 FROM {valid_source}
-WHERE is_valid_booking
-GROUP BY movie_id
+WHERE is_valid_booking AND {where}
+GROUP BY {keys}
 """
 
 
@@ -214,6 +214,9 @@ def _queries() -> dict[str, str]:
     q: dict[str, str] = {}
     q["enrich_bookings"] = e
     q["movie_insights"] = MOVIE_INSIGHTS_SQL
+    q["movie_daily_insights"] = insights(
+        f"({e})", keys="movie_id, booking_date_only", where="booking_date_only IS NOT NULL"
+    )
     q["movie_insights_current"] = insights(f"({enriched('(' + current_state() + ')')})")
     single = (
         f"SELECT * REPLACE (CASE WHEN change_action = 'INSERT' AND is_update THEN 'UPDATE' "
