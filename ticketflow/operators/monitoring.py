@@ -129,9 +129,7 @@ def job_freshness(run_log: DataFrame, as_of: dt.datetime | str) -> DataFrame:
         .groupBy("name")
         .agg(F.count(F.lit(1)).alias("_failures"))
     )
-    minutes = F.floor(
-        F.expr("timestampdiff(MICROSECOND, last_success_start, {0})".format("_clock")) / F.lit(60_000_000)
-    )
+    minutes = F.floor(F.expr("timestampdiff(MICROSECOND, last_success_start, _clock)") / F.lit(60_000_000))
     return (
         summary.join(failures, on="name", how="left")
         .withColumn("_clock", clock)
