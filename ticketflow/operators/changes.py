@@ -185,6 +185,11 @@ def state_at_capture(log: DataFrame, seq: int, key: str = "booking_id") -> DataF
     return current_state(log.where(F.col("change_seq") <= seq), key=key)
 
 
+def largest_group(df: DataFrame, key: str) -> int:
+    """Rows of the most frequent key (0 for no rows): one partially aggregated pass."""
+    return int(df.groupBy(key).count().agg(F.max("count")).first()[0] or 0)
+
+
 # A key with more rows than this is numbered across several tasks.
 HOT_KEY_ROWS = 1_000_000
 
@@ -196,18 +201,21 @@ def number_in_order(
     value: str,
     partitions: int | None = None,
     hot_key_rows: int = HOT_KEY_ROWS,
+    largest: int | None = None,
 ) -> DataFrame:
     """Add ``_version`` (1, 2, 3... per ``key`` in ``order``) and ``_previous`` (``value`` of the
     row before, within the key) to every row.
 
-    One aggregation first finds the largest key. If no key has more than
+    One aggregation first finds the largest key (``largest`` may pass a known upper
+    bound instead, such as the count before deduplication). If no key has more than
     ``hot_key_rows`` rows, a window per key does the numbering. Otherwise the rows are
     range-partitioned on the key and the full order, so a key with very many rows spans
     several partitions instead of one task: each partition numbers its own slice of a
     key, and a small summary (one row per partition and key) gives each slice the count
     of the key's rows in earlier partitions and the value that precedes it.
     """
-    largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    if largest is None:
+        largest = largest_group(df, key)
     if largest <= hot_key_rows:
         w = Window.partitionBy(key).orderBy(*order)
         return df.select(
@@ -276,7 +284,8 @@ def audit_trail(log: DataFrame, key: str = "booking_id") -> DataFrame:
         F.asc_nulls_first("change_action"),
         *[F.asc_nulls_first(c) for c in rest],
     ]
-    numbered = number_in_order(rows, key, order, "status")
+    bound = largest_group(log.select(key).where(F.col(key).isNotNull()), key)
+    numbered = number_in_order(rows, key, order, "status", largest=bound)
     return numbered.select(
         key,
         F.col("_version").alias("version"),
