@@ -141,3 +141,11 @@ def test_empty_log_gives_empty_or_zero_results(spark, scratch):
     assert change_ops.current_state(log).count() == 0
     assert change_ops.audit_trail(log).count() == 0
     assert reports.daily_trend(silver).count() == 0
+
+
+def test_written_tables_are_catalog_tables(spark, sf001):
+    first = jobs.customer_spend(spark, sf001)
+    assert spark.table("rental_cust_agg").count() == first.count()
+    second = jobs.customer_spend(spark, sf001)
+    assert spark.table("rental_cust_agg").count() == second.count() == first.count()
+    assert first.count() == second.count()

@@ -24,7 +24,7 @@ from ticketflow.operators import monitoring
 from ticketflow.operators import reports
 from ticketflow.plans import alerts, dashboard, lineage
 from ticketflow.sources import mutations
-from ticketflow.sources.sinks import export_csv, publish_capture, read_csv_export, save_table
+from ticketflow.sources.sinks import export_csv, publish_capture, read_csv_export, save_as_table
 from ticketflow.sources.tables import new_run_folder, read_table
 
 # Clock of the month-end report.
@@ -46,8 +46,8 @@ def enriched_log(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFram
 
 
 def _written(spark: SparkSession, df: DataFrame, job: str, table: str) -> DataFrame:
-    """Write ``df`` as a new table in a fresh run folder and return it read back."""
-    path = save_table(df, f"{new_run_folder(spark, job)}/{table}")
+    """Write ``df`` to a fresh run folder as the catalog table ``table``; return it read back."""
+    path = save_as_table(df, table, f"{new_run_folder(spark, job)}/{table}")
     return spark.read.parquet(path).select(*df.columns)
 
 
@@ -255,7 +255,9 @@ def cancellation_lead_time(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_change_log(spark: SparkSession, root: str) -> DataFrame:
     """The log without repeated rows, written as a new table."""
-    return _written(spark, change_ops.dedupe_change_log(log_table(spark, root)), "dedupe_change_log", "booking_events")
+    return _written(
+        spark, change_ops.dedupe_change_log(log_table(spark, root)), "dedupe_change_log", "booking_events_deduplicated"
+    )
 
 
 def duplicate_change_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,20 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
+def save_as_table(df: DataFrame, name: str, path: str) -> str:
+    """Write ``df`` to the new folder ``path`` and point the catalog table ``name`` at it.
+
+    The table is external: replacing an earlier version only repoints the name and keeps
+    the earlier files. A managed table of that name is refused, since replacing it would
+    delete its data.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; choose another name")
+    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+    return path
+
+
 def publish_capture(capture: DataFrame, feed_path: str) -> None:
     """Add one capture's rows to the change feed as one committed batch.
 
