@@ -14,6 +14,7 @@ ORDERED = {
     "movies_by_revenue",
     "insights_leaderboard",
     "status_distribution",
+    "recent_enriched",
 }
 # Staged from a previous refresh; covered by test_refresh.py.
 STAGED = {"refresh_insights"}

@@ -178,8 +178,17 @@ def insights_leaderboard(insights: DataFrame) -> DataFrame:
 
 
 def recent_enriched(enriched: DataFrame) -> DataFrame:
-    """Ids, status, categories and revenues, newest change first (by a column not returned)."""
-    return enriched.orderBy(F.desc_nulls_last("change_timestamp")).select(
+    """Ids, status, categories and revenues, newest change first (by a column not returned).
+
+    Rows of one append share a timestamp; they follow by capture number (newest first),
+    then by their other columns, so the order is the same on every run.
+    """
+    rest = [c for c in enriched.columns if c not in ("change_timestamp", "change_seq")]
+    return enriched.orderBy(
+        F.desc_nulls_last("change_timestamp"),
+        F.desc_nulls_last("change_seq"),
+        *[F.asc_nulls_last(c) for c in rest],
+    ).select(
         "booking_id",
         "status",
         "booking_status_category",

@@ -298,7 +298,8 @@ FROM ({e}) x WHERE booking_date_only IS NOT NULL GROUP BY booking_date_only
     q["recent_enriched"] = f"""
 SELECT booking_id, status, booking_status_category, booking_size_category, price_category,
   active_revenue, lost_revenue
-FROM ({e}) x ORDER BY change_timestamp DESC
+FROM ({e}) x ORDER BY change_timestamp DESC NULLS LAST, change_seq DESC NULLS LAST,
+  {", ".join(c + " ASC NULLS LAST" for c in ENRICHED_COLS.split(", ") if c not in ("change_timestamp", "change_seq"))}
 """
     q["filtered_bookings"] = f"""
 SELECT * FROM ({e}) x
