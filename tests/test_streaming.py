@@ -166,3 +166,24 @@ def test_date_partitioned_enriched_table_prunes(spark, sf001, scratch):
     assert compare(view, sf001, job_sql()["filtered_bookings"]) is None
     full = enrich_ops.enrich_bookings(read_table(spark, sf001, "booking_events"), AS_OF)
     assert stored.exceptAll(full).count() == 0 and full.exceptAll(stored).count() == 0
+
+
+def test_streams_on_odd_tables(spark, odd):
+    from ticketflow.plans import jobs, stream_jobs
+
+    cols = [c for c in schemas.INSIGHT_COLUMNS if c != "refresh_timestamp"]
+    streamed = stream_jobs.stream_insights(spark, odd).select(cols)
+    batch = jobs.movie_insights(spark, odd, write=False).select(cols)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+    appended = stream_jobs.ingest_changes(spark, odd)
+    last = read_table(spark, odd, "booking_events").agg(F.max("change_seq")).first()[0]
+    expected = read_table(spark, odd, "booking_changes").where(
+        (F.col("change_seq") > last) & F.col("change_action").isNotNull()
+    )
+    feed_cols = [c for c in appended.columns if c != "change_timestamp"]
+    assert appended.select(feed_cols).exceptAll(expected.select(feed_cols)).count() == 0
+    assert expected.select(feed_cols).exceptAll(appended.select(feed_cols)).count() == 0
+
+    counts = stream_jobs.stream_change_counts(spark, odd)
+    assert compare(counts, odd, job_sql()["stream_change_counts"]) is None
