@@ -88,26 +88,49 @@ def stream_insights(
     return run_complete(insights_stream(log, as_of), table_root, checkpoint, trigger)
 
 
-def stream_key_metrics(spark, log_paths, table_root, checkpoint, trigger=DEFAULT_TRIGGER) -> StreamingQuery:
+def stream_key_metrics(
+    spark: SparkSession,
+    log_paths: Sequence[str] | str,
+    table_root: str,
+    checkpoint: str,
+    trigger: str | None = DEFAULT_TRIGGER,
+) -> StreamingQuery:
     """Keep the headline figures current as log rows arrive."""
     log = log_stream(spark, [log_paths] if isinstance(log_paths, str) else log_paths)
     return run_complete(key_metrics_stream(log), table_root, checkpoint, trigger)
 
 
-def stream_change_counts(spark, log_paths, table_root, checkpoint, trigger=DEFAULT_TRIGGER) -> StreamingQuery:
+def stream_change_counts(
+    spark: SparkSession,
+    log_paths: Sequence[str] | str,
+    table_root: str,
+    checkpoint: str,
+    trigger: str | None = DEFAULT_TRIGGER,
+) -> StreamingQuery:
     """Keep running counts of change rows by action and update flag."""
     log = log_stream(spark, [log_paths] if isinstance(log_paths, str) else log_paths)
     return run_complete(change_counts_stream(log), table_root, checkpoint, trigger)
 
 
-def stream_daily_trend(spark, log_paths, table_root, checkpoint, trigger=DEFAULT_TRIGGER) -> StreamingQuery:
+def stream_daily_trend(
+    spark: SparkSession,
+    log_paths: Sequence[str] | str,
+    table_root: str,
+    checkpoint: str,
+    trigger: str | None = DEFAULT_TRIGGER,
+) -> StreamingQuery:
     """Keep the daily trend current as log rows arrive."""
     log = log_stream(spark, [log_paths] if isinstance(log_paths, str) else log_paths)
     return run_complete(daily_trend_stream(log), table_root, checkpoint, trigger)
 
 
 def stream_quality_report(
-    spark, log_paths, table_root, checkpoint, as_of, trigger=DEFAULT_TRIGGER
+    spark: SparkSession,
+    log_paths: Sequence[str] | str,
+    table_root: str,
+    checkpoint: str,
+    as_of: dt.datetime | str,
+    trigger: str | None = DEFAULT_TRIGGER,
 ) -> StreamingQuery:
     """Keep the data-quality report current as log rows arrive, at a fixed clock."""
     log = log_stream(spark, [log_paths] if isinstance(log_paths, str) else log_paths)
