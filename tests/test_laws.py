@@ -59,3 +59,13 @@ def test_future_rows_bridge_two_clocks(spark, odd):
         )
     )
     assert joined.where((F.col("a") != F.col("b")) | (F.col("ga") != F.col("gb"))).count() == 0
+
+
+def test_gaps_agree_with_and_without_slices(spark, sf001):
+    from support import compare
+    from ticketflow.operators.monitoring import ingest_gaps
+    from ticketflow.plans.reference_sql import job_sql
+
+    log = jobs.log_table(spark, sf001)
+    sliced = ingest_gaps(log, hot_key_rows=100)
+    assert compare(sliced, sf001, job_sql()["ingest_gaps"]) is None

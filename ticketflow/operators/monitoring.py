@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketflow.functions import percent_of, refresh_clock
+from ticketflow.operators.changes import HOT_KEY_ROWS, number_in_order
 
 # ---- change log ----------------------------------------------------------------------
 
@@ -42,29 +43,32 @@ def change_latency(log: DataFrame) -> DataFrame:
     )
 
 
-def ingest_gaps(log: DataFrame) -> DataFrame:
+def ingest_gaps(log: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Stretches of missing capture numbers, with the append times around each.
 
-    The log is first reduced to one row per capture, whose number grows with elapsed
-    time (one capture a minute), not with data volume; the neighbour comparison runs
-    over that small table.
+    The log is first reduced to one row per capture (a number that grows with elapsed
+    time, one capture a minute, not with data volume). Each capture then gets its
+    predecessor in capture order from :func:`number_in_order`, which uses a window for
+    a table of that size and range slices beyond it, so no single task has to hold the
+    whole capture history.
     """
     per_seq = log.groupBy("change_seq").agg(
         F.min("change_timestamp").alias("_first"), F.max("change_timestamp").alias("_last")
     )
-    order = Window.orderBy("change_seq")
-    nxt = per_seq.select(
-        F.col("change_seq").alias("last_seq_before"),
-        F.col("_last").alias("last_change_before"),
-        F.lead("change_seq").over(order).alias("first_seq_after"),
-        F.lead("_first").over(order).alias("first_change_after"),
+    ordered = per_seq.select(
+        F.lit(0).alias("_all"),
+        "change_seq",
+        "_first",
+        F.struct(F.col("change_seq").alias("seq"), F.col("_last").alias("last")).alias("_here"),
     )
-    return nxt.where(F.col("first_seq_after") - F.col("last_seq_before") > 1).select(
-        "last_seq_before",
-        "first_seq_after",
-        (F.col("first_seq_after") - F.col("last_seq_before") - 1).alias("missing_captures"),
-        "last_change_before",
-        "first_change_after",
+    numbered = number_in_order(ordered, "_all", [F.asc("change_seq")], "_here", hot_key_rows=hot_key_rows)
+    prev = F.col("_previous")
+    return numbered.where(prev.isNotNull() & (F.col("change_seq") - prev["seq"] > 1)).select(
+        prev["seq"].alias("last_seq_before"),
+        F.col("change_seq").alias("first_seq_after"),
+        (F.col("change_seq") - prev["seq"] - 1).alias("missing_captures"),
+        prev["last"].alias("last_change_before"),
+        F.col("_first").alias("first_change_after"),
     )
 
 
