@@ -231,7 +231,8 @@ def _number_in_slices(
 ) -> DataFrame:
     """Range-sliced numbering; the partitioned rows are checkpointed so both uses agree."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    n = partitions or (int(configured) if str(configured).isdigit() else 200)
     ordered = [F.col(key).asc_nulls_first(), *order]
     parts = (
         df.repartitionByRange(n, *ordered)
