@@ -329,10 +329,44 @@ def duplicate_change_rows(log: DataFrame) -> DataFrame:
 
 
 def net_changes_between_captures(log: DataFrame, a: int, b: int, key: str = "booking_id") -> DataFrame:
-    """The net effect of captures ``a+1 .. b`` per booking, as change rows of the pair encoding."""
-    before = state_at_capture(log, a, key).select(*schemas.BOOKING_COLUMNS)
-    after = state_at_capture(log, b, key).select(*schemas.BOOKING_COLUMNS)
-    return capture_changes(before, after, key=key)
+    """The net effect of captures ``a+1 .. b`` per booking, as change rows of the pair encoding.
+
+    Both states (after capture ``a`` and after capture ``b``) come from one aggregation
+    per booking: two struct maxima, one over the rows up to ``a``. Each state holds at
+    most one row per booking, so the change rows follow per booking without a second
+    shuffle: a changed booking gives a ``DELETE`` of its old row and an ``INSERT`` of the
+    new one (``is_update`` true), a new booking an ``INSERT``, a removed one a ``DELETE``.
+    """
+    columns = list(log.columns)
+    rows = drop_old_images(log.where(F.col(key).isNotNull() & (F.col("change_seq") <= b)))
+    order = _latest_order(columns)
+    states = rows.groupBy(key).agg(
+        F.max(F.when(F.col("change_seq") <= a, order)).alias("_a"),
+        F.max(order).alias("_b"),
+    )
+    booking = [c for c in schemas.BOOKING_COLUMNS]
+
+    def image(state: str) -> Column:
+        live = F.coalesce(F.col(f"{state}._live"), F.lit(False))
+        return F.when(live, F.struct(*[F.col(f"{state}._row.{c}").alias(c) for c in booking]))
+
+    old, new = image("_a"), image("_b")
+    both = old.isNotNull() & new.isNotNull()
+    changed = both & ~old.eqNullSafe(new)
+
+    def change(row: Column, action: str, is_update: Column) -> Column:
+        return F.struct(row.alias("row"), F.lit(action).alias("change_action"), is_update.alias("is_update"))
+
+    candidates = F.array(
+        F.when(changed, change(old, DELETE, F.lit(True))),
+        F.when(changed, change(new, INSERT, F.lit(True))),
+        F.when(old.isNull() & new.isNotNull(), change(new, INSERT, F.lit(False))),
+        F.when(old.isNotNull() & new.isNull(), change(old, DELETE, F.lit(False))),
+    )
+    emitted = states.select(F.explode(F.filter(candidates, lambda x: x.isNotNull())).alias("_c"))
+    return emitted.select(
+        *[F.col(f"_c.row.{c}").alias(c) for c in booking], "_c.change_action", "_c.is_update"
+    )
 
 
 def reconcile_log_with_snapshot(log: DataFrame, snapshot: DataFrame, key: str = "booking_id") -> DataFrame:
