@@ -375,37 +375,38 @@ def reconcile_log_with_snapshot(log: DataFrame, snapshot: DataFrame, key: str =
     ``issue`` is ``duplicate_in_snapshot`` (two or more different snapshot rows),
     ``missing_in_log``, ``missing_in_snapshot`` or ``different``; ``differing_columns``
     lists the unequal columns of a ``different`` booking in table order.
+
+    One aggregation per booking over both inputs gives everything: the rebuilt state
+    (struct maximum over the log rows) and the smallest and largest snapshot row. The
+    snapshot holds two different rows for a booking exactly when those two differ, so
+    no booking's rows are ever collected.
     """
     columns = list(schemas.BOOKING_COLUMNS)
-    rebuilt = current_state(log, key).select(
-        F.col(key).alias("_lkey"), F.struct(*[F.col(c) for c in columns]).alias("_l")
+    log_rows = drop_old_images(log.where(F.col(key).isNotNull()))
+    snap_struct = F.struct(*[F.col(c) for c in columns])
+    null_snap = F.lit(None).cast(snapshot.select(snap_struct.alias("s")).schema["s"].dataType)
+    null_log = F.lit(None).cast(log_rows.select(_latest_order(list(log.columns)).alias("l")).schema["l"].dataType)
+    both = log_rows.select(key, _latest_order(list(log.columns)).alias("_l"), null_snap.alias("_s")).unionByName(
+        snapshot.where(F.col(key).isNotNull()).select(key, null_log.alias("_l"), snap_struct.alias("_s"))
     )
-    # One row per snapshot booking: its number of different rows and one of them. Both are
-    # plain aggregates, merged partially, so a booking with many rows is not sent whole
-    # to one task.
-    snap = (
-        snapshot.where(F.col(key).isNotNull())
-        .select(*columns)
-        .distinct()
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_copies"), F.max(F.struct(*[F.col(c) for c in columns])).alias("_s"))
-        .withColumnRenamed(key, "_skey")
+    per_booking = both.groupBy(key).agg(
+        F.max("_l").alias("_l"), F.min("_s").alias("_smin"), F.max("_s").alias("_smax")
     )
-    joined = snap.join(rebuilt, F.col("_skey") == F.col("_lkey"), "full_outer")
+    in_log = F.coalesce(F.col("_l._live"), F.lit(False))
+    in_snap = F.col("_smax").isNotNull()
+    repeated = in_snap & ~F.col("_smin").eqNullSafe(F.col("_smax"))
     diff_names = F.concat_ws(
         ",",
-        *[F.when(~F.col(f"_s.{c}").eqNullSafe(F.col(f"_l.{c}")), F.lit(c)) for c in columns],
+        *[F.when(~F.col(f"_smax.{c}").eqNullSafe(F.col(f"_l._row.{c}")), F.lit(c)) for c in columns],
     )
-    in_snap = F.col("_skey").isNotNull()
-    in_log = F.col("_lkey").isNotNull()
     issue = (
-        F.when(F.col("_copies") >= 2, F.lit("duplicate_in_snapshot"))
+        F.when(repeated, F.lit("duplicate_in_snapshot"))
         .when(in_snap & ~in_log, F.lit("missing_in_log"))
         .when(in_log & ~in_snap, F.lit("missing_in_snapshot"))
-        .when(diff_names != "", F.lit("different"))
+        .when(in_log & in_snap & (diff_names != ""), F.lit("different"))
     )
-    return joined.select(
-        F.coalesce(F.col("_skey"), F.col("_lkey")).alias(key),
+    return per_booking.select(
+        key,
         issue.alias("issue"),
         F.when(issue == "different", diff_names).alias("differing_columns"),
     ).where(F.col("issue").isNotNull())
