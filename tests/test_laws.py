@@ -69,3 +69,39 @@ def test_gaps_agree_with_and_without_slices(spark, sf001):
     log = jobs.log_table(spark, sf001)
     sliced = ingest_gaps(log, hot_key_rows=100)
     assert compare(sliced, sf001, job_sql()["ingest_gaps"]) is None
+
+
+def test_dashboard_panels_match_the_single_reports(spark, sf001):
+    summary = {r["panel"]: r["rows"] for r in jobs.dashboard_request(spark, sf001).collect()}
+    assert summary["detail"] == jobs.default_view(spark, sf001).count()
+    assert summary["export"] == summary["detail"]
+    assert summary["key_metrics"] == 1
+    assert summary["revenue_by_status"] == jobs.revenue_by_status(spark, sf001).count()
+    assert summary["status_distribution"] == jobs.status_distribution(spark, sf001).count()
+    assert summary["movie_performance"] == jobs.movie_performance(spark, sf001).count()
+    assert summary["insights"] == jobs.movie_insights(spark, sf001, write=False).count()
+    assert summary["movie_list"] == jobs.movie_list(spark, sf001).count()
+
+
+def test_alerts_equal_a_brute_force_recount(spark, odd):
+    from ticketflow.plans.alerts import (
+        CANCEL_JUMP_POINTS,
+        MIN_CANCELLATIONS,
+        MIN_DAY_ROWS,
+        SPIKE_SIGMAS,
+        daily_movie_activity,
+    )
+
+    enriched = jobs.enriched_log(spark, odd)
+    days = daily_movie_activity(enriched).toPandas()
+    expected = set()
+    for movie, g in days.groupby("movie_id"):
+        mean, sd = g["bookings"].mean(), g["bookings"].std(ddof=0)
+        rate = g["cancelled"].sum() * 100.0 / g["bookings"].sum()
+        for _, r in g.iterrows():
+            if r["bookings"] >= MIN_DAY_ROWS and r["bookings"] > mean + SPIKE_SIGMAS * sd + 1e-9:
+                expected.add((movie, r["booking_date_only"], "booking_spike"))
+            if r["cancelled"] >= MIN_CANCELLATIONS and r["cancelled"] * 100.0 / r["bookings"] >= rate + CANCEL_JUMP_POINTS - 1e-9:
+                expected.add((movie, r["booking_date_only"], "cancellation_spike"))
+    got = {(r["movie_id"], r["booking_date_only"], r["alert_type"]) for r in jobs.unusual_pattern_alerts(spark, odd).collect()}
+    assert got == expected
