@@ -108,3 +108,24 @@ def test_total_overflow_is_an_error(spark):
         computed_total(df).collect()
     ok = spark.createDataFrame([(3, Decimal("12.50")), (None, Decimal("1.00"))], "ticket_count bigint, ticket_price decimal(10,2)")
     assert [r["total_amount"] for r in computed_total(ok).collect()] == [Decimal("37.50"), None]
+
+
+def test_null_status_counts_in_headline_figures_only(spark):
+    from ticketflow.operators import reports
+
+    rows = [_row(bid="B1", status=None), _row(bid="B2", status="BOOKED"), _row(bid="B3", status="booked")]
+    log = bookings_df(spark, rows).withColumns(
+        {
+            "change_action": F.lit("INSERT"),
+            "is_update": F.lit(False),
+            "change_timestamp": F.lit(SEED_AS_OF),
+            "change_seq": F.lit(1).cast("bigint"),
+        }
+    )
+    silver = enrich_bookings(log, SEED_AS_OF)
+    km = reports.key_metrics(silver).first()
+    assert (km["total_bookings"], km["total_revenue"], km["active_revenue"]) == (3, Decimal("90.00"), Decimal("30.00"))
+    by_status = {r["status"]: r["total_amount"] for r in reports.revenue_by_status(silver).collect()}
+    assert by_status == {"BOOKED": Decimal("30.00"), "booked": Decimal("30.00")}
+    shares = [(r["status"], r["bookings"], r["share_percent"]) for r in reports.status_distribution(silver).collect()]
+    assert shares == [("BOOKED", 1, Decimal("50.00")), ("booked", 1, Decimal("50.00"))]
