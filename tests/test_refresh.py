@@ -68,3 +68,13 @@ def test_failed_step_leaves_insights_untouched(spark, scratch):
     assert not os.path.exists(f"{scratch}/gold")
     runs = read_run_log(spark, f"{scratch}/runs").collect()
     assert [(r["name"], r["state"]) for r in runs] == [("refresh_enriched", "FAILED")]
+
+
+def test_snapshot_to_insights_with_equal_snapshots(spark, sf001, scratch):
+    prev = read_table(spark, sf001, "bookings_prev")
+    as_of = dt.datetime(2026, 3, 31)
+    got = refresh.snapshot_to_insights(
+        spark, prev, prev, [table_path(sf001, "booking_events")], f"{scratch}/feed", scratch, as_of
+    )
+    expected = insight_ops.movie_insights_from_log(read_table(spark, sf001, "booking_events"), as_of)
+    assert _same(got, expected.select(*schemas.INSIGHT_COLUMNS))
