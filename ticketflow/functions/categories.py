@@ -35,7 +35,6 @@ STANDARD_MIN_PRICE = Decimal("10")
 STANDARD_MAX_PRICE = Decimal("20")
 
 
-
 def zero_money() -> Column:
     return F.lit(Decimal("0.00")).cast("decimal(10,2)")
 

@@ -15,6 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketflow.functions import percent_of, refresh_clock, safe_ratio
+from ticketflow.functions.categories import (
+    ACTIVE,
+    BUDGET,
+    GROUP,
+    INACTIVE,
+    LARGE_GROUP,
+    PREMIUM,
+    SINGLE,
+    STANDARD,
+)
 from ticketflow.operators.enrich import enrich_bookings, valid_only
 
 MONEY_SUM = "decimal(20,2)"
@@ -38,24 +48,24 @@ def revenue_totals() -> list[Column]:
 
 def status_breakdown() -> list[Column]:
     return [
-        F.count_if(F.col("booking_status_category") == "ACTIVE").alias("active_bookings"),
-        F.count_if(F.col("booking_status_category") == "INACTIVE").alias("cancelled_bookings"),
+        F.count_if(F.col("booking_status_category") == ACTIVE).alias("active_bookings"),
+        F.count_if(F.col("booking_status_category") == INACTIVE).alias("cancelled_bookings"),
     ]
 
 
 def size_breakdown() -> list[Column]:
     return [
-        F.count_if(F.col("booking_size_category") == "SINGLE").alias("single_bookings"),
-        F.count_if(F.col("booking_size_category") == "GROUP").alias("group_bookings"),
-        F.count_if(F.col("booking_size_category") == "LARGE_GROUP").alias("large_group_bookings"),
+        F.count_if(F.col("booking_size_category") == SINGLE).alias("single_bookings"),
+        F.count_if(F.col("booking_size_category") == GROUP).alias("group_bookings"),
+        F.count_if(F.col("booking_size_category") == LARGE_GROUP).alias("large_group_bookings"),
     ]
 
 
 def price_breakdown() -> list[Column]:
     return [
-        F.count_if(F.col("price_category") == "BUDGET").alias("budget_bookings"),
-        F.count_if(F.col("price_category") == "STANDARD").alias("standard_bookings"),
-        F.count_if(F.col("price_category") == "PREMIUM").alias("premium_bookings"),
+        F.count_if(F.col("price_category") == BUDGET).alias("budget_bookings"),
+        F.count_if(F.col("price_category") == STANDARD).alias("standard_bookings"),
+        F.count_if(F.col("price_category") == PREMIUM).alias("premium_bookings"),
     ]
 
 
