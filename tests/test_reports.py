@@ -149,3 +149,10 @@ def test_written_tables_are_catalog_tables(spark, sf001):
     second = jobs.customer_spend(spark, sf001)
     assert spark.table("rental_cust_agg").count() == second.count() == first.count()
     assert first.count() == second.count()
+
+
+def test_column_helpers(spark):
+    df = spark.createDataFrame([(1, "M1")], "Total_Bookings bigint, MOVIE_ID string")
+    assert reports.lowercase_columns(df).columns == ["total_bookings", "movie_id"]
+    labelled = reports.select_labelled(reports.lowercase_columns(df), {"movie_id": "Movie", "total_bookings": "Bookings"})
+    assert labelled.columns == ["Movie", "Bookings"] and tuple(labelled.first()) == ("M1", 1)
