@@ -31,6 +31,7 @@ MONEY_SUM = "decimal(20,2)"
 
 
 def booking_counts() -> list[Column]:
+    """Rows, valid rows and invalid rows."""
     return [
         F.count("booking_id").alias("total_bookings"),
         F.count_if(F.col("is_valid_booking")).alias("valid_bookings"),
@@ -39,6 +40,7 @@ def booking_counts() -> list[Column]:
 
 
 def revenue_totals() -> list[Column]:
+    """Active, lost and gross revenue sums."""
     return [
         F.sum("active_revenue").cast(MONEY_SUM).alias("total_active_revenue"),
         F.sum("lost_revenue").cast(MONEY_SUM).alias("total_lost_revenue"),
@@ -47,6 +49,7 @@ def revenue_totals() -> list[Column]:
 
 
 def status_breakdown() -> list[Column]:
+    """Rows per status category."""
     return [
         F.count_if(F.col("booking_status_category") == ACTIVE).alias("active_bookings"),
         F.count_if(F.col("booking_status_category") == INACTIVE).alias("cancelled_bookings"),
@@ -54,6 +57,7 @@ def status_breakdown() -> list[Column]:
 
 
 def size_breakdown() -> list[Column]:
+    """Rows per size category."""
     return [
         F.count_if(F.col("booking_size_category") == SINGLE).alias("single_bookings"),
         F.count_if(F.col("booking_size_category") == GROUP).alias("group_bookings"),
@@ -62,6 +66,7 @@ def size_breakdown() -> list[Column]:
 
 
 def price_breakdown() -> list[Column]:
+    """Rows per price category."""
     return [
         F.count_if(F.col("price_category") == BUDGET).alias("budget_bookings"),
         F.count_if(F.col("price_category") == STANDARD).alias("standard_bookings"),
@@ -70,6 +75,7 @@ def price_breakdown() -> list[Column]:
 
 
 def change_breakdown() -> list[Column]:
+    """Rows per change type: new bookings, status changes and deletions."""
     return [
         F.count_if(F.col("change_action") == "INSERT").alias("new_bookings"),
         F.count_if((F.col("change_action") == "UPDATE") & F.col("is_update")).alias("status_changes"),

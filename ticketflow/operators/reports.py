@@ -20,6 +20,7 @@ ALL = "All"
 
 
 def _money_sum(c: str) -> Column:
+    """A money sum as ``decimal(20,2)``."""
     return F.sum(c).cast(MONEY_SUM)
 
 
@@ -203,6 +204,7 @@ def recent_enriched(enriched: DataFrame) -> DataFrame:
 
 
 def _booking_revenue() -> list[Column]:
+    """Rows and the active and lost revenue sums."""
     return [
         F.count(F.lit(1)).alias("bookings"),
         _money_sum("active_revenue").alias("active_revenue"),
@@ -310,6 +312,7 @@ def customer_patterns(enriched: DataFrame) -> DataFrame:
 
 
 def daily_trend_measures() -> list[Column]:
+    """Aggregates of the daily trend; usable in batch and streaming."""
     return [
         *_booking_revenue(),
         F.count_if(F.col("status") == "CANCELLED").alias("_cancelled"),
@@ -317,6 +320,7 @@ def daily_trend_measures() -> list[Column]:
 
 
 def finish_daily_trend(agg: DataFrame) -> DataFrame:
+    """Order the daily trend's columns and add the cancellation rate."""
     return agg.select(
         "booking_date_only",
         "bookings",

@@ -38,10 +38,12 @@ MONTH_END = dt.date(2026, 3, 31)
 
 
 def log_table(spark: SparkSession, root: str) -> DataFrame:
+    """The change log table of the folder, with its declared types."""
     return read_table(spark, root, "booking_events")
 
 
 def enriched_log(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """The change log enriched at ``as_of`` (silver rows with the validity flag)."""
     return enrich_ops.enrich_bookings(log_table(spark, root), as_of)
 
 
@@ -113,43 +115,53 @@ def quarantine_malformed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bookings_by_hour(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Bookings and revenue per hour of the show time."""
     return reports.bookings_by_hour(enriched_log(spark, root, as_of))
 
 
 def bookings_by_weekday(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Bookings and revenue per weekday of the show time (Sunday 0)."""
     return reports.bookings_by_weekday(enriched_log(spark, root, as_of))
 
 
 def weekday_hour_grid(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Bookings and revenue per weekday and hour, the cells of a peak-time heat map."""
     return reports.weekday_hour_grid(enriched_log(spark, root, as_of))
 
 
 def revenue_by_category(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Bookings and revenues per status, size and price category, in one result."""
     return reports.revenue_by_category(enriched_log(spark, root, as_of))
 
 
 def top_time_slots(spark: SparkSession, root: str, as_of=REPORT_AS_OF, k: int = 3) -> DataFrame:
+    """Each movie's ``k`` best hours by active revenue over valid bookings."""
     valid = enrich_ops.valid_only(enriched_log(spark, root, as_of))
     return reports.top_time_slots(valid, k)
 
 
 def customer_patterns(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Per customer: bookings, tickets, spend, distinct movies and cancellation rate."""
     return reports.customer_patterns(enriched_log(spark, root, as_of))
 
 
 def daily_trend(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Bookings, revenues and cancellation rate per show date."""
     return reports.daily_trend(enriched_log(spark, root, as_of))
 
 
 def recent_enriched(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Enriched rows with their categories and revenues, newest change first."""
     return reports.recent_enriched(enriched_log(spark, root, as_of))
 
 
 def approx_movie_reach(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Estimated distinct customers per movie over valid bookings."""
     return reports.approx_movie_reach(enrich_ops.valid_only(enriched_log(spark, root, as_of)))
 
 
 def approx_daily_customers(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Estimated distinct customers per show date."""
     return reports.approx_daily_customers(enriched_log(spark, root, as_of))
 
 
@@ -175,34 +187,42 @@ def default_view(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFram
 
 
 def key_metrics(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """The four headline figures of the default dashboard view."""
     return reports.key_metrics(default_view(spark, root, as_of))
 
 
 def key_metrics_text(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """The headline figures as display text, with the refresh time."""
     return reports.key_metrics_text(reports.key_metrics(default_view(spark, root, as_of)), as_of)
 
 
 def revenue_by_status(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Gross revenue per booking status in the default dashboard view."""
     return reports.revenue_by_status(default_view(spark, root, as_of))
 
 
 def status_distribution(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Rows and share per booking status in the default view, largest first."""
     return reports.status_distribution(default_view(spark, root, as_of))
 
 
 def movie_performance(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Per-movie bookings, gross revenue and tickets in the default view."""
     return reports.movie_performance(default_view(spark, root, as_of))
 
 
 def movies_by_revenue(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Movie performance, highest revenue first."""
     return reports.movies_by_revenue(reports.movie_performance(default_view(spark, root, as_of)))
 
 
 def movie_list(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """The movies offered in the dashboard's movie filter."""
     return reports.distinct_movies(movie_insights(spark, root, as_of, write=False))
 
 
 def insights_leaderboard(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """The dashboard's insights table, highest active revenue first."""
     return reports.insights_leaderboard(movie_insights(spark, root, as_of, write=False))
 
 
@@ -217,10 +237,12 @@ def export_filtered_csv(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> D
 
 
 def current_state(spark: SparkSession, root: str) -> DataFrame:
+    """The bookings table rebuilt from the whole change log."""
     return change_ops.current_state(log_table(spark, root))
 
 
 def state_at_time(spark: SparkSession, root: str, at=dt.datetime(2026, 3, 15, 12, 0, 0)) -> DataFrame:
+    """The bookings table as it stood at ``at``, rebuilt from the change log."""
     return change_ops.state_at_time(log_table(spark, root), at)
 
 
@@ -231,18 +253,22 @@ def key_metrics_current(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> D
 
 
 def audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    """Each booking's changes in order, with versions and previous statuses."""
     return change_ops.audit_trail(log_table(spark, root))
 
 
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of status moves by change type over the audit trail."""
     return change_ops.status_transitions(change_ops.audit_trail(log_table(spark, root)))
 
 
 def net_changes_between_captures(spark: SparkSession, root: str, a: int = 40000, b: int = 43110) -> DataFrame:
+    """The net change rows between captures ``a`` and ``b``."""
     return change_ops.net_changes_between_captures(log_table(spark, root), a, b)
 
 
 def reconcile_log_with_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings on which the rebuilt log and ``bookings_prev`` disagree."""
     return change_ops.reconcile_log_with_snapshot(
         log_table(spark, root), read_table(spark, root, "bookings_prev")
     )
@@ -261,14 +287,17 @@ def dedupe_change_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_change_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Change-log rows that occur more than once, with their number of copies."""
     return change_ops.duplicate_change_rows(log_table(spark, root))
 
 
 def pending_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows of captures the log has not taken yet."""
     return change_ops.pending_changes(read_table(spark, root, "booking_changes"), log_table(spark, root))
 
 
 def pending_change_count(spark: SparkSession, root: str) -> DataFrame:
+    """The number of feed rows the log has not taken yet."""
     return change_ops.pending_change_count(read_table(spark, root, "booking_changes"), log_table(spark, root))
 
 
@@ -304,14 +333,17 @@ def preview_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 
 def change_volume_by_capture(spark: SparkSession, root: str) -> DataFrame:
+    """Per capture: rows received by kind."""
     return monitoring.change_volume_by_capture(log_table(spark, root))
 
 
 def change_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per capture: largest and mean delay from change to append."""
     return monitoring.change_latency(log_table(spark, root))
 
 
 def ingest_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of missing captures in the change log."""
     return monitoring.ingest_gaps(log_table(spark, root))
 
 
@@ -319,11 +351,13 @@ def ingest_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _next_capture_number(feed: DataFrame) -> int:
+    """One above the largest capture number in ``feed``."""
     last = feed.agg(F.max("change_seq")).first()[0]
     return int(last or 0) + 1
 
 
 def _capture_to_feed(spark: SparkSession, root: str, encoding: str, job: str) -> DataFrame:
+    """Capture ``bookings_prev`` to ``bookings_next`` and publish it to a new feed."""
     prev = read_table(spark, root, "bookings_prev")
     nxt = read_table(spark, root, "bookings_next")
     rows = change_ops.capture_changes(prev, nxt, key="booking_id", encoding=encoding)
@@ -388,18 +422,22 @@ def customer_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_history(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` most recent runs of the ingest job."""
     return monitoring.ingest_history(read_table(spark, root, "task_runs"), "ingest_changes", n)
 
 
 def refresh_history(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The ``n`` most recent refreshes of the enriched table."""
     return monitoring.refresh_history(read_table(spark, root, "task_runs"), "refresh_enriched", n)
 
 
 def run_failure_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily run outcomes and failure rate per scheduled job."""
     return monitoring.run_failure_summary(read_table(spark, root, "task_runs"))
 
 
 def job_freshness(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Per scheduled job: last success, its age at ``as_of`` and failures since."""
     return monitoring.job_freshness(read_table(spark, root, "task_runs"), as_of)
 
 

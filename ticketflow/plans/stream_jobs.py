@@ -24,6 +24,7 @@ from ticketflow.streaming.upsert import upsert_current_bookings as start_upsert
 
 
 def _run(query) -> None:
+    """Wait for a stream started with an available-now trigger to finish."""
     query.awaitTermination()
 
 
@@ -56,12 +57,14 @@ def refresh_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream_result(spark: SparkSession, job: str, start) -> DataFrame:
+    """Run a complete-mode stream into a fresh folder; return its newest snapshot."""
     folder = new_run_folder(spark, job)
     _run(start(f"{folder}/result", f"{folder}/checkpoints/{job}"))
     return read_latest(spark, f"{folder}/result")
 
 
 def stream_insights(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Per-movie insights of the whole log as a streaming aggregate at a fixed clock."""
     log = table_path(root, "booking_events")
     return _stream_result(
         spark, "stream_insights", lambda out, ck: aggregates.stream_insights(spark, log, out, ck, as_of, None)
@@ -69,6 +72,7 @@ def stream_insights(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataF
 
 
 def stream_key_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The headline figures of the whole log as a streaming aggregate."""
     log = table_path(root, "booking_events")
     return _stream_result(
         spark, "stream_key_metrics", lambda out, ck: aggregates.stream_key_metrics(spark, log, out, ck, None)
@@ -76,6 +80,7 @@ def stream_key_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Change rows per action and update flag as a streaming aggregate."""
     log = table_path(root, "booking_events")
     return _stream_result(
         spark, "stream_change_counts", lambda out, ck: aggregates.stream_change_counts(spark, log, out, ck, None)
@@ -83,6 +88,7 @@ def stream_change_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """The daily trend of the whole log as a streaming aggregate."""
     log = table_path(root, "booking_events")
     return _stream_result(
         spark, "stream_daily_trend", lambda out, ck: aggregates.stream_daily_trend(spark, log, out, ck, None)
@@ -90,6 +96,7 @@ def stream_daily_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_quality_report(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """The data-quality report of the whole log as a streaming aggregate."""
     log = table_path(root, "booking_events")
     return _stream_result(
         spark,
