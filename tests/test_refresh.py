@@ -78,3 +78,13 @@ def test_snapshot_to_insights_with_equal_snapshots(spark, sf001, scratch):
     )
     expected = insight_ops.movie_insights_from_log(read_table(spark, sf001, "booking_events"), as_of)
     assert _same(got, expected.select(*schemas.INSIGHT_COLUMNS))
+
+
+def test_refresh_cycle_with_date_layout(spark, sf001, scratch):
+    as_of = dt.datetime(2026, 3, 31)
+    got = refresh.refresh_cycle(
+        spark, [table_path(sf001, "booking_events")], f"{scratch}/enriched", f"{scratch}/ck", f"{scratch}/gold",
+        f"{scratch}/runs", as_of, partition_by=("booking_date_only",),
+    )
+    expected = insight_ops.movie_insights_from_log(read_table(spark, sf001, "booking_events"), as_of)
+    assert _same(got, expected.select(*schemas.INSIGHT_COLUMNS))

@@ -104,15 +104,19 @@ def refresh_cycle(
     insights_path: str,
     run_log_path: str,
     as_of,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame | None:
     """One on-demand refresh: enriched table first, then the insights table.
 
     Returns the written insights, or raises when a step fails (the insights are then
-    not written, and readers keep the previous table).
+    not written, and readers keep the previous table). ``partition_by`` lays out the
+    enriched table, e.g. by ``booking_date_only`` for date-range readers.
     """
     scheduled = _now()
     try:
-        query = refresh_enriched(spark, list(log_paths), enriched_path, enriched_checkpoint, trigger=None)
+        query = refresh_enriched(
+            spark, list(log_paths), enriched_path, enriched_checkpoint, trigger=None, partition_by=partition_by
+        )
         query.awaitTermination()
         read_rows = _stream_input_rows(query)
     except Exception as err:
@@ -122,7 +126,7 @@ def refresh_cycle(
 
     started = _now()
     try:
-        enriched = spark.read.parquet(enriched_path)
+        enriched = spark.read.parquet(enriched_path).select(*schemas.ENRICHED_STORED_COLUMNS)
         gold = insight_ops.movie_insights(enrich_ops.with_validity(enriched, as_of), as_of)
         save_table(gold, insights_path)
         read_rows = enriched.count()
