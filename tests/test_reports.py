@@ -156,3 +156,12 @@ def test_column_helpers(spark):
     assert reports.lowercase_columns(df).columns == ["total_bookings", "movie_id"]
     labelled = reports.select_labelled(reports.lowercase_columns(df), {"movie_id": "Movie", "total_bookings": "Bookings"})
     assert labelled.columns == ["Movie", "Bookings"] and tuple(labelled.first()) == ("M1", 1)
+
+
+def test_command_line_writes_a_job_result(spark, sf001, scratch):
+    from ticketflow.__main__ import main
+
+    out = f"{scratch}/quality"
+    assert main(["quality_report", sf001, "--show", "0", "--output", out]) == 0
+    written = spark.read.parquet(out).collect()
+    assert len(written) == 1 and written[0]["total_rows"] == jobs.log_table(spark, sf001).count()
