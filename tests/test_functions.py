@@ -93,9 +93,12 @@ def test_rounding_stays_decimal(spark):
 
 
 def test_money_text(spark):
-    df = spark.createDataFrame([(Decimal("1234.5"),), (Decimal("0"),), (Decimal("1234567.891"),)], "m decimal(20,3)")
+    df = spark.createDataFrame(
+        [(Decimal("1234.5"),), (Decimal("0"),), (Decimal("1234567.891"),), (Decimal("-12.5"),), (None,)],
+        "m decimal(20,3)",
+    )
     got = [r[0] for r in df.select(format_money("m")).collect()]
-    assert got == ["$1,234.50", "$0.00", "$1,234,567.89"]
+    assert got == ["$1,234.50", "$0.00", "$1,234,567.89", "-$12.50", None]
 
 
 def test_total_overflow_is_an_error(spark):
