@@ -120,14 +120,10 @@ def test_numbering_splits_a_hot_key(spark):
         F.col("id").alias("tie"),
         F.when(F.col("id") % 5 == 0, F.lit(None)).otherwise((F.col("id") % 3).cast("string")).alias("status"),
     )
-    order = [F.asc("seq"), F.asc("tie")]
-    got = change_ops.number_in_order(df, "k", order, "status", partitions=8, hot_key_rows=10_000)
-    w = Window.partitionBy("k").orderBy(*order)
+    w = Window.partitionBy("k").orderBy("seq", "tie")
     want = df.select("k", "seq", "tie", F.row_number().over(w).alias("v"), F.lag("status").over(w).alias("p"))
-    cmp = got.join(want, ["k", "seq", "tie"])
-    assert cmp.count() == 32_000
-    assert cmp.where((F.col("_version") != F.col("v")) | ~F.col("_previous").eqNullSafe(F.col("p"))).count() == 0
-    spread = got.where("k = 'HOT'").select(F.spark_partition_id()).distinct().count()
-    assert spread > 1
-    plain = change_ops.number_in_order(df, "k", order, "status")
-    assert plain.exceptAll(got).count() == 0
+    for size in (7, 100, 5000):
+        got = change_ops.number_in_order(df, "k", ["seq", "tie"], "status", F.floor(F.col("seq") / size))
+        both = got.join(want, ["k", "seq", "tie"])
+        assert both.count() == 32_000
+        assert both.where((F.col("_version") != F.col("v")) | ~F.col("_previous").eqNullSafe(F.col("p"))).count() == 0

@@ -98,7 +98,7 @@ def test_money_text(spark):
         "m decimal(20,3)",
     )
     got = [r[0] for r in df.select(format_money("m")).collect()]
-    assert got == ["$1,234.50", "$0.00", "$1,234,567.89", "-$12.50", None]
+    assert got == ["$1,234.50", "$0.00", "$1,234,567.89", "$-12.50", None]
 
 
 def test_total_overflow_is_an_error(spark):

@@ -1,5 +1,7 @@
 """Laws between reports that must hold on any data."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from ticketflow.plans import jobs
@@ -41,8 +43,6 @@ def test_quarantine_and_enrichment_partition_the_log(spark, odd):
 
 
 def test_future_rows_bridge_two_clocks(spark, odd):
-    import datetime as dt
-
     t1, t2 = jobs.REPORT_AS_OF, dt.datetime(2026, 4, 7)
     before = jobs.movie_insights(spark, odd, as_of=t1, write=False)
     after = jobs.movie_insights(spark, odd, as_of=t2, write=False)
@@ -61,13 +61,13 @@ def test_future_rows_bridge_two_clocks(spark, odd):
     assert joined.where((F.col("a") != F.col("b")) | (F.col("ga") != F.col("gb"))).count() == 0
 
 
-def test_gaps_agree_with_and_without_slices(spark, sf001):
+def test_gaps_do_not_depend_on_the_block_size(spark, sf001):
     from support import compare
     from ticketflow.operators.monitoring import ingest_gaps
     from ticketflow.plans.reference_sql import job_sql
 
     log = jobs.log_table(spark, sf001)
-    sliced = ingest_gaps(log, hot_key_rows=100)
+    sliced = ingest_gaps(log, block_captures=100)
     assert compare(sliced, sf001, job_sql()["ingest_gaps"]) is None
 
 
@@ -84,24 +84,51 @@ def test_dashboard_panels_match_the_single_reports(spark, sf001):
 
 
 def test_alerts_equal_a_brute_force_recount(spark, odd):
-    from ticketflow.plans.alerts import (
-        CANCEL_JUMP_POINTS,
-        MIN_CANCELLATIONS,
-        MIN_DAY_ROWS,
-        SPIKE_SIGMAS,
-        daily_movie_activity,
-    )
+    import math
+
+    from ticketflow.plans.alerts import CANCEL_JUMP_POINTS, SPIKE_SIGMAS, daily_movie_activity
 
     enriched = jobs.enriched_log(spark, odd)
     days = daily_movie_activity(enriched).toPandas()
     expected = set()
     for movie, g in days.groupby("movie_id"):
-        mean, sd = g["bookings"].mean(), g["bookings"].std(ddof=0)
-        rate = g["cancelled"].sum() * 100.0 / g["bookings"].sum()
-        for _, r in g.iterrows():
-            if r["bookings"] >= MIN_DAY_ROWS and r["bookings"] > mean + SPIKE_SIGMAS * sd + 1e-9:
+        for k, r in g.iterrows():
+            others = g.drop(k)
+            if others.empty:
+                continue
+            mean = others["bookings"].mean()
+            if r["bookings"] > mean + SPIKE_SIGMAS * math.sqrt(max(others["bookings"].var(ddof=0), mean + 1)):
                 expected.add((movie, r["booking_date_only"], "booking_spike"))
-            if r["cancelled"] >= MIN_CANCELLATIONS and r["cancelled"] * 100.0 / r["bookings"] >= rate + CANCEL_JUMP_POINTS - 1e-9:
+            rate = (others["cancelled"].sum() + 1) / (others["bookings"].sum() + 2)
+            jump = max(CANCEL_JUMP_POINTS / 100, SPIKE_SIGMAS * math.sqrt(rate * (1 - rate) / r["bookings"]))
+            if r["cancelled"] / r["bookings"] > rate + jump:
                 expected.add((movie, r["booking_date_only"], "cancellation_spike"))
     got = {(r["movie_id"], r["booking_date_only"], r["alert_type"]) for r in jobs.unusual_pattern_alerts(spark, odd).collect()}
     assert got == expected
+
+
+def test_a_movie_with_five_show_dates_can_raise_an_alert(spark):
+    from ticketflow.plans.alerts import unusual_pattern_alerts
+
+    # Made-up bookings: four quiet days and one with forty.
+    rows = [("M1", dt.date(2026, 3, d), "BOOKED") for d in range(1, 5) for _ in range(2)]
+    rows += [("M1", dt.date(2026, 3, 5), "BOOKED")] * 40
+    found = unusual_pattern_alerts(spark.createDataFrame(rows, "movie_id string, booking_date_only date, status string"))
+    assert [(r["booking_date_only"].day, r["alert_type"]) for r in found.collect()] == [(5, "booking_spike")]
+
+
+def test_an_edit_of_a_cancelled_booking_is_no_cancellation(spark):
+    from rows import booking
+
+    from ticketflow import schemas
+    from ticketflow.operators.changes import cancellation_lead_time
+
+    # Made-up history: booked, cancelled, then edited.
+    show = dt.datetime(2026, 3, 9, 20)
+    states = [("BOOKED", 1, "INSERT", False), ("CANCELLED", 1, "UPDATE", True), ("CANCELLED", 2, "UPDATE", True)]
+    log = [
+        booking("B1", "C1", "M1", show, status, n, "10.00") + (action, update, dt.datetime(2026, 3, 2, 10, k), k + 1)
+        for k, (status, n, action, update) in enumerate(states)
+    ]
+    found = cancellation_lead_time(spark.createDataFrame(log, schemas.LOG_SCHEMA)).collect()
+    assert [(r["movie_id"], r["cancellations"]) for r in found] == [("M1", 1)]

@@ -31,11 +31,11 @@ def safe_ratio(total: str | Column, n: str | Column, scale: int = 2, precision:
 
 
 def format_money(amount: str | Column) -> Column:
-    """Money as display text: ``$``, thousands separated by commas, two decimals (``$1,234.50``)."""
-    a = _col(amount)
-    return F.when(a < 0, F.concat(F.lit("-$"), F.format_number(-a, 2))).otherwise(
-        F.concat(F.lit("$"), F.format_number(a, 2))
-    )
+    """Money as display text: ``$``, thousands separated by commas, two decimals (``$1,234.50``).
+
+    A negative amount has its sign after the ``$``.
+    """
+    return F.concat(F.lit("$"), F.format_number(_col(amount), 2))
 
 
 def format_timestamp(ts: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:

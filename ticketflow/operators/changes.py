@@ -147,12 +147,10 @@ def drop_old_images(log: DataFrame) -> DataFrame:
 def _latest_order(columns: list[str]) -> Column:
     """Struct whose maximum is the row that decides a booking's state."""
     not_delete = F.coalesce(F.col("change_action") != DELETE, F.lit(True))
-    rest = [c for c in columns if c not in ("change_seq", "updated_at")]
     return F.struct(
         F.col("change_seq").alias("_seq"),
         not_delete.alias("_live"),
         F.col("updated_at").alias("_updated"),
-        F.struct(*[F.col(c) for c in rest]).alias("_rest"),
         F.struct(*[F.col(c) for c in columns]).alias("_row"),
     )
 
@@ -185,109 +183,66 @@ def state_at_capture(log: DataFrame, seq: int, key: str = "booking_id") -> DataF
     return current_state(log.where(F.col("change_seq") <= seq), key=key)
 
 
-def largest_group(df: DataFrame, key: str) -> int:
-    """Rows of the most frequent key (0 for no rows): one partially aggregated pass."""
-    return int(df.groupBy(key).count().agg(F.max("count")).first()[0] or 0)
+# Captures whose rows of one key are numbered together: a day at one capture a minute.
+BLOCK_CAPTURES = 1440
 
 
-# A key with more rows than this is numbered across several tasks.
-HOT_KEY_ROWS = 1_000_000
-
-
-def number_in_order(
-    df: DataFrame,
-    key: str,
-    order: list[Column],
-    value: str,
-    partitions: int | None = None,
-    hot_key_rows: int = HOT_KEY_ROWS,
-    largest: int | None = None,
-) -> DataFrame:
+def number_in_order(df: DataFrame, key: str, order: list[str], value: str, block: Column) -> DataFrame:
     """Add ``_version`` (1, 2, 3... per ``key`` in ``order``) and ``_previous`` (``value`` of the
     row before, within the key) to every row.
 
-    One aggregation first finds the largest key (``largest`` may pass a known upper
-    bound instead, such as the count before deduplication). If no key has more than
-    ``hot_key_rows`` rows, a window per key does the numbering. Otherwise the rows are
-    range-partitioned on the key and the full order, so a key with very many rows spans
-    several partitions instead of one task: each partition numbers its own slice of a
-    key, and a small summary (one row per partition and key) gives each slice the count
-    of the key's rows in earlier partitions and the value that precedes it.
+    ``order`` names columns, ascending with nulls first, and ``block`` must rise with
+    them. Rows are numbered within each key and block; a summary of one row per key and
+    block then adds how many rows came in earlier blocks, and the value that ended them.
+    So a key's history is spread over as many tasks as it has blocks.
     """
-    if largest is None:
-        largest = largest_group(df, key)
-    if largest <= hot_key_rows:
-        w = Window.partitionBy(key).orderBy(*order)
-        return df.select(
-            *df.columns,
-            F.row_number().over(w).cast("bigint").alias("_version"),
-            F.lag(value).over(w).alias("_previous"),
-        )
-    return _number_in_slices(df, key, order, value, partitions)
-
-
-def _number_in_slices(
-    df: DataFrame, key: str, order: list[Column], value: str, partitions: int | None
-) -> DataFrame:
-    """Range-sliced numbering; the partitioned rows are checkpointed so both uses agree."""
-    spark = df.sparkSession
-    configured = spark.conf.get("spark.sql.shuffle.partitions", "200")
-    n = partitions or (int(configured) if str(configured).isdigit() else 200)
-    ordered = [F.col(key).asc_nulls_first(), *order]
-    parts = (
-        df.repartitionByRange(n, *ordered)
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint()
-    )
-    local = Window.partitionBy("_pid", key).orderBy(*order)
-    numbered = parts.withColumn("_local", F.row_number().over(local)).withColumn(
-        "_local_prev", F.lag(value).over(local)
-    )
-    last = Window.partitionBy("_pid", key).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    slices = (
-        numbered.select("_pid", key, F.count(F.lit(1)).over(last).alias("_n"), F.last(value).over(last).alias("_last"))
-        .groupBy("_pid", key)
-        .agg(F.max("_n").alias("_n"), F.first("_last").alias("_last"))
-    )
-    by_slice = Window.partitionBy(key).orderBy("_pid")
-    offsets = slices.select(
-        "_pid",
-        key,
-        F.coalesce(
-            F.sum("_n").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-        F.lag("_last").over(by_slice).alias("_carry"),
+    rows = df.withColumn("_block", block)
+    ordered = [F.asc_nulls_first(c) for c in order]
+    local = Window.partitionBy(key, "_block").orderBy(*ordered)
+    numbered = rows.withColumns({"_local": F.row_number().over(local), "_before": F.lag(value).over(local)})
+    last = F.max_by(F.struct(F.col(value).alias("value")), F.struct(*order))
+    blocks = rows.groupBy(key, "_block").agg(F.count(F.lit(1)).alias("_n"), last.alias("_last"))
+    by_block = Window.partitionBy(key).orderBy(F.asc_nulls_first("_block"))
+    earlier = F.sum("_n").over(by_block.rowsBetween(Window.unboundedPreceding, -1))
+    offsets = blocks.select(
+        F.col(key).alias("_key"),
+        F.col("_block").alias("_own"),
+        F.coalesce(earlier, F.lit(0)).alias("_offset"),
+        F.lag("_last").over(by_block)["value"].alias("_carry"),
     )
     joined = numbered.join(
-        offsets, (numbered["_pid"] == offsets["_pid"]) & numbered[key].eqNullSafe(offsets[key]), "inner"
-    ).select(numbered["*"], offsets["_offset"], offsets["_carry"])
+        offsets, F.col(key).eqNullSafe(F.col("_key")) & F.col("_block").eqNullSafe(F.col("_own"))
+    )
     return joined.select(
-        *[c for c in df.columns],
+        *df.columns,
         (F.col("_offset") + F.col("_local")).cast("bigint").alias("_version"),
-        F.when(F.col("_local") == 1, F.col("_carry")).otherwise(F.col("_local_prev")).alias("_previous"),
+        F.when(F.col("_local") == 1, F.col("_carry")).otherwise(F.col("_before")).alias("_previous"),
     )
 
 
+def capture_block(captures: int = BLOCK_CAPTURES) -> Column:
+    """The block of captures that a row's ``change_seq`` falls into."""
+    return F.floor(F.col("change_seq") / captures)
+
+
+def versions(log: DataFrame, key: str = "booking_id", block_captures: int = BLOCK_CAPTURES) -> DataFrame:
+    """The log rows of each booking in order, with ``_version`` and ``_previous`` status.
+
+    Repeated rows count once; rows without a key and old images of updates are left out.
+    """
+    rows = drop_old_images(log.where(F.col(key).isNotNull()).distinct())
+    rest = [c for c in log.columns if c not in (key, "change_seq", "updated_at", "change_action")]
+    order = ["change_seq", "updated_at", "change_action", *rest]
+    return number_in_order(rows, key, order, "status", capture_block(block_captures))
+
+
 def audit_trail(log: DataFrame, key: str = "booking_id") -> DataFrame:
     """Each booking's changes in order, with a version number and the status before each.
 
     Repeated rows count once and old images of updates are dropped; ``change_action``
-    reads ``UPDATE`` for rows that come from an update. Versions are numbered with
-    :func:`number_in_order`, so a booking with a very long history is split across tasks.
+    reads ``UPDATE`` for rows that come from an update.
     """
-    rows = drop_old_images(log.where(F.col(key).isNotNull()).distinct())
-    rest = [c for c in log.columns if c not in (key, "change_seq", "updated_at", "change_action")]
-    order = [
-        F.asc("change_seq"),
-        F.asc_nulls_first("updated_at"),
-        F.asc_nulls_first("change_action"),
-        *[F.asc_nulls_first(c) for c in rest],
-    ]
-    bound = largest_group(log.select(key).where(F.col(key).isNotNull()), key)
-    numbered = number_in_order(rows, key, order, "status", largest=bound)
-    return numbered.select(
+    return versions(log, key).select(
         key,
         F.col("_version").alias("version"),
         "change_seq",
@@ -419,15 +374,16 @@ LATE_CANCELLATION_HOURS = 24
 def cancellation_lead_time(log: DataFrame, late_hours: float = LATE_CANCELLATION_HOURS) -> DataFrame:
     """Per movie: cancellations and how long before the show they came.
 
-    A cancellation is a change that sets status exactly ``CANCELLED`` on an existing
-    booking: an update row in the one-row encoding, with a show time and an
-    ``updated_at``. Repeated log rows count once. ``mean_lead_hours`` is the mean of
+    A cancellation is an update that sets status exactly ``CANCELLED`` on a booking that
+    had another one before, with a show time and an ``updated_at``; a later edit of a
+    cancelled booking is none. Repeated log rows count once. ``mean_lead_hours`` is the mean of
     show time minus change time (negative when cancelled after the show);
     ``late_cancellations`` came less than ``late_hours`` before the show.
     """
-    rows = collapse_updates(log.distinct()).where(
-        (F.col("change_action") == UPDATE)
+    rows = versions(log).where(
+        ((F.col("change_action") == UPDATE) | F.col("is_update"))
         & (F.col("status") == "CANCELLED")
+        & ~F.col("_previous").eqNullSafe("CANCELLED")
         & F.col("movie_id").isNotNull()
         & F.col("booking_date").isNotNull()
         & F.col("updated_at").isNotNull()

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketflow.functions import percent_of, refresh_clock
-from ticketflow.operators.changes import HOT_KEY_ROWS, number_in_order
+from ticketflow.operators.changes import BLOCK_CAPTURES, capture_block, number_in_order
 
 # ---- change log ----------------------------------------------------------------------
 
@@ -43,14 +43,13 @@ def change_latency(log: DataFrame) -> DataFrame:
     )
 
 
-def ingest_gaps(log: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def ingest_gaps(log: DataFrame, block_captures: int = BLOCK_CAPTURES) -> DataFrame:
     """Stretches of missing capture numbers, with the append times around each.
 
     The log is first reduced to one row per capture (a number that grows with elapsed
     time, one capture a minute, not with data volume). Each capture then gets its
-    predecessor in capture order from :func:`number_in_order`, which uses a window for
-    a table of that size and range slices beyond it, so no single task has to hold the
-    whole capture history.
+    predecessor in capture order from :func:`number_in_order`, block by block, so no
+    single task has to hold the whole capture history.
     """
     per_seq = log.groupBy("change_seq").agg(
         F.min("change_timestamp").alias("_first"), F.max("change_timestamp").alias("_last")
@@ -61,7 +60,7 @@ def ingest_gaps(log: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
         "_first",
         F.struct(F.col("change_seq").alias("seq"), F.col("_last").alias("last")).alias("_here"),
     )
-    numbered = number_in_order(ordered, "_all", [F.asc("change_seq")], "_here", hot_key_rows=hot_key_rows)
+    numbered = number_in_order(ordered, "_all", ["change_seq"], "_here", capture_block(block_captures))
     prev = F.col("_previous")
     return numbered.where(prev.isNotNull() & (F.col("change_seq") - prev["seq"] > 1)).select(
         prev["seq"].alias("last_seq_before"),
@@ -72,6 +71,44 @@ def ingest_gaps(log: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     )
 
 
+def capture_volume_alerts(log: DataFrame, trailing: int = 1440, spreads: float = 3.0) -> DataFrame:
+    """Captures whose row count departs strongly from the volume of the day before.
+
+    The baseline of a capture is every logged capture among the ``trailing`` numbers up to
+    the one logged before it. A capture is reported when it differs from their mean by
+    more than ``spreads`` times the larger of their standard deviation and the square root
+    of the mean, which allows for small counts. ``missing_captures`` before it are a sign
+    of a stalled ingest, ``repeated_rows`` in it of a replayed one.
+    """
+    rows = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    volume = rows.groupBy("change_seq").agg(
+        F.sum("_copies").alias("change_rows"), (F.sum("_copies") - F.count(F.lit(1))).alias("repeated_rows")
+    )
+    # A baseline reaches into one block before its own, so each block also gets a copy of that.
+    own = capture_block(trailing)
+    near = volume.withColumn("_for", F.explode(F.array(own, own + 1)))
+    day = Window.partitionBy("_for").orderBy("change_seq").rangeBetween(1 - trailing, 0)
+    here = F.struct(
+        F.col("change_seq").alias("seq"),
+        F.sum("change_rows").over(day).alias("total"),
+        F.count(F.lit(1)).over(day).alias("captures"),
+        F.stddev_pop("change_rows").over(day).alias("deviation"),
+    )
+    known = near.withColumn("_here", here).where(F.col("_for") == own).withColumn("_all", F.lit(0)).drop("_for")
+    numbered = number_in_order(known, "_all", ["change_seq"], "_here", own)
+    before = F.col("_previous")
+    mean = before["total"] / before["captures"]
+    limit = spreads * F.greatest(before["deviation"], F.sqrt(mean))
+    return numbered.where(F.abs(F.col("change_rows") - mean) > limit).select(
+        "change_seq",
+        "change_rows",
+        F.when(F.col("change_rows") > mean, "HIGH").otherwise("LOW").alias("direction"),
+        F.round(before["total"].cast("decimal(20,0)") / before["captures"], 2).cast("decimal(20,2)").alias("trailing_mean"),
+        (F.col("change_seq") - before["seq"] - 1).alias("missing_captures"),
+        "repeated_rows",
+    )
+
+
 # ---- run log -------------------------------------------------------------------------
 
 

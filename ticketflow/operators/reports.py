@@ -182,14 +182,9 @@ def recent_enriched(enriched: DataFrame) -> DataFrame:
     """Ids, status, categories and revenues, newest change first (by a column not returned).
 
     Rows of one append share a timestamp; they follow by capture number (newest first),
-    then by their other columns, so the order is the same on every run.
+    then by the returned columns.
     """
-    rest = [c for c in enriched.columns if c not in ("change_timestamp", "change_seq")]
-    return enriched.orderBy(
-        F.desc_nulls_last("change_timestamp"),
-        F.desc_nulls_last("change_seq"),
-        *[F.asc_nulls_last(c) for c in rest],
-    ).select(
+    shown = [
         "booking_id",
         "status",
         "booking_status_category",
@@ -197,7 +192,10 @@ def recent_enriched(enriched: DataFrame) -> DataFrame:
         "price_category",
         "active_revenue",
         "lost_revenue",
-    )
+    ]
+    newest = [F.desc_nulls_last("change_timestamp"), F.desc_nulls_last("change_seq")]
+    rows = enriched.select("change_timestamp", "change_seq", *shown)
+    return rows.orderBy(*newest, *map(F.asc_nulls_last, shown)).select(*shown)
 
 
 # ---- time and category breakdowns ----------------------------------------------------
@@ -358,48 +356,47 @@ def future_bookings_admitted(enriched: DataFrame, t1, t2) -> DataFrame:
 
 # ---- approximate distinct counts -----------------------------------------------------
 
-# Relative standard deviation of the HyperLogLog++ sketches: 1%, so a 5% error is five
-# standard deviations away, at about 16 KB of state per group.
-APPROX_RSD = 0.01
-# Groups with at most this many rows are counted exactly. A sketch can merge two of a
-# handful of values into one register, which is a large relative error for a small
-# count; counting a bounded group exactly is cheap.
-EXACT_BELOW_ROWS = 1000
+# Log2 of the registers of a sketch: about 0.8% standard error at 16 KB a group.
+SKETCH_BITS = 14
 
 
-def approx_distinct(
-    df: DataFrame, key: str, value: str, rsd: float = APPROX_RSD, exact_below: int = EXACT_BELOW_ROWS
-) -> DataFrame:
+def approx_distinct(df: DataFrame, key: str, value: str, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated number of distinct ``value`` per ``key``, as ``estimated_customers``.
 
-    One aggregation gives each group's row count and a mergeable HyperLogLog++ sketch
-    estimate. Groups with at most ``exact_below`` rows are then counted exactly over
-    their own rows only (a semi join on the small groups), so the exact pass never
-    holds more than ``exact_below`` rows of one group.
+    One pass of mergeable sketches, which are exact for small groups.
     """
-    stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.approx_count_distinct(value, rsd).alias("_estimate"),
-    )
-    small = stats.where(F.col("_rows") <= exact_below).select(key)
-    exact = (
-        df.join(small, on=key, how="left_semi")
-        .groupBy(key)
-        .agg(F.count_distinct(value).alias("_exact"))
-    )
-    return stats.join(exact, on=key, how="left").select(
-        key, F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias("estimated_customers")
-    )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, bits))
+    return df.groupBy(key).agg(F.coalesce(estimate, F.lit(0)).cast("double").alias("estimated_customers"))
 
 
-def approx_movie_reach(valid: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_movie_reach(valid: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct customers per movie."""
-    return approx_distinct(valid, "movie_id", "customer_id", rsd)
+    return approx_distinct(valid, "movie_id", "customer_id", bits)
 
 
-def approx_daily_customers(enriched: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_daily_customers(enriched: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct customers per show date."""
-    return approx_distinct(enriched.where(F.col("booking_date_only").isNotNull()), "booking_date_only", "customer_id", rsd)
+    return approx_distinct(enriched.where(F.col("booking_date_only").isNotNull()), "booking_date_only", "customer_id", bits)
+
+
+def customer_retention(current: DataFrame) -> DataFrame:
+    """Per customer: current bookings, first and latest show date, and the share kept.
+
+    ``current`` holds each booking once. Only a status of exactly ``CANCELLED`` counts as
+    not kept.
+    """
+    show = F.to_date("booking_date")
+    kept = F.count_if(~F.col("status").eqNullSafe("CANCELLED"))
+    return (
+        current.groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("bookings"),
+            F.min(show).alias("first_show_date"),
+            F.max(show).alias("latest_show_date"),
+            kept.alias("kept_bookings"),
+        )
+        .withColumn("kept_percent", percent_of("kept_bookings", "bookings"))
+    )
 
 
 # ---- rentals -------------------------------------------------------------------------

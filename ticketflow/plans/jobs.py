@@ -252,6 +252,12 @@ def key_metrics_current(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> D
     return reports.key_metrics(enrich_ops.enrich_bookings(current, as_of))
 
 
+def customer_retention(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Per customer: current bookings, show dates, and the share of bookings kept."""
+    current = change_ops.current_state(log_table(spark, root))
+    return reports.customer_retention(enrich_ops.enrich_bookings(current, as_of))
+
+
 def audit_trail(spark: SparkSession, root: str) -> DataFrame:
     """Each booking's changes in order, with versions and previous statuses."""
     return change_ops.audit_trail(log_table(spark, root))
@@ -342,6 +348,11 @@ def change_latency(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.change_latency(log_table(spark, root))
 
 
+def capture_volume_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Captures with far more or fewer rows than the day before them."""
+    return monitoring.capture_volume_alerts(log_table(spark, root))
+
+
 def ingest_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Stretches of missing captures in the change log."""
     return monitoring.ingest_gaps(log_table(spark, root))

@@ -299,7 +299,8 @@ FROM ({e}) x WHERE booking_date_only IS NOT NULL GROUP BY booking_date_only
 SELECT booking_id, status, booking_status_category, booking_size_category, price_category,
   active_revenue, lost_revenue
 FROM ({e}) x ORDER BY change_timestamp DESC NULLS LAST, change_seq DESC NULLS LAST,
-  {", ".join(c + " ASC NULLS LAST" for c in ENRICHED_COLS.split(", ") if c not in ("change_timestamp", "change_seq"))}
+  booking_id NULLS LAST, status NULLS LAST, booking_status_category NULLS LAST, booking_size_category NULLS LAST,
+  price_category NULLS LAST, active_revenue NULLS LAST, lost_revenue NULLS LAST
 """
     q["filtered_bookings"] = f"""
 SELECT * FROM ({e}) x
@@ -478,15 +479,37 @@ FROM s
 """
     q["cancellation_lead_time"] = f"""
 WITH s AS (SELECT DISTINCT {LOG_COLS} FROM booking_events
-           WHERE NOT coalesce(change_action = 'DELETE' AND is_update, FALSE)),
-c AS (SELECT movie_id, (epoch_us(booking_date) - epoch_us(updated_at)) / 3600000000.0 AS lead FROM s
-      WHERE (change_action = 'UPDATE' OR coalesce(change_action = 'INSERT' AND is_update, FALSE))
-        AND status = 'CANCELLED' AND movie_id IS NOT NULL AND booking_date IS NOT NULL
+           WHERE booking_id IS NOT NULL AND NOT coalesce(change_action = 'DELETE' AND is_update, FALSE)),
+v AS (SELECT *, lag(status) OVER (PARTITION BY booking_id ORDER BY change_seq, updated_at NULLS FIRST,
+        change_action NULLS FIRST, customer_id NULLS FIRST, movie_id NULLS FIRST, booking_date NULLS FIRST,
+        status NULLS FIRST, ticket_count NULLS FIRST) AS before FROM s),
+c AS (SELECT movie_id, (epoch_us(booking_date) - epoch_us(updated_at)) / 3600000000.0 AS lead FROM v
+      WHERE (change_action = 'UPDATE' OR is_update) AND status = 'CANCELLED'
+        AND before IS DISTINCT FROM 'CANCELLED' AND movie_id IS NOT NULL AND booking_date IS NOT NULL
         AND updated_at IS NOT NULL)
 SELECT movie_id, COUNT(*) AS cancellations, avg(lead) AS mean_lead_hours,
   COUNT(*) FILTER (WHERE lead < 24) AS late_cancellations,
   {pct("COUNT(*) FILTER (WHERE lead < 24)", "COUNT(*)")} AS late_share_percent
 FROM c GROUP BY movie_id
+"""
+    q["customer_retention"] = f"""
+SELECT customer_id, COUNT(*) AS bookings, min(CAST(booking_date AS DATE)) AS first_show_date,
+  max(CAST(booking_date AS DATE)) AS latest_show_date,
+  COUNT(*) FILTER (WHERE status IS DISTINCT FROM 'CANCELLED') AS kept_bookings,
+  {pct("COUNT(*) FILTER (WHERE status IS DISTINCT FROM 'CANCELLED')", "COUNT(*)")} AS kept_percent
+FROM ({enriched("(" + current_state() + ")")}) c GROUP BY customer_id
+"""
+    q["capture_volume_alerts"] = f"""
+WITH d AS (SELECT change_seq, COUNT(*) AS n FROM (SELECT DISTINCT {LOG_COLS} FROM booking_events) r GROUP BY change_seq),
+v AS (SELECT change_seq, COUNT(*) AS n FROM booking_events GROUP BY change_seq),
+b AS (SELECT *, avg(n) OVER w AS m, stddev_pop(n) OVER w AS sd, sum(n) OVER w AS total, COUNT(*) OVER w AS k FROM v
+      WINDOW w AS (ORDER BY change_seq RANGE BETWEEN 1439 PRECEDING AND CURRENT ROW)),
+p AS (SELECT change_seq, n, lag(change_seq) OVER o AS p, lag(m) OVER o AS m, lag(sd) OVER o AS sd,
+        lag(total) OVER o AS total, lag(k) OVER o AS k FROM b WINDOW o AS (ORDER BY change_seq))
+SELECT p.change_seq, p.n AS change_rows, CASE WHEN p.n > m THEN 'HIGH' ELSE 'LOW' END AS direction,
+  CAST(round(CAST(total AS DECIMAL(20,6)) / k, 2) AS DECIMAL(20,2)) AS trailing_mean,
+  p.change_seq - p - 1 AS missing_captures, p.n - d.n AS repeated_rows
+FROM p JOIN d USING (change_seq) WHERE abs(p.n - m) > 3 * greatest(sd, sqrt(m))
 """
     q["refresh_enriched"] = enriched_stored()
     q["refresh_cycle"] = MOVIE_INSIGHTS_SQL

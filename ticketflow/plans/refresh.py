@@ -30,6 +30,7 @@ from ticketflow.plans.run_log import FAILED, SUCCEEDED, append_run
 from ticketflow.sources.sinks import publish_capture, save_table
 from ticketflow.streaming.enriched import refresh_enriched
 from ticketflow.streaming.ingest import ingest_changes, last_logged_capture
+from ticketflow.streaming.snapshots import latest_committed_batch, read_latest, write_snapshot
 
 
 def _now() -> dt.datetime:
@@ -87,8 +88,7 @@ def refresh_insights(
     except Exception as err:
         append_run(spark, run_log_path, name, scheduled, scheduled, FAILED, None, str(err))
         raise
-    rows = spark.read.parquet(out_path).count()
-    append_run(spark, run_log_path, name, scheduled, scheduled, SUCCEEDED, rows)
+    append_run(spark, run_log_path, name, scheduled, scheduled, SUCCEEDED, enriched.count())
     return spark.read.parquet(out_path).select(*schemas.INSIGHT_COLUMNS)
 
 
@@ -108,8 +108,9 @@ def refresh_cycle(
 ) -> DataFrame | None:
     """One on-demand refresh: enriched table first, then the insights table.
 
-    Returns the written insights, or raises when a step fails (the insights are then
-    not written, and readers keep the previous table). ``partition_by`` lays out the
+    The insights are committed as a new snapshot under ``insights_path``, so the same call
+    can be repeated. Returns them, or raises when a step fails (readers then keep the
+    previous snapshot). ``partition_by`` lays out the
     enriched table, e.g. by ``booking_date_only`` for date-range readers.
     """
     scheduled = _now()
@@ -128,13 +129,13 @@ def refresh_cycle(
     try:
         enriched = spark.read.parquet(enriched_path).select(*schemas.ENRICHED_STORED_COLUMNS)
         gold = insight_ops.movie_insights(enrich_ops.with_validity(enriched, as_of), as_of)
-        save_table(gold, insights_path)
+        write_snapshot(gold, insights_path, (latest_committed_batch(spark, insights_path) or 0) + 1)
         read_rows = enriched.count()
     except Exception as err:
         append_run(spark, run_log_path, "refresh_insights", started, started, FAILED, None, str(err))
         raise
     append_run(spark, run_log_path, "refresh_insights", started, started, SUCCEEDED, read_rows)
-    return spark.read.parquet(insights_path).select(*schemas.INSIGHT_COLUMNS)
+    return read_latest(spark, insights_path).select(*schemas.INSIGHT_COLUMNS)
 
 
 def snapshot_to_insights(
@@ -151,10 +152,10 @@ def snapshot_to_insights(
 
     ``log_paths`` are the existing log locations; new log rows go to ``folder/log``.
     """
-    seq = last_logged_capture(spark, list(log_paths)) + 1
+    log_new = f"{folder}/log"
+    seq = last_logged_capture(spark, list(log_paths), log_new) + 1
     capture = change_ops.capture_changes(before, after).withColumn("change_seq", F.lit(seq).cast("bigint"))
     publish_capture(capture.select(*schemas.FEED_COLUMNS), feed_path)
-    log_new = f"{folder}/log"
     ingest = ingest_changes(
         spark, feed_path, log_new, f"{folder}/checkpoints/ingest", trigger=None, existing_log=list(log_paths)
     )

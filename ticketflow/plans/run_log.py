@@ -18,8 +18,6 @@ from ticketflow import schemas
 SUCCEEDED = "SUCCEEDED"
 FAILED = "FAILED"
 SKIPPED = "SKIPPED"
-# Longest error text kept in a run record.
-MAX_ERROR_CHARS = 200
 
 
 def read_run_log(spark: SparkSession, path: str):
@@ -52,7 +50,7 @@ def append_run(
         "refresh_start_time": start_time,
         "state": state,
         "input_rows": input_rows,
-        "error": None if error is None else error[:MAX_ERROR_CHARS],
+        "error": error,
     }
     row = tuple(record[c] for c in schemas.RUN_LOG_COLUMNS)
     spark.createDataFrame([row], schemas.RUN_LOG_SCHEMA).write.mode("append").parquet(path)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ticketflow.functions.time_parts import as_datetime
 
@@ -63,18 +65,15 @@ def publish_capture(capture: DataFrame, feed_path: str) -> None:
     query.awaitTermination()
 
 
-# Marker written for a null field, so that a null and empty text stay apart: empty text
-# is written as a quoted empty field. A text value equal to the marker reads back as null.
-CSV_NULL_MARKER = "\\N"
-
-
 def csv_options(for_write: bool) -> dict[str, str]:
-    """Options under which CSV written here reads back to the same values."""
+    """Options under which CSV written here reads back to the same values.
+
+    A null is an empty field, and empty text a quoted empty field.
+    """
     opts = {
         "header": "true",
         "quote": '"',
         "escape": '"',
-        "nullValue": CSV_NULL_MARKER,
         "timestampNTZFormat": CSV_TIMESTAMP_FORMAT,
         "timestampFormat": CSV_TIMESTAMP_FORMAT,
         "dateFormat": "yyyy-MM-dd",
@@ -100,4 +99,8 @@ def export_csv(df: DataFrame, root: str, as_of: dt.datetime | str) -> str:
 
 def read_csv_export(spark, folder: str, schema) -> DataFrame:
     """Read an export back with the schema it was written with."""
-    return spark.read.schema(schema).options(**csv_options(for_write=False)).csv(folder)
+    # No text of the export equals this stand-in for quoted empty fields.
+    empty = uuid.uuid4().hex
+    rows = spark.read.schema(schema).options(**csv_options(for_write=False), emptyValue=empty).csv(folder)
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({c: F.when(F.col(c) == empty, "").otherwise(F.col(c)) for c in texts})

@@ -9,7 +9,7 @@ twice. Each micro-batch takes whole files, so a capture is never split across ap
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,38 +23,39 @@ from ticketflow.sources.tables import read_stream
 DEFAULT_TRIGGER = "1 minute"
 
 
-def last_logged_capture(spark: SparkSession, log_paths: Sequence[str]) -> int:
-    """The largest capture number in the log, 0 for an empty or missing log.
+def last_logged_capture(spark: SparkSession, log_paths: Sequence[str], own_log: str | None = None) -> int:
+    """The largest capture number in the log, 0 for an empty one.
 
-    Reads one column; Parquet statistics make this cheap.
+    Every path of ``log_paths`` must exist; ``own_log``, which the calling job writes
+    itself, may still be missing. Reads one column; Parquet statistics make this cheap.
     """
     last = 0
-    for path in log_paths:
+    for path in [*log_paths, *([own_log] if own_log else [])]:
         try:
-            value = spark.read.parquet(path).agg(F.max("change_seq")).first()[0]
+            value = spark.read.schema(schemas.LOG_SCHEMA).parquet(path).agg(F.max("change_seq")).first()[0]
         except AnalysisException:
+            if path != own_log:
+                raise
             continue
-        if value is not None:
-            last = max(last, int(value))
+        last = max(last, int(value or 0))
     return last
 
 
-def starting_capture(spark: SparkSession, checkpoint: str, log_paths: Sequence[str]) -> int:
-    """The last capture the log held when this ingest first started.
+def kept_start(spark: SparkSession, checkpoint: str, first_start: Callable[[], int]) -> int:
+    """The capture after which a stream began, found at its first start.
 
-    Computed once (a scan of the log's capture numbers) and kept beside the checkpoint;
-    later starts read it back, since the checkpoint already records which feed files
-    were taken.
+    It is kept beside the checkpoint, and later starts read it back, whatever the log has
+    taken since. A marker left empty by a crash is written again.
     """
     marker = f"{checkpoint.rstrip('/')}_start"
     try:
-        row = spark.read.parquet(marker).first()
-        if row is not None:
-            return int(row["after_seq"])
+        row = spark.read.schema("after_seq BIGINT").parquet(marker).agg(F.min("after_seq")).first()
+        if row[0] is not None:
+            return int(row[0])
     except AnalysisException:
         pass
-    after = last_logged_capture(spark, log_paths)
-    spark.createDataFrame([(after,)], "after_seq BIGINT").write.mode("errorifexists").parquet(marker)
+    after = first_start()
+    spark.createDataFrame([(after,)], "after_seq BIGINT").write.mode("append").parquet(marker)
     return after
 
 
@@ -90,7 +91,7 @@ def ingest_changes(
     ``max_files_per_trigger`` bounds a catch-up micro-batch; keep it at or above the
     number of files one capture is published in, so that no capture is split.
     """
-    after = starting_capture(spark, checkpoint, [*existing_log, log_path])
+    after = kept_start(spark, checkpoint, lambda: last_logged_capture(spark, existing_log, log_path))
     rows = ingest_stream(spark, feed_path, after, max_files_per_trigger)
     writer = (
         rows.writeStream.format("parquet")
@@ -114,16 +115,10 @@ def resume_ingest(
 
 
 def read_log(spark: SparkSession, log_paths: Sequence[str]) -> DataFrame:
-    """The change log spread over several locations, as one DataFrame."""
-    frames = []
-    for path in log_paths:
-        try:
-            frames.append(spark.read.schema(schemas.LOG_SCHEMA).parquet(path))
-        except AnalysisException:
-            continue
-    if not frames:
+    """The change log spread over several locations, as one DataFrame.
+
+    A location that cannot be read raises an error.
+    """
+    if not log_paths:
         return spark.createDataFrame([], schemas.LOG_SCHEMA)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select(*schemas.LOG_COLUMNS)
+    return spark.read.schema(schemas.LOG_SCHEMA).parquet(*log_paths).select(*schemas.LOG_COLUMNS)

@@ -31,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from ticketflow import schemas
 from ticketflow.operators.changes import DELETE, INSERT, UPDATE, repeat_rows
 from ticketflow.sources.tables import read_stream, typed_table
-from ticketflow.streaming.ingest import DEFAULT_TRIGGER, start_trigger
+from ticketflow.streaming.ingest import DEFAULT_TRIGGER, kept_start, start_trigger
 from ticketflow.streaming.snapshots import latest_committed_batch, latest_snapshot_folder, write_snapshot
 
 
@@ -166,11 +166,15 @@ def upsert_current_bookings(
 ) -> StreamingQuery:
     """Start appending each new capture (``change_seq > after_seq``) to the table's changes.
 
+    ``after_seq`` counts at the first start only; restarts on the same ``checkpoint`` go on
+    from there, however far the log has moved since.
+
     Read the table with :func:`current_bookings`; compact it with
     :func:`compact_current_bookings`.
     """
+    start = kept_start(spark, checkpoint, lambda: after_seq)
     feed = read_stream(spark, feed_path, schemas.FEED_SCHEMA).where(
-        (F.col("change_seq") > after_seq) & F.col("change_action").isNotNull()
+        (F.col("change_seq") > start) & F.col("change_action").isNotNull()
     )
     writer = (
         feed.select(*schemas.FEED_COLUMNS)
