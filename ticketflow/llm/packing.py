@@ -123,24 +123,35 @@ def pack_best_fit(histogram: np.ndarray, capacity: int) -> Iterator[Group]:
         yield from groups
 
 
-def plan_sequences(histogram: np.ndarray, capacity: int) -> Iterable[Group]:
-    """Groups of equal sequences that together hold every document of the histogram."""
-    left = histogram.astype(np.int64).copy()
-    groups: list[Group] = []
-    lengths = np.flatnonzero(left[:capacity])
+def plan_sequences(histogram: np.ndarray, capacity: int) -> list[Group]:
+    """Groups of equal sequences that together hold every document of the histogram.
+
+    The fitted patterns are used in full, by half or not at all, whichever needs the
+    fewest sequences once the rest is packed: they can take the lengths that would have
+    filled the gaps beside long documents.
+    """
+    plans = _plans(histogram, capacity)
+    return min(plans, key=lambda groups: sum(many for many, _ in groups))
+
+
+def _plans(histogram: np.ndarray, capacity: int) -> Iterator[list[Group]]:
+    lengths = np.flatnonzero(histogram[:capacity])
     lengths = lengths[lengths > 0]
     patterns = exact_patterns(lengths, capacity) if len(lengths) else np.zeros((0, 3), int)
-    repeats = np.floor(fit_repeats(patterns, left)).astype(np.int64)
-    for k in np.argsort(-repeats, kind="stable"):
-        if not repeats[k]:
-            break
-        held = [(int(n), int(c)) for n, c in zip(*np.unique(patterns[k][patterns[k] > 0], return_counts=True))]
-        many = min(int(repeats[k]), *(int(left[n]) // c for n, c in held))
-        if many:
-            groups.append((many, held))
-            for n, c in held:
-                left[n] -= many * c
-    return [*groups, *pack_best_fit(left, capacity)]
+    fitted = fit_repeats(patterns, histogram)
+    for share in (1.0, 0.5, 0.0):
+        left, groups = histogram.astype(np.int64), []
+        repeats = np.floor(share * fitted).astype(np.int64)
+        for k in np.argsort(-repeats, kind="stable"):
+            if not repeats[k]:
+                break
+            held = [(int(n), int(c)) for n, c in zip(*np.unique(patterns[k][patterns[k] > 0], return_counts=True))]
+            many = min(int(repeats[k]), *(int(left[n]) // c for n, c in held))
+            if many:
+                groups.append((many, held))
+                for n, c in held:
+                    left[n] -= many * c
+        yield [*groups, *pack_best_fit(left, capacity)]
 
 
 def place_table(groups: Iterable[Group]) -> pd.DataFrame:
