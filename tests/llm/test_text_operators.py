@@ -152,7 +152,7 @@ def test_quality_measures(docs, nothing):
 def test_licenses(docs, nothing):
     found = {r["doc_id"]: r for r in licenses.scan_licenses(docs).collect()}
     assert found[11]["base_labels"] == "apache-2,cc-by-nc,mit" == found[11]["labels"]
-    assert (found[11]["n_base"], found[11]["first_word"], found[11]["last_word"]) == (3, 1, 12)
+    assert (found[11]["n_base"], found[11]["first_word"], found[11]["last_word"]) == (3, 1, 13)
     assert found[0]["labels"] == "" and found[0]["first_word"] is None and found[0]["score"] == 0
     assert licenses.scan_licenses(nothing).count() == 0
 

@@ -121,7 +121,9 @@ def judged_documents(documents: DataFrame) -> DataFrame:
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """Only the documents that pass, with their own columns."""
-    return judged_documents(documents).where("kept").select("row.*")
+    # A plain filter would be pushed below the measures, which then run once per word.
+    kept = F.explode_outer(F.when(F.col("kept"), F.array("row"))).alias("row")
+    return judged_documents(documents).select(kept).where(F.col("row").isNotNull()).select("row.*")
 
 
 def quality_report(documents: DataFrame) -> DataFrame:
