@@ -135,7 +135,9 @@ def build_index(vectors: DataFrame, copies: int) -> DataFrame:
         )
 
     dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int"))
-    index = dealt.withColumn("dimensions", F.size("vector")).groupBy("shard", "dimensions").applyInPandas(
+    # Building takes long for few bytes: a fixed number of tasks is not merged by size.
+    dealt = dealt.withColumn("dimensions", F.size("vector")).repartition(2 * shards, "shard", "dimensions")
+    index = dealt.groupBy("shard", "dimensions").applyInPandas(
         built, "shard int, dimensions int, entry int, points binary, edges binary, ids array<array<long>>"
     )
     index.write.parquet(f"{folder}/index")
@@ -157,29 +159,30 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     )
     blocks = dealt.groupBy("dimensions", "block").agg(F.collect_list(F.struct("query_id", "vector")).alias("queries"))
 
-    def searched(batches):
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                points = np.frombuffer(row.points, np.float32).reshape(-1, row.dimensions)
-                edges = np.frombuffer(row.edges, "<i4").reshape(-1, DEGREE)
-                sought = np.array([q["vector"] for q in row.queries], np.float64)
-                names = [q["query_id"] for q in row.queries]
-                for at in range(0, len(names), BATCH):
-                    found, _ = beam_search(points, edges, row.entry, sought[at : at + BATCH].astype(np.float32), SEARCH_BEAM)
-                    out = [
-                        (name, int(i), float(np.sqrt(((points[p].astype(np.float64) - q) ** 2).sum())))
-                        for name, q, own in zip(names[at:], sought[at : at + BATCH], found)
-                        for p in own[own >= 0][: 2 * k + 2]
-                        for i in row.ids[p]
-                        if i != name
-                    ]
-                    yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
-
-    # Each block of queries meets each shard once.
-    pairs = index.join(blocks, "dimensions")
-    found = pairs.mapInPandas(searched, "query_id long, vec_id long, score double").distinct()
+    def searched(pair: pd.DataFrame) -> pd.DataFrame:
+        row, out = pair.iloc[0], []
+        points = np.frombuffer(row["points"], np.float32).reshape(-1, row["dimensions"])
+        edges = np.frombuffer(row["edges"], "<i4").reshape(-1, DEGREE)
+        sought = np.array([q["vector"] for q in row["queries"]], np.float64)
+        names = [q["query_id"] for q in row["queries"]]
+        for at in range(0, len(names), BATCH):
+            found, _ = beam_search(points, edges, row["entry"], sought[at : at + BATCH].astype(np.float32), SEARCH_BEAM)
+            out += [
+                (name, int(i), float(np.sqrt(((points[p].astype(np.float64) - q) ** 2).sum())))
+                for name, q, own in zip(names[at:], sought[at : at + BATCH], found)
+                for p in own[own >= 0][: 2 * k + 2]
+                for i in row["ids"][p]
+                if i != name
+            ]
+        return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
+
+    # Each block of queries meets each shard once, one such pair at a time in a task.
+    last = index.agg(F.max("shard")).first()[0] or 0
+    sent = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last))))
+    pairs = index.join(sent, ["shard", "dimensions"]).repartition(2 * (last + 1), "shard", "dimensions", "block")
+    found = pairs.groupBy("shard", "dimensions", "block").applyInPandas(searched, "query_id long, vec_id long, score double")
     order = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.withColumn("rank", order.cast("int")).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.distinct().withColumn("rank", order.cast("int")).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def neighbour_report(embeddings: DataFrame) -> DataFrame:
