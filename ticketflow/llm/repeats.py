@@ -16,7 +16,7 @@ much, which are the repeated strings.
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,19 +30,33 @@ GRAM = 64
 CHUNK = 1 << 20
 LONGEST_RUN = 1024
 GROUP_BYTES = 1 << 20
-LARGEST_GROUP = 32 << 20
+# The transform needs about 60 times this much memory.
+LARGEST_GROUP = 4 << 20
 _LETTERS = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
+_OTHER_LETTERS = np.random.default_rng(6).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-def _gram_hashes(data: np.ndarray) -> np.ndarray:
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
+def _gram_hashes(data: np.ndarray, letters: np.ndarray = _LETTERS) -> np.ndarray:
     """A hash of the ``GRAM`` bytes from each position, by doubling."""
-    hashes, size = _LETTERS[data], 1
+    hashes, size = letters[data], 1
     while size < GRAM:
         hashes = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + hashes[size:]
         size *= 2
-    hashes ^= hashes >> np.uint64(31)
-    hashes *= np.uint64(0xBF58476D1CE4E5B9)
-    return hashes ^ (hashes >> np.uint64(29))
+    return _mixed(hashes)
+
+
+def _window_hashes(data: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """A hash of the ``LENGTH`` bytes from each position, from grams that cover them."""
+    grams = _gram_hashes(data, letters)
+    total = np.zeros(len(data) - LENGTH + 1, np.uint64)
+    for at in [*range(0, LENGTH - GRAM, GRAM), LENGTH - GRAM]:
+        total = _mixed(total * np.uint64(31) + grams[at : at + len(total)])
+    return total
 
 
 def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -208,9 +222,9 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
     )
     # A group too large for one task: each window by its digest, counted across the cluster.
     huge = sized.where(F.col("size") > LARGEST_GROUP).select("segment", "bytes")
-    windows = huge.select("segment", F.posexplode(_window_digests("bytes")).alias("a", "digest"))
-    often = windows.groupBy("digest").count().where("count > 1").select("digest")
-    spread = windows.join(often, "digest").groupBy("segment").agg(
+    windows = huge.mapInPandas(_window_digests, "segment string, a int, high long, low long")
+    often = windows.groupBy("high", "low").count().where("count > 1").select("high", "low")
+    spread = windows.join(often, ["high", "low"]).groupBy("segment").agg(
         F.collect_list(F.struct(F.col("a").alias("a"), (F.col("a") + 1).alias("b"))).alias("ranges")
     )
     whole = distinct.where("times > 1").select("segment", F.lit(True).alias("whole")).distinct()
@@ -230,13 +244,20 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
     )
 
 
-def _window_digests(data: str) -> Column:
-    @F.pandas_udf("array<binary>")
-    def digests(parts: pd.Series) -> pd.Series:
-        one = lambda s, i: hashlib.blake2b(s[i : i + LENGTH], digest_size=16).digest()
-        return pd.Series([[one(s, i) for i in range(len(s) - LENGTH + 1)] for s in parts])
-
-    return digests(data)
+def _window_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A 128-bit digest of every window of each segment, a few hundred segments at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), 256):
+            rows = batch.iloc[at : at + 256]
+            data = np.frombuffer(b"".join(rows["bytes"]), np.uint8)
+            sizes = rows["bytes"].map(len).to_numpy()
+            counts = sizes - LENGTH + 1
+            inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            first = inside + np.repeat(np.cumsum(sizes) - sizes, counts)
+            digests = [_window_hashes(data, letters)[first].astype(np.int64) for letters in (_LETTERS, _OTHER_LETTERS)]
+            yield pd.DataFrame(
+                {"segment": rows["segment"].to_numpy().repeat(counts), "a": inside, "high": digests[0], "low": digests[1]}
+            )
 
 
 def cut_repeats(documents: DataFrame) -> DataFrame:
