@@ -20,6 +20,7 @@ import struct
 import numpy as np
 import pandas as pd
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -185,6 +186,17 @@ def codec(path: str) -> BytePairCodec:
     return BytePairCodec(path)
 
 
+@functools.lru_cache(maxsize=2)
+def library_codec(path: str) -> tiktoken.Encoding:
+    """A compiled encoder of the same vocabulary file, for jobs that only need the ids."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    byte_of = {letter: b for b, letter in enumerate(_byte_letters())}
+    specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    ranks = {bytes(map(byte_of.get, t)): i for t, i in spec["model"]["vocab"].items() if t not in specials}
+    return tiktoken.Encoding("bytes", pat_str=_PIECES.pattern, mergeable_ranks=ranks, special_tokens=specials)
+
+
 def encode_text(text: Column, tokenizer: str) -> Column:
     """Struct ``ids`` (binary, little-endian unsigned 32-bit) and ``decoded`` (text).
 

@@ -20,10 +20,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketflow.llm.bpe import codec
+from ticketflow.llm.bpe import library_codec
 from ticketflow.sources.tables import new_run_folder
 
-END_OF_DOCUMENT = b"\0\0\0\0"
 FIT_STEPS = 400
 # Equal sequences: how many, and (length, copies) of what each one holds.
 Group = tuple[int, list[tuple[int, int]]]
@@ -38,12 +37,13 @@ def token_pieces(text: Column, tokenizer: str, capacity: int) -> Column:
 
     @F.pandas_udf("array<struct<piece int, start long, length long, ids_crc32 long>>")
     def cut(texts: pd.Series) -> pd.Series:
-        bpe, rows = codec(tokenizer), []
-        for ids in (bpe.encode(t) + END_OF_DOCUMENT for t in texts):
-            total = len(ids) // 4
+        bpe, rows = library_codec(tokenizer), []
+        for text in texts:
+            ids = np.append(bpe.encode_to_numpy(text, allowed_special="all"), 0).astype("<u4")
+            total = len(ids)
             starts = [0, *range(total % capacity or capacity, total, capacity)]
             ends = [*starts[1:], total]
-            rows.append([(k, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(starts, ends))])
+            rows.append([(k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(starts, ends))])
         return pd.Series(rows)
 
     return cut(F.coalesce(text, F.lit("")))

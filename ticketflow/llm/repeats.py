@@ -96,16 +96,19 @@ def _suffix_order(data: np.ndarray, length: int) -> np.ndarray:
     key = np.zeros(many, np.uint64)
     for k in range(7):
         key = (key << np.uint64(8)) | np.roll(data, -k).astype(np.uint64)
-    size = 7
+    size, bits = 7, many.bit_length()
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
-        rank = np.empty(many, np.int64)
-        rank[order] = np.cumsum(np.r_[0, ordered[1:] != ordered[:-1]])
+        rank = np.empty(many, np.uint64)
+        rank[order] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]], dtype=np.uint64)
         if size >= length or rank[order[-1]] == many - 1:
             return order
-        key = rank * many + np.roll(rank, -size)
-        size *= 2
+        # As many ranks side by side as a key has room for.
+        key = rank
+        for k in range(1, 64 // bits):
+            key = (key << np.uint64(bits)) | np.roll(rank, -k * size)
+        size *= 64 // bits
 
 
 def repeated_starts(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -114,22 +117,35 @@ def repeated_starts(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     order = _suffix_order(data, length)
     before = data[order - 1]
     # Rows by the letter before them: row ``target`` starts with it and goes on as ``row``.
-    row = np.argsort(before, kind="stable")
+    row = np.argsort(before, kind="stable").astype(np.int32)
     letters = before[row]
-    first = np.r_[True, letters[1:] != letters[:-1]]
-    missing = np.flatnonzero(~first)
-    above, own = row[missing - 1], row[missing]
-    fresh = first
+    fresh = np.flatnonzero(np.r_[True, letters[1:] != letters[:-1]]).astype(np.int32)
+    missing = np.ones(many, bool)
+    missing[fresh] = False
+    target = np.flatnonzero(missing).astype(np.int32)
+    above, own = row[target - 1], row[target]
+    # Most borders come from two adjacent rows, so only one border can lead to each of them.
+    adjacent = own == above + 1
+    follower = np.full(many, -1, np.int32)
+    follower[own[adjacent]] = target[adjacent]
+    target, above, own = target[~adjacent], above[~adjacent], own[~adjacent]
     for _ in range(1, length):
-        if not len(missing) or not fresh.any():
+        if not len(fresh):
             break
-        passed = np.cumsum(fresh, dtype=np.int32)
-        split = passed[own] > passed[above]
-        fresh = np.zeros(many, bool)
-        fresh[missing[split]] = True
-        missing, above, own = missing[~split], above[~split], own[~split]
+        if len(fresh) * 64 > many:
+            passed = np.zeros(many, np.int32)
+            passed[fresh] = 1
+            passed = np.cumsum(passed, dtype=np.int32)
+            split = passed[own] > passed[above]
+        else:
+            split = np.searchsorted(fresh, own, side="right") > np.searchsorted(fresh, above, side="right")
+        led_to = follower[fresh]
+        fresh = np.sort(np.concatenate([led_to[led_to >= 0], target[split]]))
+        missing[fresh] = False
+        target, above, own = target[~split], above[~split], own[~split]
+    left = np.flatnonzero(missing)
     repeated = np.zeros(many, bool)
-    repeated[order[missing]] = repeated[order[missing - 1]] = True
+    repeated[order[left]] = repeated[order[left - 1]] = True
     return repeated
 
 
