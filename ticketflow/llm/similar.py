@@ -31,6 +31,9 @@ BANDS, ROWS = 30, 3
 BLOCK = 2000
 LEAF = 4
 BITS = 2048
+# Pairs of tree nodes looked at together, and shingles in one group: both bound a task's memory.
+PAIRS = 4096
+GROUP_SHINGLES = 2_000_000
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, (3, BANDS * ROWS), dtype=np.uint64) | np.uint64(1)
 _STEPS = np.random.default_rng(8).integers(1, 2**63, WORDS, dtype=np.uint64) | np.uint64(1)
 
@@ -139,8 +142,12 @@ def link_by_tree(sets: list[np.ndarray], forest: Forest) -> list[tuple[int, int]
         at = np.arange(0, len(levels[-1][0]), LEAF)
         merge = (np.bitwise_or, np.minimum, np.maximum, np.maximum, np.minimum, np.maximum)
         levels.append(tuple(f.reduceat(x, at, axis=0) for f, x in zip(merge, levels[-1])))
-    left, right = np.zeros(1, int), np.zeros(1, int)
-    for level in reversed(range(len(levels))):
+    waiting = [(len(levels) - 1, np.zeros(1, int), np.zeros(1, int))]
+    while waiting:
+        level, left, right = waiting.pop()
+        if len(left) > PAIRS:
+            waiting.append((level, left[PAIRS:], right[PAIRS:]))
+            left, right = left[:PAIRS], right[:PAIRS]
         bits, least, most, extra, low, high = levels[level]
         overlap = np.bitwise_count(bits[left] & bits[right]).sum(1, dtype=int) + np.minimum(extra[left], extra[right])
         overlap = np.minimum(overlap, np.minimum(most[left], most[right]))
@@ -153,13 +160,19 @@ def link_by_tree(sets: list[np.ndarray], forest: Forest) -> list[tuple[int, int]
             a = np.repeat(left * LEAF, LEAF * LEAF) + np.tile(np.repeat(steps, LEAF), len(left))
             b = np.repeat(right * LEAF, LEAF * LEAF) + np.tile(np.tile(steps, LEAF), len(left))
             inside = (a < below) & (b < below) & (a <= b)
-            left, right = a[inside], b[inside]
-    for i, j in zip(left.tolist(), right.tolist()):
-        if i != j:
-            compare(i, j)
+            waiting.append((level - 1, a[inside], b[inside]))
+            continue
+        for i, j in zip(left.tolist(), right.tolist()):
+            if i != j:
+                compare(i, j)
     return links
 
 
+def _cuts(n_shingles: str) -> Column:
+    """Into how many parts a group goes, by its texts and by what they hold."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(n_shingles) / GROUP_SHINGLES)).cast("int")
+
+
 def _linked_texts(rows: pd.DataFrame) -> tuple[list[str], Forest, list[tuple[int, int]]]:
     """The documents of a group in an order that puts similar ones side by side."""
     sets = [shingles(t) for t in rows["text"]]
@@ -198,15 +211,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     nodes = spark.read.parquet(f"{folder}/nodes")
     texts = documents.select(F.md5(text.cast("binary")).alias("node"), text.alias("text"))
 
-    keys = nodes.select("node", F.explode("keys").alias("key"))
+    keys = nodes.select("node", "n_shingles", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
     members = keys.join(shared.select("key", "first"), "key").distinct()
     members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
     # One family per text; a very large one is cut, and the second step joins the parts.
-    family = members.groupBy("node").agg(F.min("first").alias("family"))
-    large = family.groupBy("family").count().select("family", F.ceil(F.col("count") / BLOCK).alias("cuts"))
+    family = members.groupBy("node").agg(F.min("first").alias("family"), F.first("n_shingles").alias("n_shingles"))
+    large = family.groupBy("family").agg(_cuts("n_shingles").alias("cuts"))
     family = family.join(large, "family").select(
         "node", F.concat_ws("-", "family", F.pmod(F.xxhash64("node"), "cuts")).alias("family")
     )
@@ -218,7 +231,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     # Keys that still tie several components of different families together.
     open_keys = members.join(roots, "node").groupBy("key").agg(
         F.min("part").alias("a"), F.max("part").alias("b"), F.min("family").alias("c"), F.max("family").alias("d"),
-        F.ceil(F.count("*") / BLOCK).cast("int").alias("cuts"),
+        _cuts("n_shingles").alias("cuts"),
     )
     open_keys = open_keys.where("a != b and c != d").select("key", "cuts")
     again = members.join(open_keys, "key").join(roots, "node").select("node", "part", "key", "cuts")
