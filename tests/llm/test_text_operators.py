@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ticketflow.llm import bpe, components, licenses, neighbours, packing, quality, repeats, sharding, similar
 from ticketflow.llm import token_counts, toxicity
 
@@ -216,6 +217,18 @@ def test_a_group_too_large_for_one_task_gives_the_same(docs, monkeypatch):
     assert by_id(repeats.repeat_report(docs), "n_removed", "kept_sha256") == usual
 
 
+def test_pipeline_cuts_a_shared_passage_of_51_words(spark):
+    passage = words(98, 51)
+    texts = [f"{words(k, 60)} {passage} {words(k + 1, 60)}" for k in (10, 20)]
+    assert repeats.OVER_50_WORDS < len(passage) < repeats.LENGTH
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r["n_removed"] == 0 for r in repeats.repeat_report(docs).collect())
+    for row in corpus_pipeline.cut_repeats(spark, docs, "").collect():
+        before, after = texts[row["doc_id"]].split(f" {passage} ")
+        assert row["text"].startswith(before[:-1]) and row["text"].endswith(after[1:])
+        assert len(row["text"]) <= len(before) + len(after)
+
+
 def test_toxicity_is_learnt_and_folded(spark):
     # Made-up insult "vorbly" marks the toxic rows.
     rows = [(k, f"{words(k, 30)} {'vorbly ' * (3 if k % 4 == 0 else 0)}{words(k + 500, 30)}") for k in range(120)]

@@ -1,6 +1,6 @@
 """Removal of long passages that occur more than once, to the byte.
 
-A byte goes if it lies in a string of ``LENGTH`` bytes that also starts anywhere else.
+A byte goes if it lies in a string of ``length`` bytes that also starts anywhere else.
 
 Windows of that length are first sorted into groups that can hold equal ones: each window
 belongs to the smallest hash of the short strings inside it, and neighbouring windows with
@@ -10,7 +10,7 @@ and equal segments are handled once.
 In a group, the answer comes from the Burrows-Wheeler transform of its segments. Common
 prefixes of neighbouring suffixes are found by increasing length: extending all intervals
 one letter backwards turns every border of length n into borders of length n + 1. After
-``LENGTH`` steps, the borders still missing are between suffixes that share at least that
+``length`` steps, the borders still missing are between suffixes that share at least that
 much, which are the repeated strings.
 """
 
@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from ticketflow.sources.tables import new_run_folder
 
 LENGTH = 400
+# No longer than 51 words of running text, which take 230 bytes or more.
+OVER_50_WORDS = 230
 GRAM = 64
 CHUNK = 1 << 20
 LONGEST_RUN = 1024
@@ -50,11 +52,11 @@ def _gram_hashes(data: np.ndarray, letters: np.ndarray = _LETTERS) -> np.ndarray
     return _mixed(hashes)
 
 
-def _window_hashes(data: np.ndarray, letters: np.ndarray) -> np.ndarray:
-    """A hash of the ``LENGTH`` bytes from each position, from grams that cover them."""
+def _window_hashes(data: np.ndarray, letters: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each position, from grams that cover them."""
     grams = _gram_hashes(data, letters)
-    total = np.zeros(len(data) - LENGTH + 1, np.uint64)
-    for at in [*range(0, LENGTH - GRAM, GRAM), LENGTH - GRAM]:
+    total = np.zeros(len(data) - length + 1, np.uint64)
+    for at in [*range(0, length - GRAM, GRAM), length - GRAM]:
         total = _mixed(total * np.uint64(31) + grams[at : at + len(total)])
     return total
 
@@ -67,16 +69,16 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - size)], values[width - size :]) if width > size else values
 
 
-def segments(text: bytes) -> list[tuple[int, int, int, int]]:
+def segments(text: bytes, length: int = LENGTH) -> list[tuple[int, int, int, int]]:
     """Runs of windows with the same smallest hash: hash, first window, end, occurrences.
 
     The last figure counts how often that short string occurs in this part of the text, so
     that a passage which only repeats itself is seen as well.
     """
     found = []
-    for at in range(0, len(text) - LENGTH + 1, CHUNK):
-        hashes = _gram_hashes(np.frombuffer(text[at : at + CHUNK + LENGTH - 1], np.uint8))
-        least = _window_minimum(hashes, LENGTH - GRAM + 1)
+    for at in range(0, len(text) - length + 1, CHUNK):
+        hashes = _gram_hashes(np.frombuffer(text[at : at + CHUNK + length - 1], np.uint8))
+        least = _window_minimum(hashes, length - GRAM + 1)
         starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
         ends = np.r_[starts[1:], len(least)]
         names = np.unique(least[starts])
@@ -154,19 +156,19 @@ def _ranges(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
-def _repeats_in_group(rows: pd.DataFrame) -> pd.DataFrame:
+def _repeats_in_group(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Ranges of repeated windows in each segment of a group."""
     # The byte 255 never occurs in UTF-8, so no match crosses it.
     parts = [np.frombuffer(s + b"\xff", np.uint8) for s in rows["bytes"]]
-    repeated = repeated_starts(np.concatenate(parts))
+    repeated = repeated_starts(np.concatenate(parts), length)
     out, at = [], 0
     for part in parts:
-        out.append(_ranges(repeated[at : at + len(part) - LENGTH]))
+        out.append(_ranges(repeated[at : at + len(part) - length]))
         at += len(part)
     return pd.DataFrame({"segment": rows["segment"].to_numpy(), "ranges": out})
 
 
-def _without(text: Column, ranges: Column, whole_characters: bool) -> Column:
+def _without(text: Column, ranges: Column, length: int, whole_characters: bool) -> Column:
     """Struct of the bytes left after removal, how many went, and in how many runs.
 
     With ``whole_characters``, what is left of a character cut in two is not kept.
@@ -178,7 +180,7 @@ def _without(text: Column, ranges: Column, whole_characters: bool) -> Column:
         for text, own in zip(texts, found):
             data, kept, end, removed, spans = text.encode("utf-8", "replace"), [], 0, 0, 0
             for a, b in sorted((r["a"], r["b"]) for r in own) if own is not None else ():
-                b += LENGTH - 1
+                b += length - 1
                 if a > end or not spans:
                     kept.append(data[end:a])
                     spans += 1
@@ -195,13 +197,15 @@ def _without(text: Column, ranges: Column, whole_characters: bool) -> Column:
     return cut(text, ranges)
 
 
-def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> DataFrame:
-    """Cut every passage of ``LENGTH`` bytes or more that occurs twice, all copies of it.
+def remove_repeats(documents: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
+    """Cut every passage of ``length`` bytes or more that occurs twice, all copies of it.
 
     Returns the struct ``row`` of all input columns, ``n_bytes``, and the struct ``cut``:
     ``kept`` (binary), ``n_removed`` and ``n_spans``. A null text counts as empty. Texts
-    shorter than ``LENGTH`` stay as they are.
+    shorter than ``length``, which is ``GRAM`` at least, stay as they are.
     """
+    if length < GRAM:
+        raise ValueError(f"length must be at least {GRAM} bytes, not {length}")
     spark = documents.sparkSession
     folder = new_run_folder(spark, "repeats")
     text = F.coalesce("text", F.lit(""))
@@ -209,9 +213,9 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
 
     @F.pandas_udf("array<struct<name long, a int, b int, times int>>")
     def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([segments(t.encode("utf-8", "replace")) for t in texts])
+        return pd.Series([segments(t.encode("utf-8", "replace"), length) for t in texts])
 
-    long_enough = documents.select(node.alias("node"), text.alias("text")).where(F.octet_length("text") >= LENGTH)
+    long_enough = documents.select(node.alias("node"), text.alias("text")).where(F.octet_length("text") >= length)
     long_enough.select("node", found("text").alias("runs")).write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs").groupBy("node").agg(F.first("runs").alias("runs"), F.count("*").alias("copies"))
     # Of a text with copies, everything is repeated; its segments still count for others.
@@ -221,7 +225,7 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
 
     texts = long_enough.join(wanted, "node").groupBy("node").agg(F.first("text").alias("text"), F.first("runs").alias("runs"))
     cut = texts.select("node", F.col("text").cast("binary").alias("data"), F.inline("runs"))
-    cut = cut.select("node", "name", "a", F.substring("data", F.col("a") + 1, F.col("b") - F.col("a") + LENGTH - 1).alias("bytes"))
+    cut = cut.select("node", "name", "a", F.substring("data", F.col("a") + 1, F.col("b") - F.col("a") + length - 1).alias("bytes"))
     cut.withColumn("segment", F.md5("bytes")).write.parquet(f"{folder}/segments")
     cut = spark.read.parquet(f"{folder}/segments")
 
@@ -234,11 +238,11 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
     sized = distinct.join(sizes, "name")
     usual = sized.where(F.col("size") <= LARGEST_GROUP).withColumn("group", F.pmod(F.xxhash64("name"), F.lit(groups)))
     ranges = usual.select("group", "segment", "bytes").groupBy("group").applyInPandas(
-        _repeats_in_group, "segment string, ranges array<struct<a int, b int>>"
+        lambda rows: _repeats_in_group(rows, length), "segment string, ranges array<struct<a int, b int>>"
     )
     # A group too large for one task: each window by its digest, counted across the cluster.
     huge = sized.where(F.col("size") > LARGEST_GROUP).select("segment", "bytes")
-    windows = huge.mapInPandas(_window_digests, "segment string, a int, high long, low long")
+    windows = huge.mapInPandas(lambda batches: _window_digests(batches, length), "segment string, a int, high long, low long")
     often = windows.groupBy("high", "low").count().where("count > 1").select("high", "low")
     spread = windows.join(often, ["high", "low"]).groupBy("segment").agg(
         F.collect_list(F.struct(F.col("a").alias("a"), (F.col("a") + 1).alias("b"))).alias("ranges")
@@ -246,7 +250,7 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
     whole = distinct.where("times > 1").select("segment", F.lit(True).alias("whole")).distinct()
     ranges = ranges.union(spread).join(whole, "segment", "left_anti")
 
-    owners = cut.select("segment", "node", "a", (F.octet_length("bytes") - LENGTH + 1).alias("windows"))
+    owners = cut.select("segment", "node", "a", (F.octet_length("bytes") - length + 1).alias("windows"))
     partly = owners.join(ranges.where(F.size("ranges") > 0), "segment").select("node", F.col("a").alias("at"), F.inline("ranges"))
     partly = partly.select("node", (F.col("at") + F.col("a")).alias("a"), (F.col("at") + F.col("b")).alias("b"))
     wholly = owners.join(whole, "segment").select("node", "a", (F.col("a") + F.col("windows")).alias("b"))
@@ -256,33 +260,33 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
     return rows.select(
         "row",
         F.octet_length("body").cast("long").alias("n_bytes"),
-        _without(F.col("body"), F.col("ranges"), whole_characters).alias("cut")
+        _without(F.col("body"), F.col("ranges"), length, whole_characters).alias("cut")
     )
 
 
-def _window_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _window_digests(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     """A 128-bit digest of every window of each segment, a few hundred segments at a time."""
     for batch in batches:
         for at in range(0, len(batch), 256):
             rows = batch.iloc[at : at + 256]
             data = np.frombuffer(b"".join(rows["bytes"]), np.uint8)
             sizes = rows["bytes"].map(len).to_numpy()
-            counts = sizes - LENGTH + 1
+            counts = sizes - length + 1
             inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             first = inside + np.repeat(np.cumsum(sizes) - sizes, counts)
-            digests = [_window_hashes(data, letters)[first].astype(np.int64) for letters in (_LETTERS, _OTHER_LETTERS)]
+            digests = [_window_hashes(data, letters, length)[first].astype(np.int64) for letters in (_LETTERS, _OTHER_LETTERS)]
             yield pd.DataFrame(
                 {"segment": rows["segment"].to_numpy().repeat(counts), "a": inside, "high": digests[0], "low": digests[1]}
             )
 
 
-def cut_repeats(documents: DataFrame) -> DataFrame:
-    """The documents with repeated passages cut from ``text``; other columns stay.
+def cut_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The documents with passages repeated over ``length`` bytes cut from ``text``; other columns stay.
 
     A character that loses some of its bytes goes as a whole, and a text of which nothing
     is left stays as an empty one. ``n_chars``, where there is such a column, is renewed.
     """
-    cut = remove_repeats(documents, whole_characters=True)
+    cut = remove_repeats(documents, length, whole_characters=True)
     text = F.when(F.col("cut.n_removed") > 0, F.decode("cut.kept", "UTF-8")).otherwise(F.col("row.text"))
     columns = {c: F.col("row").getField(c) for c in documents.columns} | {"text": text}
     if "n_chars" in documents.columns:
