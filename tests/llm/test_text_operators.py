@@ -164,6 +164,36 @@ def test_a_longer_license_name_hides_the_one_inside(spark):
     assert row["labels"] == "lgpl-3" and row["n_base"] == 0
 
 
+def test_licenses_by_identifier_and_by_their_own_sentences(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+    that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice.
+    2. Redistributions in binary form must reproduce the above copyright notice in the documentation and/or other
+    materials provided with the distribution. """
+    clause = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+    promote products derived from this software without permission. """
+    wanted = {
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: ISC\nimport os": "isc",
+        "SPDX-License-Identifier: MPL-2.0": "mpl-2",
+        "SPDX-License-Identifier: LGPL-3.0-or-later": "lgpl-3",
+        "SPDX-License-Identifier: AGPL-3.0-only": "agpl-3",
+        "SPDX-License-Identifier: Apache-2.0": "apache-2",
+        "/* SPDX-License-Identifier: ((GPL-2.0 WITH Linux-syscall-note) OR MIT) */": "gpl-2,mit",
+        "SPDX-License-Identifier: ISC\nCopyright Harvard and MIT": "isc",
+        "Distributed under the Expat License.": "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software": "ofl-1.1",
+        "Redistribution and use in source and binary forms": "bsd",
+        f"{bsd}THIS SOFTWARE IS PROVIDED AS IS": "bsd-2-clause",
+        f"{bsd}{clause}THIS SOFTWARE IS PROVIDED AS IS": "bsd-3-clause",
+        "Permission to use, copy, modify, and/or distribute this software for any\n * purpose with or without fee is hereby granted, provided": "isc",
+        "Travel mit Expat friends; permission was granted": "",
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")).collect()
+    assert {text: r["labels"] for r in found for text in [list(wanted)[r["doc_id"]]]} == wanted
+    assert all(r["n_base"] == 0 for r in found)
+
+
 def test_near_duplicates(docs, nothing):
     groups = {r["doc_id"]: r["component_id"] for r in similar.duplicate_report(docs).collect() if r["doc_id"] is not None}
     assert groups[6] == groups[7] == groups[5] == 5
