@@ -72,15 +72,31 @@ def test_gaps_do_not_depend_on_the_block_size(spark, sf001):
 
 
 def test_dashboard_panels_match_the_single_reports(spark, sf001):
-    summary = {r["panel"]: r["rows"] for r in jobs.dashboard_request(spark, sf001).collect()}
-    assert summary["detail"] == jobs.default_view(spark, sf001).count()
-    assert summary["export"] == summary["detail"]
-    assert summary["key_metrics"] == 1
-    assert summary["revenue_by_status"] == jobs.revenue_by_status(spark, sf001).count()
-    assert summary["status_distribution"] == jobs.status_distribution(spark, sf001).count()
-    assert summary["movie_performance"] == jobs.movie_performance(spark, sf001).count()
-    assert summary["insights"] == jobs.movie_insights(spark, sf001, write=False).count()
-    assert summary["movie_list"] == jobs.movie_list(spark, sf001).count()
+    shown = {}
+    for r in jobs.dashboard_request(spark, sf001).collect():
+        shown.setdefault(r["panel"], {}).setdefault(r["position"], {})[r["label"]] = r["value"]
+
+    def texts(df):
+        return [tuple(r) for r in df.select([F.col(c).cast("string") for c in df.columns]).collect()]
+
+    def values(panel):
+        assert sorted(shown[panel]) == list(range(1, len(shown[panel]) + 1))
+        return [tuple(shown[panel][k].values()) for k in sorted(shown[panel])]
+
+    def in_any_order(rows):
+        return sorted(rows, key=repr)
+
+    detail = jobs.default_view(spark, sf001)
+    assert list(shown["detail"][1]) == detail.columns
+    assert in_any_order(values("detail")) == in_any_order(texts(detail))
+    assert values("export") == values("detail")
+    assert values("key_metrics") == texts(jobs.key_metrics_text(spark, sf001))
+    assert values("revenue_by_status") == sorted(texts(jobs.revenue_by_status(spark, sf001)))
+    assert values("status_distribution") == texts(jobs.status_distribution(spark, sf001))
+    assert values("movie_performance") == texts(jobs.movies_by_revenue(spark, sf001))
+    assert values("insights") == texts(jobs.insights_leaderboard(spark, sf001))
+    assert in_any_order(values("movie_list")) == in_any_order(texts(jobs.movie_list(spark, sf001)))
+    assert shown["insights"][1].keys() >= {"Movie ID", "Cancellation Rate %"}
 
 
 def test_alerts_equal_a_brute_force_recount(spark, odd):

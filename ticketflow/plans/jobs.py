@@ -456,8 +456,8 @@ def job_freshness(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFra
 
 
 def dashboard_request(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
-    """All panels of one dashboard request with the default filters, export included;
-    returns the number of rows of each panel."""
+    """All panels of one dashboard request with the default filters, export included:
+    panel, row position, label and value of everything shown."""
     enriched = enriched_log(spark, root, as_of)
     gold = insight_ops.movie_insights(enriched, as_of)
     panels = dashboard.dashboard_request(
@@ -467,10 +467,7 @@ def dashboard_request(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> Dat
         as_of,
         export_root=new_run_folder(spark, "dashboard_request"),
     )
-    summary = dashboard.panel_summary(panels, spark)
-    rows = summary.collect()
-    panels.release()
-    return spark.createDataFrame(rows, summary.schema)
+    return dashboard.panel_values(panels, spark)
 
 
 def data_lineage(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
