@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketflow.llm import (
     bpe,
+    hard_negatives,
+    lexical_search,
     licenses,
     neighbours,
     packing,
     quality,
     repeats,
+    sentence_pieces,
     sharding,
     similar,
     token_counts,
@@ -82,3 +85,19 @@ def byte_shards(spark: SparkSession, tables: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The ten nearest neighbours of one vector in a hundred."""
     return neighbours.neighbour_report(stored(spark, tables, "embeddings"))
+
+
+def hard_negatives_by_anchor(spark: SparkSession, tables: str) -> DataFrame:
+    """Vectors of other labels that come close to the positives of one vector in fifty."""
+    return hard_negatives.negative_report(stored(spark, tables, "embeddings"))
+
+
+def piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode every document with SentencePiece and decode it again; digests of both."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sentence_pieces.encoded_documents(stored(spark, tables, "documents"), model)
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by telling words."""
+    return lexical_search.search(stored(spark, tables, "documents"), stored(spark, tables, "benchmark"))
