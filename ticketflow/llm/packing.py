@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketflow.llm.bpe import library_codec
+from ticketflow.llm.bpe import codec, library_codec
 from ticketflow.sources.tables import new_run_folder
 
 FIT_STEPS = 400
@@ -28,6 +28,15 @@ FIT_STEPS = 400
 Group = tuple[int, list[tuple[int, int]]]
 
 
+def token_ids(text: str, tokenizer: str) -> np.ndarray:
+    """The ids of a text. The compiled encoder gives up on some very long runs of white
+    space; the plain one then finds the same ids."""
+    try:
+        return library_codec(tokenizer).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.frombuffer(codec(tokenizer).encode(text), "<u4")
+
+
 def token_pieces(text: Column, tokenizer: str, capacity: int) -> Column:
     """Array of structs ``piece, start, length, ids_crc32``: a text's ids and an end id 0.
 
@@ -37,16 +46,17 @@ def token_pieces(text: Column, tokenizer: str, capacity: int) -> Column:
 
     @F.pandas_udf("array<struct<piece int, start long, length long, ids_crc32 long>>")
     def cut(texts: pd.Series) -> pd.Series:
-        bpe, rows = library_codec(tokenizer), []
+        rows = []
         for text in texts:
-            ids = np.append(bpe.encode_to_numpy(text, allowed_special="all"), 0).astype("<u4")
+            ids = np.append(token_ids(text, tokenizer), 0).astype("<u4")
             total = len(ids)
             starts = [0, *range(total % capacity or capacity, total, capacity)]
             ends = [*starts[1:], total]
             rows.append([(k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(starts, ends))])
         return pd.Series(rows)
 
-    return cut(F.coalesce(text, F.lit("")))
+    # Otherwise Spark encodes each text a second time, to leave out rows without pieces early.
+    return cut.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 def exact_patterns(lengths: np.ndarray, capacity: int, step: int = 32) -> np.ndarray:
@@ -189,7 +199,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048) -
 
     Returns one row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id,
     offset``. An empty table gives no rows; rows with equal or null ids are packed each on
-    its own.
+    its own. Texts may be of any length: each is cut into pieces that fit.
     """
     spark = documents.sparkSession
     folder = new_run_folder(spark, "packing")
