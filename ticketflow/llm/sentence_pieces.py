@@ -2,10 +2,10 @@
 
 SentencePiece turns every space into a marker and puts one in front of the text. Where no
 piece of the vocabulary goes on after other letters with a marker, a text can be cut in
-front of its markers and each marked word segmented by itself. So a batch of texts becomes
+front of its markers and each marked word segmented by itself. So some texts at a time become
 one column of words with their positions; each distinct word is segmented once, and the
 ids are joined back by position. Words stay in the task that read them: no shuffle, and
-memory is bounded by the batch.
+memory is bounded by these texts.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARKER = "▁"
+# Texts that share one table of words: it takes about ten times their memory.
+TEXTS = 2000
 
 
 class PieceCodec:
@@ -87,9 +89,11 @@ def encode_pieces(text: Column, model: str) -> Column:
 
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def encoded(texts: pa.Array) -> pa.Array:
-        codec = piece_codec(model)
-        ids = codec.encode(texts.to_pylist())
-        return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
+        codec, parts = piece_codec(model), []
+        for at in range(0, len(texts), TEXTS):
+            ids = codec.encode(texts[at : at + TEXTS].to_pylist())
+            parts.append(pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"]))
+        return pa.concat_arrays(parts)
 
     return encoded(F.coalesce(text, F.lit("")))
 
