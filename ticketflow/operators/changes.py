@@ -144,7 +144,7 @@ def drop_old_images(log: DataFrame) -> DataFrame:
     return log.where(~F.coalesce(old_image, F.lit(False)))
 
 
-def _latest_order(columns: list[str]) -> Column:
+def latest_order(columns: list[str]) -> Column:
     """Struct whose maximum is the row that decides a booking's state."""
     not_delete = F.coalesce(F.col("change_action") != DELETE, F.lit(True))
     return F.struct(
@@ -169,7 +169,7 @@ def current_state(log: DataFrame, key: str = "booking_id", at: dt.datetime | str
     rows = log.where(F.col(key).isNotNull())
     if at is not None:
         rows = rows.where(F.col("change_timestamp") <= refresh_clock(at))
-    latest = drop_old_images(rows).groupBy(key).agg(F.max(_latest_order(columns)).alias("_m"))
+    latest = drop_old_images(rows).groupBy(key).agg(F.max(latest_order(columns)).alias("_m"))
     return latest.where(F.col("_m._live")).select("_m._row.*")
 
 
@@ -294,7 +294,7 @@ def net_changes_between_captures(log: DataFrame, a: int, b: int, key: str = "boo
     """
     columns = list(log.columns)
     rows = drop_old_images(log.where(F.col(key).isNotNull() & (F.col("change_seq") <= b)))
-    order = _latest_order(columns)
+    order = latest_order(columns)
     states = rows.groupBy(key).agg(
         F.max(F.when(F.col("change_seq") <= a, order)).alias("_a"),
         F.max(order).alias("_b"),
@@ -340,8 +340,8 @@ def reconcile_log_with_snapshot(log: DataFrame, snapshot: DataFrame, key: str =
     log_rows = drop_old_images(log.where(F.col(key).isNotNull()))
     snap_struct = F.struct(*[F.col(c) for c in columns])
     null_snap = F.lit(None).cast(snapshot.select(snap_struct.alias("s")).schema["s"].dataType)
-    null_log = F.lit(None).cast(log_rows.select(_latest_order(list(log.columns)).alias("l")).schema["l"].dataType)
-    both = log_rows.select(key, _latest_order(list(log.columns)).alias("_l"), null_snap.alias("_s")).unionByName(
+    null_log = F.lit(None).cast(log_rows.select(latest_order(list(log.columns)).alias("l")).schema["l"].dataType)
+    both = log_rows.select(key, latest_order(list(log.columns)).alias("_l"), null_snap.alias("_s")).unionByName(
         snapshot.where(F.col(key).isNotNull()).select(key, null_log.alias("_l"), snap_struct.alias("_s"))
     )
     per_booking = both.groupBy(key).agg(

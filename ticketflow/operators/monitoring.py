@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,22 +89,26 @@ def capture_volume_alerts(log: DataFrame, trailing: int = 1440, spreads: float =
     own = capture_block(trailing)
     near = volume.withColumn("_for", F.explode(F.array(own, own + 1)))
     day = Window.partitionBy("_for").orderBy("change_seq").rangeBetween(1 - trailing, 0)
+    exact = F.col("change_rows").cast("decimal(18,0)")
     here = F.struct(
         F.col("change_seq").alias("seq"),
-        F.sum("change_rows").over(day).alias("total"),
-        F.count(F.lit(1)).over(day).alias("captures"),
-        F.stddev_pop("change_rows").over(day).alias("deviation"),
+        F.sum(exact).over(day).cast("decimal(18,0)").alias("total"),
+        F.sum(exact * exact).over(day).cast("decimal(30,0)").alias("squares"),
+        F.count(F.lit(1)).over(day).cast("decimal(6,0)").alias("captures"),
     )
     known = near.withColumn("_here", here).where(F.col("_for") == own).withColumn("_all", F.lit(0)).drop("_for")
     numbered = number_in_order(known, "_all", ["change_seq"], "_here", own)
     before = F.col("_previous")
+    # Both sides are multiplied by the number of captures and squared, so whole numbers decide.
+    gap = F.col("change_rows").cast("decimal(18,0)") * before["captures"] - before["total"]
+    spread = before["captures"] * before["squares"] - before["total"] * before["total"]
+    limit = F.greatest(spread, before["captures"] * before["total"]) * F.lit(Decimal(str(spreads)) ** 2)
     mean = before["total"] / before["captures"]
-    limit = spreads * F.greatest(before["deviation"], F.sqrt(mean))
-    return numbered.where(F.abs(F.col("change_rows") - mean) > limit).select(
+    return numbered.where(gap * gap > limit).select(
         "change_seq",
         "change_rows",
-        F.when(F.col("change_rows") > mean, "HIGH").otherwise("LOW").alias("direction"),
-        F.round(before["total"].cast("decimal(20,0)") / before["captures"], 2).cast("decimal(20,2)").alias("trailing_mean"),
+        F.when(gap > 0, "HIGH").otherwise("LOW").alias("direction"),
+        F.round(mean, 2).cast("decimal(20,2)").alias("trailing_mean"),
         (F.col("change_seq") - before["seq"] - 1).alias("missing_captures"),
         "repeated_rows",
     )

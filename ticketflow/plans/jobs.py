@@ -19,10 +19,12 @@ from ticketflow import schemas
 from ticketflow.functions.time_parts import date_literal, timestamp_literal
 from ticketflow.operators import changes as change_ops
 from ticketflow.operators import enrich as enrich_ops
+from ticketflow.operators import history as history_ops
 from ticketflow.operators import insights as insight_ops
 from ticketflow.operators import monitoring
 from ticketflow.operators import reports
 from ticketflow.plans import alerts, dashboard, lineage
+from ticketflow.plans.booking_history import update_history
 from ticketflow.sources import mutations
 from ticketflow.sources.sinks import export_csv, publish_capture, read_csv_export, save_as_table
 from ticketflow.sources.tables import new_run_folder, read_table
@@ -263,6 +265,22 @@ def audit_trail(spark: SparkSession, root: str) -> DataFrame:
     return change_ops.audit_trail(log_table(spark, root))
 
 
+def booking_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every booking with its validity period, written as the history table."""
+    return update_history(spark, log_table(spark, root), new_run_folder(spark, "booking_history"))
+
+
+def revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """What moved active revenue on each day of the log, each booking counted once."""
+    return history_ops.revenue_bridge(log_table(spark, root))
+
+
+def rebooking_after_cancellation(spark: SparkSession, root: str) -> DataFrame:
+    """Every cancellation with the customer's next new booking."""
+    versions = history_ops.booking_versions(history_ops.capture_states(log_table(spark, root)))
+    return history_ops.rebooking_after_cancellation(versions)
+
+
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Counts of status moves by change type over the audit trail."""
     return change_ops.status_transitions(change_ops.audit_trail(log_table(spark, root)))

@@ -120,6 +120,54 @@ SELECT {LOG_COLS} FROM (
 """
 
 
+# The state each capture left a booking in (``c``), and the versions with their validity (``h``).
+_ROWS = f"""
+r AS (SELECT DISTINCT {LOG_COLS} FROM booking_events
+      WHERE booking_id IS NOT NULL AND NOT (change_action = 'DELETE' AND is_update)),
+c AS (SELECT booking_id, change_seq, bool_or(change_action <> 'DELETE') AS present, min(change_timestamp) AS valid_from
+      FROM r GROUP BY ALL),
+w AS (SELECT * FROM r WHERE change_action <> 'DELETE' QUALIFY row_number() OVER (PARTITION BY booking_id, change_seq
+      ORDER BY updated_at DESC NULLS LAST, customer_id DESC NULLS LAST, movie_id DESC NULLS LAST,
+        booking_date DESC NULLS LAST, status DESC NULLS LAST, ticket_count DESC NULLS LAST,
+        ticket_price DESC NULLS LAST, total_amount DESC NULLS LAST, created_at DESC NULLS LAST) = 1)
+"""
+BOOKING_HISTORY_SQL = f"""
+WITH {_ROWS},
+e AS (SELECT *, lead(valid_from) OVER (PARTITION BY booking_id ORDER BY change_seq) AS valid_to FROM c)
+SELECT {", ".join("w." + c for c in BOOKING_COLS.split(", "))}, change_seq, valid_from, valid_to
+FROM e JOIN w USING (booking_id, change_seq)
+"""
+REVENUE_BRIDGE_SQL = f"""
+WITH {_ROWS},
+v AS (SELECT c.booking_id, change_seq, CAST(valid_from AS DATE) AS day, present, w.status,
+        CASE WHEN customer_id IS NOT NULL AND movie_id IS NOT NULL AND ticket_count > 0 AND ticket_price > 0
+               AND w.status = 'BOOKED' THEN coalesce(total_amount, 0) ELSE 0 END AS value
+      FROM c LEFT JOIN w USING (booking_id, change_seq)),
+m AS (SELECT *, value - lag(value, 1, 0) OVER o AS move, coalesce(lag(present) OVER o, FALSE) AS before FROM v
+      WINDOW o AS (PARTITION BY booking_id ORDER BY change_seq)),
+d AS (SELECT day, sum(move) AS total, coalesce(sum(move) FILTER (WHERE present AND NOT before), 0) AS new_revenue,
+        coalesce(sum(move) FILTER (WHERE present AND before AND status = 'CANCELLED'), 0) AS cancelled_revenue,
+        coalesce(sum(move) FILTER (WHERE present AND before AND status IS DISTINCT FROM 'CANCELLED'), 0) AS changed_revenue,
+        coalesce(sum(move) FILTER (WHERE NOT present), 0) AS deleted_revenue FROM m GROUP BY day)
+SELECT day AS change_date, sum(total) OVER (ORDER BY day) - total AS opening_revenue,
+  new_revenue, cancelled_revenue, changed_revenue, deleted_revenue, sum(total) OVER (ORDER BY day) AS closing_revenue
+FROM d
+"""
+REBOOKING_SQL = f"""
+WITH h AS ({BOOKING_HISTORY_SQL}),
+s AS (SELECT *, row_number() OVER o AS version, lag(status) OVER o AS before FROM h
+      WINDOW o AS (PARTITION BY booking_id ORDER BY change_seq)),
+n AS (SELECT * FROM s WHERE version = 1 AND status = 'BOOKED'),
+x AS (SELECT * FROM s WHERE version > 1 AND status = 'CANCELLED' AND before IS DISTINCT FROM 'CANCELLED'
+        AND customer_id IS NOT NULL)
+SELECT x.booking_id, x.change_seq, x.customer_id, x.movie_id, x.updated_at AS cancelled_at,
+  x.total_amount AS cancelled_amount, n.booking_id AS rebooking_id, n.movie_id AS rebooked_movie_id,
+  n.created_at AS rebooked_at, n.total_amount AS rebooked_amount
+FROM x LEFT JOIN n ON n.customer_id = x.customer_id AND n.booking_id <> x.booking_id AND n.created_at > x.updated_at
+QUALIFY row_number() OVER (PARTITION BY x.booking_id, x.change_seq ORDER BY n.created_at NULLS LAST, n.booking_id) = 1
+"""
+
+
 def bag_diff(pair: bool) -> str:
     """Snapshot difference of ``bookings_prev`` and ``bookings_next``, as change rows."""
     single_keys = """
@@ -502,15 +550,19 @@ FROM ({enriched("(" + current_state() + ")")}) c GROUP BY customer_id
     q["capture_volume_alerts"] = f"""
 WITH d AS (SELECT change_seq, COUNT(*) AS n FROM (SELECT DISTINCT {LOG_COLS} FROM booking_events) r GROUP BY change_seq),
 v AS (SELECT change_seq, COUNT(*) AS n FROM booking_events GROUP BY change_seq),
-b AS (SELECT *, avg(n) OVER w AS m, stddev_pop(n) OVER w AS sd, sum(n) OVER w AS total, COUNT(*) OVER w AS k FROM v
+b AS (SELECT *, sum(n) OVER w AS total, sum(n * n) OVER w AS squares, COUNT(*) OVER w AS k FROM v
       WINDOW w AS (ORDER BY change_seq RANGE BETWEEN 1439 PRECEDING AND CURRENT ROW)),
-p AS (SELECT change_seq, n, lag(change_seq) OVER o AS p, lag(m) OVER o AS m, lag(sd) OVER o AS sd,
+p AS (SELECT change_seq, n, lag(change_seq) OVER o AS p, lag(squares) OVER o AS squares,
         lag(total) OVER o AS total, lag(k) OVER o AS k FROM b WINDOW o AS (ORDER BY change_seq))
-SELECT p.change_seq, p.n AS change_rows, CASE WHEN p.n > m THEN 'HIGH' ELSE 'LOW' END AS direction,
+SELECT p.change_seq, p.n AS change_rows, CASE WHEN p.n * k > total THEN 'HIGH' ELSE 'LOW' END AS direction,
   CAST(round(CAST(total AS DECIMAL(20,6)) / k, 2) AS DECIMAL(20,2)) AS trailing_mean,
   p.change_seq - p - 1 AS missing_captures, p.n - d.n AS repeated_rows
-FROM p JOIN d USING (change_seq) WHERE abs(p.n - m) > 3 * greatest(sd, sqrt(m))
+FROM p JOIN d USING (change_seq) 
+WHERE (p.n * k - total) * (p.n * k - total) > 9 * greatest(k * squares - total * total, k * total)
 """
+    q["booking_history"] = BOOKING_HISTORY_SQL
+    q["revenue_bridge"] = REVENUE_BRIDGE_SQL
+    q["rebooking_after_cancellation"] = REBOOKING_SQL
     q["refresh_enriched"] = enriched_stored()
     q["refresh_cycle"] = MOVIE_INSIGHTS_SQL
     q["refresh_insights"] = MOVIE_INSIGHTS_SQL
