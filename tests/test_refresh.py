@@ -28,8 +28,8 @@ def _same(a, b):
 )
 def test_incremental_equals_full(spark, sf001, scratch, since, last, now):
     log = read_table(spark, sf001, "booking_events")
-    previous = insight_ops.movie_insights_from_log(log.where(F.col("change_seq") <= since), last)
-    save_table(previous, f"{scratch}/prev")
+    before = enrich_ops.valid_only(enrich_ops.enrich_bookings(log.where(F.col("change_seq") <= since), last))
+    save_table(insight_ops.day_totals(before), f"{scratch}/prev")
     got = refresh.refresh_insights(
         spark, f"{scratch}/prev", enrich_ops.enrich_stored(log), since, last, now, f"{scratch}/new", f"{scratch}/runs"
     )
@@ -38,6 +38,25 @@ def test_incremental_equals_full(spark, sf001, scratch, since, last, now):
     assert [(r["name"], r["batch_id"], r["state"]) for r in runs] == [("refresh_insights", 1, "SUCCEEDED")]
 
 
+def test_refresh_reads_no_old_rows_again(spark, sf001, scratch):
+    log, since, last, now = read_table(spark, sf001, "booking_events"), 42000, dt.datetime(2026, 3, 30), dt.datetime(2026, 3, 31)
+    enriched = enrich_ops.enrich_stored(log)
+    before = enrich_ops.valid_only(enrich_ops.with_validity(enriched.where(F.col("change_seq") <= since), last))
+    save_table(insight_ops.day_totals(before), f"{scratch}/prev")
+    # The refresh is given only what it has to add.
+    rest = refresh.rows_to_add(enriched, since, last, now)
+    assert 0 < rest.count() < enriched.count() / 5
+    got = refresh.refresh_insights(spark, f"{scratch}/prev", rest, since, last, now, f"{scratch}/new", f"{scratch}/runs")
+    assert _same(got, insight_ops.movie_insights_from_log(log, now))
+    assert read_run_log(spark, f"{scratch}/runs").first()["input_rows"] == rest.count()
+
+
+def test_insights_are_aggregated_by_plain_hashing(spark, sf001):
+    gold = insight_ops.movie_insights_from_log(read_table(spark, sf001, "booking_events"), dt.datetime(2026, 3, 31))
+    plan = gold._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
 def test_refresh_cycle_twice(spark, sf001, scratch):
     log = [table_path(sf001, "booking_events")]
     args = (f"{scratch}/enriched", f"{scratch}/ck", None, f"{scratch}/runs")

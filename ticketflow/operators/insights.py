@@ -1,10 +1,12 @@
 """Per-movie insights (gold).
 
-The measures are one list of aggregate columns, so the whole table is a single
-``groupBy("movie_id").agg(...)``: one shuffle, with partial aggregation before it, which
-also absorbs a movie that holds a large share of the rows. Distinct days and hours use
-forms that need no ``Expand`` and also run in streaming aggregations: a set of dates
-(bounded by the calendar, not the data) and a 24-bit mask of hours.
+The measures are sums over day totals: one row per movie and show date, with a row for
+bookings without a date and a 24-bit mask of the hours seen. Day totals of separate rows
+can be added up, so a refresh needs the stored totals and what is new, not the history. A
+movie with a large share of the rows is merged before the shuffle and spread over its days.
+
+Streams allow one aggregation only. They group by movie at once and keep a set of dates,
+which the calendar bounds, not the data.
 """
 
 from __future__ import annotations
@@ -83,17 +85,18 @@ def change_breakdown() -> list[Column]:
     ]
 
 
+def active_hours_mask() -> Column:
+    """The hours of the day with bookings, one bit each."""
+    return F.bit_or(F.expr("shiftleft(1L, CAST(booking_hour AS INT))")).alias("_hour_mask")
+
+
 def activity_span() -> list[Column]:
-    """Distinct show dates and distinct hours of the day, without ``count(DISTINCT)``."""
-    hour_bit = F.expr("shiftleft(1L, CAST(booking_hour AS INT))")
-    return [
-        F.collect_set("booking_date_only").alias("_days"),
-        F.bit_or(hour_bit).alias("_hour_mask"),
-    ]
+    """Distinct show dates and hours of the day, in forms that streams allow."""
+    return [F.size(F.collect_set("booking_date_only")).alias("_days"), active_hours_mask()]
 
 
-def insight_aggregates() -> list[Column]:
-    """Every aggregate behind the insights table, for one ``agg`` call."""
+def additive_measures() -> list[Column]:
+    """The measures that add up over any split of the rows."""
     return [
         *booking_counts(),
         *revenue_totals(),
@@ -101,10 +104,36 @@ def insight_aggregates() -> list[Column]:
         *size_breakdown(),
         *price_breakdown(),
         *change_breakdown(),
-        *activity_span(),
     ]
 
 
+def insight_aggregates() -> list[Column]:
+    """Every aggregate behind the insights table, for one ``agg`` call."""
+    return [*additive_measures(), *activity_span()]
+
+
+def day_totals(valid: DataFrame) -> DataFrame:
+    """The measures of valid enriched rows per movie and show date (null dates included)."""
+    return valid.groupBy("movie_id", "booking_date_only").agg(*additive_measures(), active_hours_mask())
+
+
+def _added_up(totals: DataFrame) -> list[Column]:
+    """Sums of the measures in ``totals``, in their own types."""
+    sums = [(c, kind) for c, kind in totals.dtypes if c not in ("movie_id", "booking_date_only", "_hour_mask")]
+    return [*[F.sum(c).cast(kind).alias(c) for c, kind in sums], F.bit_or("_hour_mask").alias("_hour_mask")]
+
+
+def add_day_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Day totals of all rows behind two tables of day totals."""
+    return stored.unionByName(new).groupBy("movie_id", "booking_date_only").agg(*_added_up(stored))
+
+
+def insights_from_totals(totals: DataFrame, as_of: dt.datetime | str | None) -> DataFrame:
+    """Insights per movie from day totals."""
+    agg = totals.groupBy("movie_id").agg(*_added_up(totals), F.count("booking_date_only").alias("_days"))
+    return finish_insights(agg, refresh_clock(as_of))
+
+
 def finish_insights(agg: DataFrame, refreshed_at: Column, keys: tuple[str, ...] = ("movie_id",)) -> DataFrame:
     """Turn the aggregates into the insights columns: rates, averages, spans and the stamp."""
     return agg.select(
@@ -129,7 +158,7 @@ def finish_insights(agg: DataFrame, refreshed_at: Column, keys: tuple[str, ...]
         percent_of("cancelled_bookings", "total_bookings").alias("cancellation_rate_percent"),
         percent_of("active_bookings", "total_bookings").alias("active_rate_percent"),
         safe_ratio("total_active_revenue", "active_bookings").alias("avg_revenue_per_active_booking"),
-        F.size("_days").cast("bigint").alias("booking_days"),
+        F.col("_days").cast("bigint").alias("booking_days"),
         F.coalesce(F.bit_count("_hour_mask"), F.lit(0)).cast("bigint").alias("active_hours"),
         percent_of("valid_bookings", "total_bookings").alias("data_quality_score"),
         refreshed_at.alias("refresh_timestamp"),
@@ -138,8 +167,7 @@ def finish_insights(agg: DataFrame, refreshed_at: Column, keys: tuple[str, ...]
 
 def insights_from_valid(valid: DataFrame, as_of: dt.datetime | str | None) -> DataFrame:
     """Insights over enriched rows already restricted to valid ones."""
-    agg = valid.groupBy("movie_id").agg(*insight_aggregates())
-    return finish_insights(agg, refresh_clock(as_of))
+    return insights_from_totals(day_totals(valid), as_of)
 
 
 def movie_insights(enriched: DataFrame, as_of: dt.datetime | str | None) -> DataFrame:
@@ -153,7 +181,7 @@ def movie_daily_insights(enriched: DataFrame, as_of: dt.datetime | str | None) -
     Rows with no show date are left out; ``booking_days`` is therefore 1 on every row.
     """
     valid = valid_only(enriched).where(F.col("booking_date_only").isNotNull())
-    agg = valid.groupBy("movie_id", "booking_date_only").agg(*insight_aggregates())
+    agg = day_totals(valid).withColumn("_days", F.lit(1))
     return finish_insights(agg, refresh_clock(as_of), keys=("movie_id", "booking_date_only"))
 
 

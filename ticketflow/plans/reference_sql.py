@@ -578,6 +578,16 @@ WHERE (p.n * k - total) * (p.n * k - total) > 9 * greatest(k * squares - total *
     )
     both = f"(SELECT {LOG_COLS} FROM booking_events UNION ALL SELECT {LOG_COLS} FROM ({capture}) c2)"
     q["snapshot_to_insights"] = insights(f"({enriched(both)})")
+    cycles = []
+    for time, last in (("2026-03-30 23:00:00", 43140), ("2026-03-30 23:30:00", 43170), ("2026-03-31 00:00:00", 43200)):
+        taken = (
+            f"SELECT {BOOKING_COLS}, change_action, is_update, NULL AS change_timestamp, change_seq FROM booking_changes "
+            f"WHERE change_action IS NOT NULL AND change_seq <= {last} "
+            "AND change_seq > (SELECT max(change_seq) FROM booking_events)"
+        )
+        clock, rows = f"TIMESTAMP '{time}'", f"(SELECT {LOG_COLS} FROM booking_events UNION ALL {taken})"
+        cycles.append(insights(f"({enriched(rows, clock)})", clock))
+    q["scheduled_refreshes"] = " UNION ALL ".join(f"({c})" for c in cycles)
     return q
 
 

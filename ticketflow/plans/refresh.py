@@ -1,8 +1,7 @@
 """Refresh jobs that carry the change log to the enriched table and the insights table.
 
-- :func:`refresh_insights` maintains the insights table incrementally: only movies
-  with new log rows, or with bookings that the advancing clock turned valid, are
-  recomputed; the other rows are carried over and restamped.
+- :func:`refresh_insights` maintains the insights table incrementally: new log rows, and
+  bookings that the advancing clock turned valid, are added to stored day totals.
 - :func:`refresh_cycle` is the on-demand refresh: bring the enriched table up to date
   with a stream run that processes what is available, then rebuild the insights.
 - :func:`snapshot_to_insights` goes end to end from two snapshots of the bookings table
@@ -37,40 +36,31 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def affected_movies(enriched: DataFrame, since_seq: int, last_as_of, as_of) -> DataFrame:
-    """Movies whose insights can change: new log rows, or rows dated in ``(last_as_of, as_of]``."""
-    ts = F.col("booking_date")
-    hit = (F.col("change_seq") > since_seq) | (
-        (ts > refresh_clock(last_as_of)) & (ts <= refresh_clock(as_of))
-    )
-    return enriched.where(hit).select("movie_id").distinct()
+def rows_to_add(enriched: DataFrame, since_seq: int, last_as_of, as_of) -> DataFrame:
+    """Valid rows that a refresh at ``last_as_of`` up to capture ``since_seq`` did not count.
 
+    These are the new log rows, and older ones whose show time the clock has passed since.
+    """
+    date, last, now = F.col("booking_date"), refresh_clock(last_as_of), refresh_clock(as_of)
+    new = (F.col("change_seq") > since_seq) & (date.isNull() | (date <= now))
+    return enriched.where(new | ((date > last) & (date <= now)))
 
-def incremental_insights(
-    previous: DataFrame, enriched: DataFrame, since_seq: int, last_as_of, as_of
-) -> DataFrame:
-    """New insights from the previous table and the enriched rows (without validity).
 
-    Affected movies are recomputed from their enriched rows (a semi join on the small
-    set of affected movies); the rest of the previous table is kept and restamped. If
-    the clock moved backwards, rows that were valid may have turned invalid, so
+def refreshed_totals(stored: DataFrame, enriched: DataFrame, since_seq: int, last_as_of, as_of) -> DataFrame:
+    """Day totals at ``as_of`` from the stored ones and the enriched rows to add.
+
+    If the clock moved backwards, rows that were valid may have turned invalid, so
     everything is recomputed.
     """
     if as_datetime(as_of) < as_datetime(last_as_of):
-        return insight_ops.movie_insights(enrich_ops.with_validity(enriched, as_of), as_of)
-    affected = affected_movies(enriched, since_seq, last_as_of, as_of)
-    recomputed = insight_ops.movie_insights(
-        enrich_ops.with_validity(enriched.join(affected, on="movie_id", how="left_semi"), as_of), as_of
-    )
-    kept = previous.join(affected, on="movie_id", how="left_anti").withColumn(
-        "refresh_timestamp", refresh_clock(as_of)
-    )
-    return kept.select(*schemas.INSIGHT_COLUMNS).unionByName(recomputed)
+        return insight_ops.day_totals(enrich_ops.valid_only(enrich_ops.with_validity(enriched, as_of)))
+    added = enrich_ops.with_validity(rows_to_add(enriched, since_seq, last_as_of, as_of), as_of)
+    return insight_ops.add_day_totals(stored, insight_ops.day_totals(enrich_ops.valid_only(added)))
 
 
 def refresh_insights(
     spark: SparkSession,
-    previous_path: str,
+    previous_totals: str,
     enriched: DataFrame,
     since_seq: int,
     last_as_of,
@@ -79,17 +69,25 @@ def refresh_insights(
     run_log_path: str,
     name: str = "refresh_insights",
 ) -> DataFrame:
-    """Write the refreshed insights table to ``out_path`` and append a run record."""
+    """Bring the insights up to date from the day totals of the previous refresh.
+
+    Writes the new totals to ``out_path/day_totals`` and the insights table to
+    ``out_path/insights``, and appends a run record with the number of rows counted now.
+    """
     scheduled = _now()
-    previous = spark.read.parquet(previous_path).select(*schemas.INSIGHT_COLUMNS)
+    stored = spark.read.parquet(previous_totals)
     try:
-        new = incremental_insights(previous, enriched, since_seq, last_as_of, as_of)
-        save_table(new, out_path)
+        totals = spark.read.parquet(
+            save_table(refreshed_totals(stored, enriched, since_seq, last_as_of, as_of), f"{out_path}/day_totals")
+        )
+        save_table(insight_ops.insights_from_totals(totals, as_of), f"{out_path}/insights")
+        counted = [t.agg(F.sum("total_bookings")).first()[0] or 0 for t in (totals, stored)]
     except Exception as err:
         append_run(spark, run_log_path, name, scheduled, scheduled, FAILED, None, str(err))
         raise
-    append_run(spark, run_log_path, name, scheduled, scheduled, SUCCEEDED, enriched.count())
-    return spark.read.parquet(out_path).select(*schemas.INSIGHT_COLUMNS)
+    added = counted[0] if as_datetime(as_of) < as_datetime(last_as_of) else counted[0] - counted[1]
+    append_run(spark, run_log_path, name, scheduled, scheduled, SUCCEEDED, int(added))
+    return spark.read.parquet(f"{out_path}/insights").select(*schemas.INSIGHT_COLUMNS)
 
 
 def _stream_input_rows(query) -> int:

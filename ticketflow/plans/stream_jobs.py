@@ -8,10 +8,14 @@ session's ``spark.checkpoint.dir``. Each job returns what it wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketflow import schemas
 from ticketflow.plans import refresh
+from ticketflow.plans import schedule
 from ticketflow.plans.jobs import REPORT_AS_OF
 from ticketflow.sources.tables import new_run_folder, read_table, table_path
 from ticketflow.streaming import aggregates
@@ -133,6 +137,22 @@ def refresh_cycle(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFra
     )
 
 
+# The last hour of the month in three cycles: the time of each, and the last capture it takes.
+LAST_CYCLES = (
+    (dt.datetime(2026, 3, 30, 23, 0), 43140),
+    (dt.datetime(2026, 3, 30, 23, 30), 43170),
+    (dt.datetime(2026, 3, 31, 0, 0), 43200),
+)
+
+
+def scheduled_refreshes(spark: SparkSession, root: str, cycles=LAST_CYCLES) -> DataFrame:
+    """What the insights table held after each of several scheduled cycles."""
+    folder = new_run_folder(spark, "scheduled_refreshes")
+    feed, log = read_table(spark, root, "booking_changes"), read_table(spark, root, "booking_events")
+    seen = [schedule.run_cycle(feed, log, folder, as_of, up_to) for as_of, up_to in cycles]
+    return functools.reduce(DataFrame.union, seen)
+
+
 def snapshot_to_insights(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Capture ``bookings_prev`` to ``bookings_next``, append it, and rebuild the insights."""
     folder = new_run_folder(spark, "snapshot_to_insights")
