@@ -12,6 +12,7 @@ which the calendar bounds, not the data.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,20 +118,21 @@ def day_totals(valid: DataFrame) -> DataFrame:
     return valid.groupBy("movie_id", "booking_date_only").agg(*additive_measures(), active_hours_mask())
 
 
-def _added_up(totals: DataFrame) -> list[Column]:
-    """Sums of the measures in ``totals``, in their own types."""
+def added_up(totals: DataFrame, *keys: str, also: Sequence[Column] = ()) -> DataFrame:
+    """Sums of the measures in day totals per ``keys``, in their own types."""
     sums = [(c, kind) for c, kind in totals.dtypes if c not in ("movie_id", "booking_date_only", "_hour_mask")]
-    return [*[F.sum(c).cast(kind).alias(c) for c, kind in sums], F.bit_or("_hour_mask").alias("_hour_mask")]
+    measures = [F.sum(c).cast(kind).alias(c) for c, kind in sums]
+    return totals.groupBy(*keys).agg(*measures, F.bit_or("_hour_mask").alias("_hour_mask"), *also)
 
 
 def add_day_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Day totals of all rows behind two tables of day totals."""
-    return stored.unionByName(new).groupBy("movie_id", "booking_date_only").agg(*_added_up(stored))
+    return added_up(stored.unionByName(new), "movie_id", "booking_date_only")
 
 
 def insights_from_totals(totals: DataFrame, as_of: dt.datetime | str | None) -> DataFrame:
     """Insights per movie from day totals."""
-    agg = totals.groupBy("movie_id").agg(*_added_up(totals), F.count("booking_date_only").alias("_days"))
+    agg = added_up(totals, "movie_id", also=[F.count("booking_date_only").alias("_days")])
     return finish_insights(agg, refresh_clock(as_of))
 
 

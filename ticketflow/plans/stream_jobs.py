@@ -19,6 +19,7 @@ from ticketflow.plans import schedule
 from ticketflow.plans.jobs import REPORT_AS_OF
 from ticketflow.sources.tables import new_run_folder, read_table, table_path
 from ticketflow.streaming import aggregates
+from ticketflow.streaming.current_insights import stream_current_insights
 from ticketflow.streaming.enriched import refresh_enriched as start_refresh_enriched
 from ticketflow.streaming.ingest import ingest_changes as start_ingest
 from ticketflow.streaming.ingest import last_logged_capture, read_log
@@ -75,6 +76,14 @@ def stream_insights(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataF
     ).select(*schemas.INSIGHT_COLUMNS)
 
 
+def stream_insights_current(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Insights over current bookings, kept live while the whole log streams in."""
+    folder = new_run_folder(spark, "stream_insights_current")
+    log = table_path(root, "booking_events")
+    _run(stream_current_insights(spark, log, folder, f"{folder}/checkpoints/insights", as_of, None))
+    return read_latest(spark, f"{folder}/insights").select(*schemas.INSIGHT_COLUMNS)
+
+
 def stream_key_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The headline figures of the whole log as a streaming aggregate."""
     log = table_path(root, "booking_events")
