@@ -73,20 +73,13 @@ def capture_changes(
         raise ValueError(f"unknown encoding {encoding!r}")
     columns = list(columns or before.columns)
     counts = bag_counts(before, after, columns)
-    changed = counts.where(F.col("_nb") != F.col("_na"))
-    if key is None:
-        flagged = changed.withColumn("is_update", F.lit(False))
-    else:
-        single_keys = (
-            counts.where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.sum("_nb").alias("_kb"), F.sum("_na").alias("_ka"))
-            .where((F.col("_kb") == 1) & (F.col("_ka") == 1))
-            .select(key, F.lit(True).alias("is_update"))
-        )
-        flagged = changed.join(single_keys, on=key, how="left").withColumn(
-            "is_update", F.coalesce(F.col("is_update"), F.lit(False))
-        )
+    if key is not None:
+        # Rows without a key are never updates; their own values spread them over tasks.
+        spread = F.when(F.col(key).isNull(), F.xxhash64(*columns))
+        copies = Window.partitionBy(key, spread)
+        counts = counts.withColumns({"_kb": F.sum("_nb").over(copies), "_ka": F.sum("_na").over(copies)})
+        once = F.col(key).isNotNull() & (F.col("_kb") == 1) & (F.col("_ka") == 1)
+    flagged = counts.withColumn("is_update", F.lit(False) if key is None else once).where(F.col("_nb") != F.col("_na"))
     surplus = F.abs(F.col("_nb") - F.col("_na"))
     action = F.when(F.col("_nb") > F.col("_na"), F.lit(DELETE)).otherwise(F.lit(INSERT))
     rows = flagged.select(

@@ -23,6 +23,7 @@ from ticketflow.operators import history as history_ops
 from ticketflow.operators import insights as insight_ops
 from ticketflow.operators import monitoring
 from ticketflow.operators import reports
+from ticketflow.operators import summaries
 from ticketflow.plans import alerts, dashboard, lineage
 from ticketflow.plans.booking_history import update_history
 from ticketflow.sources import mutations
@@ -167,6 +168,26 @@ def approx_daily_customers(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -
     return reports.approx_daily_customers(enriched_log(spark, root, as_of))
 
 
+def returning_customers(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Estimated customers that every two weeks have in common, from stored daily summaries."""
+    daily = summaries.daily_customers(enriched_log(spark, root, as_of))
+    return summaries.returning_customers(_written(spark, daily, "returning_customers", "daily_customers"))
+
+
+# The month, its second week and one day.
+AMOUNT_RANGES = (
+    (MONTH_START, MONTH_END),
+    (dt.date(2026, 3, 8), dt.date(2026, 3, 14)),
+    (dt.date(2026, 3, 20), dt.date(2026, 3, 20)),
+)
+
+
+def booking_amount_percentiles(spark: SparkSession, root: str, as_of=REPORT_AS_OF, ranges=AMOUNT_RANGES) -> DataFrame:
+    """Typical and high booking amounts for ranges of show dates, from stored daily summaries."""
+    daily = summaries.daily_amounts(enriched_log(spark, root, as_of))
+    return summaries.amount_percentiles(_written(spark, daily, "booking_amount_percentiles", "daily_amounts"), ranges)
+
+
 # ---- the dashboard -------------------------------------------------------------------
 
 
