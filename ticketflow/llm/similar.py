@@ -6,10 +6,11 @@ range of their set sizes. Two trees are walked together, and a pair of nodes is
 soon as the largest overlap its documents could have is too small, or all of them are
 connected already. Pairs of documents that remain are compared exactly.
 
-Equal texts are one node of the graph, so copies cost one comparison. Work runs in two
+Equal texts are one node of the graph, so copies cost one comparison. Work runs in three
 steps. First every text joins one family, that of the smallest text it shares a key with,
-which links most groups completely. Then only keys whose texts still lie in several
-components and families are looked at again. At a similarity of exactly 0.8 a pair shares
+which links most groups completely. Very large families are cut, and the components found
+in their parts are then compared by one text of each, which joins those of near copies.
+Only keys whose texts still lie in several components and families are looked at again. At a similarity of exactly 0.8 a pair shares
 no key with a probability below 1e-9, and above it with a far smaller one.
 """
 
@@ -196,6 +197,33 @@ def _more_links(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([(parts[i], parts[j]) for i, j in links], columns=["a", "b"], dtype=object)
 
 
+def _same_group(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of texts that are similar."""
+
+    @F.pandas_udf("boolean")
+    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([alike(shingles(a), shingles(b)) for a, b in zip(left, right)], dtype=bool)
+
+    for name in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}")), name)
+    return pairs.where(similar("text_a", "text_b")).select("a", "b")
+
+
+def _joined(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with the ``part`` that the links give to theirs."""
+    found = connected_components(links).select(F.col("node").alias("part"), "root")
+    return rows.join(found, "part", "left").withColumn("part", F.coalesce("root", "part")).drop("root")
+
+
+def _open_keys(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Keys that tie several components of different families together, with the first one."""
+    keys = members.join(roots, "node").groupBy("key").agg(
+        F.min("part").alias("a"), F.max("part").alias("b"), F.min("family").alias("c"), F.max("family").alias("d"),
+        _cuts("n_shingles").alias("cuts"),
+    )
+    return keys.where("a != b and c != d").select("key", "a", "cuts")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Group the rows of ``documents`` that similar texts connect.
 
@@ -228,12 +256,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     roots.join(family, "node").write.parquet(f"{folder}/roots")
     roots = spark.read.parquet(f"{folder}/roots")
 
-    # Keys that still tie several components of different families together.
-    open_keys = members.join(roots, "node").groupBy("key").agg(
-        F.min("part").alias("a"), F.max("part").alias("b"), F.min("family").alias("c"), F.max("family").alias("d"),
-        _cuts("n_shingles").alias("cuts"),
-    )
-    open_keys = open_keys.where("a != b and c != d").select("key", "cuts")
+    # A component is named by one of its texts, which stands for it here.
+    pairs = members.join(_open_keys(members, roots), "key").join(roots, "node").where("a != part").select("a", F.col("part").alias("b"))
+    named = pairs.distinct()
+    wanted = named.select(F.col("a").alias("node")).union(named.select("b")).distinct()
+    wanted = texts.join(wanted, "node").groupBy("node").agg(F.first("text").alias("text"))
+    _joined(roots, _same_group(wanted, named)).write.parquet(f"{folder}/joined")
+    roots = spark.read.parquet(f"{folder}/joined")
+
+    open_keys = _open_keys(members, roots).drop("a")
     again = members.join(open_keys, "key").join(roots, "node").select("node", "part", "key", "cuts")
     # A key with very many texts becomes a grid of blocks, so that every two of them meet.
     own = F.pmod(F.xxhash64("node"), "cuts").cast("int")
@@ -241,9 +272,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     again = again.select("node", "part", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     wanted = texts.join(again.select("node").distinct(), "node").groupBy("node").agg(F.first("text").alias("text"))
     links = again.join(wanted, "node").groupBy("key", "i", "j").applyInPandas(_more_links, "a string, b string")
-    joined = connected_components(links).withColumnRenamed("node", "part")
-
-    final = roots.join(joined, "part", "left").select("node", F.coalesce("root", "part").alias("root"))
+    final = _joined(roots, links).select("node", F.col("part").alias("root"))
     named = nodes.join(final, "node", "left").select("doc_id", "node", "n_shingles", F.coalesce("root", "node").alias("root"))
     least = named.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return named.join(least, "root", "left").select(
