@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from ticketflow.sources.tables import new_run_folder
 
 SPACE = r"[ \t-\r]"
+# Scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def _times(text: str | Column, pattern: str) -> Column:
@@ -27,14 +29,23 @@ def _share(part: Column, whole: Column) -> Column:
     return part / F.greatest(whole, F.lit(1))
 
 
+def words_read() -> Column:
+    """``n_words``, and a word for every three letters of a script without spaces.
+
+    Letters are only looked at where words are so long that there may be such a script.
+    """
+    unspaced = (_times("body", UNSPACED) / 3).cast("long")
+    return F.when(F.length("body") > 15 * F.col("n_words"), F.col("n_words") + unspaced).otherwise(F.col("n_words"))
+
+
 def keep_rules() -> dict[str, Column]:
     """Each rule is true for a document worth keeping; it reads ``body`` and ``n_words``."""
-    words = F.col("n_words")
+    words = words_read()
     lines = F.split("body", "\n")
     return {
         "few symbols": _share(_times("body", r"[#*$%&|<>{}\[\]~^=\\]"), words) <= 0.4,
         "not shouted": _share(_times("body", r"\p{Lu}"), _times("body", r"\p{L}")) <= 0.5,
-        "mostly letters": _share(_times("body", r"\p{L}"), F.length(F.regexp_replace("body", f"{SPACE}+", ""))) >= 0.6,
+        "mostly letters": _share(_times("body", r"[\p{L}\p{M}]"), F.length(F.regexp_replace("body", f"{SPACE}+", ""))) >= 0.6,
         "normal words": _share(F.length("body"), words).between(2.5, 25),
         "few exclamations": _share(_times("body", "!"), words) <= 0.5,
         "lines differ": _share(F.size(F.array_distinct(lines)), F.size(lines)) >= 0.3,
@@ -105,14 +116,15 @@ def ordered_rules(documents: DataFrame, rules: dict[str, Column], sample_rows: i
     return sorted(rules, key=gain.get, reverse=True)
 
 
-def judged_documents(documents: DataFrame) -> DataFrame:
+def judged_documents(documents: DataFrame, words: Column | None = None) -> DataFrame:
     """The measures with the verdict: ``row`` (all input columns), ``base_failed``, ``kept``.
 
     The base rule wants 50 words or more, at most half of them in repeated windows; the
-    cascade then judges what passed. A null text has no words and fails.
+    cascade then judges what passed. ``words`` is the count that the rule goes by, ``n_words``
+    if not given. A null text has no words and fails.
     """
     rules = keep_rules()
-    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    base_failed = ((F.col("n_words") if words is None else words) < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     verdict = F.when(F.col("base_failed"), False)
     for name in ordered_rules(documents, rules):
         verdict = verdict.when(~rules[name], False)
@@ -120,10 +132,14 @@ def judged_documents(documents: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
-    """Only the documents that pass, with their own columns."""
+    """Only the documents that pass, with their own columns.
+
+    Texts in scripts without spaces are measured by their letters, so that good ones stay.
+    Null and empty texts go, and an empty table stays empty.
+    """
     # A plain filter would be pushed below the measures, which then run once per word.
     kept = F.explode_outer(F.when(F.col("kept"), F.array("row"))).alias("row")
-    return judged_documents(documents).select(kept).where(F.col("row").isNotNull()).select("row.*")
+    return judged_documents(documents, words_read()).select(kept).where(F.col("row").isNotNull()).select("row.*")
 
 
 def quality_report(documents: DataFrame) -> DataFrame:

@@ -53,7 +53,16 @@ def read_map(spark: SparkSession, path: str, version: int) -> DataFrame:
     return spark.read.parquet(path).where(F.col("version") == version).select("virtual_slot", "shard")
 
 
-def shard_documents(documents: DataFrame, shards: int = 24, slots: int = SLOTS) -> DataFrame:
+def latest_map(spark: SparkSession, path: str) -> tuple[int, np.ndarray]:
+    """The newest version of the map at ``path``, and the shard of every slot."""
+    version = spark.read.parquet(path).agg(F.max("version")).first()[0]
+    rows = read_map(spark, path, version).orderBy("virtual_slot").collect()
+    return version, np.array([r["shard"] for r in rows])
+
+
+def shard_documents(
+    documents: DataFrame, shards: int = 24, slots: int = SLOTS, map_path: str | None = None
+) -> DataFrame:
     """Put every row of ``documents`` into one of ``shards`` shards of near equal bytes.
 
     A document weighs its UTF-8 bytes (none for a null text) plus 8. Returns ``doc_id,
@@ -61,9 +70,14 @@ def shard_documents(documents: DataFrame, shards: int = 24, slots: int = SLOTS)
     within the shard, from 0 without gaps; ``grown_shard`` is null, since adding a shard
     to a map balanced by bytes is a new version of it. Rows without an id are spread by
     their text.
+
+    ``map_path`` names the map of an earlier run. It is rebalanced for these documents, which
+    moves few slots, and the result is written there as its next version.
     """
     spark = documents.sparkSession
     folder = new_run_folder(spark, "sharding")
+    if map_path is not None:
+        slots = len(latest_map(spark, map_path)[1])
     text = F.coalesce("text", F.lit("")).cast("binary")
     records = documents.select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
@@ -76,13 +90,15 @@ def shard_documents(documents: DataFrame, shards: int = 24, slots: int = SLOTS)
     sums = records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
     for row in sums.collect():  # one row per slot at most
         load[row["virtual_slot"]], rows[row["virtual_slot"]] = row["bytes"], row["rows"]
-    first = np.arange(slots) % shards
-    write_map(spark, f"{folder}/map", 1, first)
-    write_map(spark, f"{folder}/map", 2, rebalanced(first, load, shards))
+    if map_path is None:
+        map_path = f"{folder}/map"
+        write_map(spark, map_path, 1, np.arange(slots) % shards)
+    version, known = latest_map(spark, map_path)
+    write_map(spark, map_path, version + 1, rebalanced(known, load, shards))
 
     sizes = spark.createDataFrame([(s, int(n)) for s, n in enumerate(rows)], "virtual_slot int, rows long")
     before = F.sum("rows").over(Window.partitionBy("shard").orderBy("virtual_slot")) - F.col("rows")
-    places = read_map(spark, f"{folder}/map", 2).join(sizes, "virtual_slot").withColumn("before", before)
+    places = read_map(spark, map_path, version + 1).join(sizes, "virtual_slot").withColumn("before", before)
     own = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size")) - 1
     return (
         records.withColumn("own", own)

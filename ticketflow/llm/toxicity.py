@@ -3,8 +3,8 @@
 Text is folded first: lower case, look-alike letters of other scripts and digits written
 for letters become plain letters, punctuation becomes space. An Aho-Corasick automaton
 then finds every lexicon entry at the start of a word in one pass. Weights add up, are set
-against the length of the text and turned into a probability. Exception phrases cancel the
-entry that they start with.
+against the length of the text and turned into a probability. Exception phrases cancel all
+entries inside them.
 
 The lexicon is learnt from labelled documents: entries are beginnings of words that occur
 in far more toxic than other documents.
@@ -13,6 +13,7 @@ in far more toxic than other documents.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ LOOK_ALIKES = dict(zip("авеікмнорстухѕјαεικνορτυχ", "ab
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "stupid simple", "not an idiot")
 PREFIXES = range(3, 13)
+# Plain numbers, whose digits stand for no letters.
+_NUMBER = re.compile(r"\b\d+\b")
 
 
 def _fold_table() -> dict[int, str]:
@@ -41,7 +44,7 @@ FOLD = _fold_table()
 
 def fold(text: str) -> str:
     """Text as the lexicon spells it, with a space before every word."""
-    return " " + text.lower().translate(FOLD)
+    return " " + _NUMBER.sub(" ", text.lower()).translate(FOLD)
 
 
 @dataclass
@@ -64,12 +67,14 @@ class Lexicon:
 
 def features(text: str, automaton: ahocorasick.Automaton) -> tuple[float, float]:
     """Logarithms of the matched weight, and of that weight per hundred words."""
-    folded, best = fold(text), {}
+    folded, best, excepted = fold(text), {}, []
     for end, (length, weight) in automaton.iter(folded):
         start = end - length
-        known = best.get(start, 0.0)
-        best[start] = -1.0 if weight < 0 or known < 0 else max(known, weight)
-    total = sum(w for w in best.values() if w > 0)
+        if weight < 0:
+            excepted.append((start, end))
+        else:
+            best[start] = max(best.get(start, 0.0), weight)
+    total = sum(w for at, w in best.items() if not any(a <= at < b for a, b in excepted))
     return math.log1p(total), math.log1p(100 * total / (len(folded.split()) or 1))
 
 
