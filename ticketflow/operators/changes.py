@@ -292,29 +292,45 @@ def net_changes_between_captures(log: DataFrame, a: int, b: int, key: str = "boo
         F.max(F.when(F.col("change_seq") <= a, order)).alias("_a"),
         F.max(order).alias("_b"),
     )
-    booking = [c for c in schemas.BOOKING_COLUMNS]
+    return _change_rows(states, _live_row("_a"), _live_row("_b"))
 
-    def image(state: str) -> Column:
-        live = F.coalesce(F.col(f"{state}._live"), F.lit(False))
-        return F.when(live, F.struct(*[F.col(f"{state}._row.{c}").alias(c) for c in booking]))
 
-    old, new = image("_a"), image("_b")
-    both = old.isNotNull() & new.isNotNull()
-    changed = both & ~old.eqNullSafe(new)
+def _live_row(state: str) -> Column:
+    """The booking columns of a state by :func:`latest_order`; null if the booking is gone."""
+    live = F.coalesce(F.col(f"{state}._live"), F.lit(False))
+    return F.when(live, F.struct(*[F.col(f"{state}._row.{c}").alias(c) for c in schemas.BOOKING_COLUMNS]))
 
-    def change(row: Column, action: str, is_update: Column) -> Column:
-        return F.struct(row.alias("row"), F.lit(action).alias("change_action"), is_update.alias("is_update"))
+
+def _change_rows(states: DataFrame, old: Column, new: Column) -> DataFrame:
+    """The change rows that turn ``old`` into ``new``, two booking rows or nulls per row of ``states``."""
+    changed = old.isNotNull() & new.isNotNull() & ~old.eqNullSafe(new)
+
+    def change(row: Column, action: str, is_update: bool) -> Column:
+        return F.struct(row.alias("row"), F.lit(action).alias("change_action"), F.lit(is_update).alias("is_update"))
 
     candidates = F.array(
-        F.when(changed, change(old, DELETE, F.lit(True))),
-        F.when(changed, change(new, INSERT, F.lit(True))),
-        F.when(old.isNull() & new.isNotNull(), change(new, INSERT, F.lit(False))),
-        F.when(old.isNotNull() & new.isNull(), change(old, DELETE, F.lit(False))),
+        F.when(changed, change(old, DELETE, True)),
+        F.when(changed, change(new, INSERT, True)),
+        F.when(old.isNull() & new.isNotNull(), change(new, INSERT, False)),
+        F.when(old.isNotNull() & new.isNull(), change(old, DELETE, False)),
     )
     emitted = states.select(F.explode(F.filter(candidates, lambda x: x.isNotNull())).alias("_c"))
-    return emitted.select(
-        *[F.col(f"_c.row.{c}").alias(c) for c in booking], "_c.change_action", "_c.is_update"
-    )
+    return emitted.select("_c.row.*", "_c.change_action", "_c.is_update")
+
+
+def correcting_changes(log: DataFrame, source: DataFrame, key: str = "booking_id") -> DataFrame:
+    """The change rows that the log lacks to agree with the source table again.
+
+    They are needed after captures were lost. Of a booking that the source holds more than
+    once, the row with the latest ``updated_at`` counts, then the greatest other values;
+    source rows without a key are left out. The log's state and the source row of a booking
+    meet in one aggregation, so no side is joined or held in memory.
+    """
+    booking = F.struct(*schemas.BOOKING_COLUMNS)
+    logged = drop_old_images(log.where(F.col(key).isNotNull())).select(key, latest_order(list(log.columns)).alias("_l"))
+    wanted = source.where(F.col(key).isNotNull()).select(key, F.struct("updated_at", booking.alias("row")).alias("_s"))
+    states = logged.unionByName(wanted, allowMissingColumns=True).groupBy(key).agg(F.max("_l").alias("_l"), F.max("_s").alias("_s"))
+    return _change_rows(states, _live_row("_l"), F.col("_s.row"))
 
 
 def reconcile_log_with_snapshot(log: DataFrame, snapshot: DataFrame, key: str = "booking_id") -> DataFrame:

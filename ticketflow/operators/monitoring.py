@@ -114,6 +114,47 @@ def capture_volume_alerts(log: DataFrame, trailing: int = 1440, spreads: float =
     )
 
 
+def _next_starts(times: DataFrame, starts: DataFrame) -> DataFrame:
+    """For each ``change_timestamp`` of ``times``, the first ``start`` that is not before it.
+
+    Times are put in order within each day; later days are looked up in one row per day.
+    """
+    both = times.select(F.col("change_timestamp").alias("_at"), "change_timestamp").unionByName(
+        starts.select(F.col("start").alias("_at"), "start"), allowMissingColumns=True
+    ).withColumn("_day", F.to_date("_at"))
+    # Equal times belong to the range, so a start at the very time of a change counts.
+    rest = Window.partitionBy("_day").orderBy("_at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    days = both.groupBy("_day").agg(F.min("start").alias("_first"))
+    later = F.min("_first").over(Window.orderBy("_day").rowsBetween(1, Window.unboundedFollowing))
+    found = both.withColumn("_today", F.min("start").over(rest)).join(days.select("_day", later.alias("_later")), "_day")
+    return found.where(F.col("change_timestamp").isNotNull()).select(
+        "change_timestamp", F.coalesce("_today", "_later").alias("start")
+    )
+
+
+def change_to_insights_delay(log: DataFrame, run_log: DataFrame, on_time_seconds: int = 180) -> DataFrame:
+    """Per day of change: how long bookings took to reach the insights table.
+
+    A change is in the insights with the first successful refresh that starts once the log
+    holds it. ``not_refreshed`` changes still wait for one; they are not on time. Old values
+    in ``DELETE`` rows are left out, and repeated rows of both tables count once.
+    """
+    changes = log.where(F.col("change_action").isin("INSERT", "UPDATE") & F.col("updated_at").isNotNull()).distinct()
+    done = (F.col("name") == "refresh_insights") & (F.col("state") == "SUCCEEDED") & F.col("refresh_start_time").isNotNull()
+    starts = run_log.where(done).select(F.col("refresh_start_time").alias("start")).distinct()
+    # One row per append time: few, however many rows an append has.
+    refreshed = changes.join(_next_starts(log.select("change_timestamp").distinct(), starts), "change_timestamp")
+    delay = F.expr("timestampdiff(MICROSECOND, updated_at, start)") / F.lit(1_000_000.0)
+    days = refreshed.select(F.to_date("updated_at").alias("change_date"), delay.alias("_delay")).groupBy("change_date").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count_if(F.col("_delay").isNull()).alias("not_refreshed"),
+        F.max("_delay").alias("max_delay_seconds"),
+        F.avg("_delay").alias("mean_delay_seconds"),
+        F.count_if(F.col("_delay") <= on_time_seconds).alias("_on_time"),
+    )
+    return days.withColumn("on_time_percent", percent_of("_on_time", "changes")).drop("_on_time")
+
+
 # ---- run log -------------------------------------------------------------------------
 
 

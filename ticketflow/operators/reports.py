@@ -402,6 +402,32 @@ def customer_retention(current: DataFrame) -> DataFrame:
 # ---- rentals -------------------------------------------------------------------------
 
 
+def movies_booked_together(current: DataFrame) -> DataFrame:
+    """Pairs of movies with customers in common, and how much more often than by chance.
+
+    ``current`` holds each booking once. ``lift`` is the number of customers who booked both
+    over the number expected if the choices were independent.
+
+    Customers with the same movies are counted together before any pair is formed. A
+    customer has at most one entry per movie, and each of their pairs is a row of the result,
+    so even an account with very many bookings gives no more rows than the result has.
+    """
+    choices = current.groupBy("customer_id").agg(F.sort_array(F.collect_set("movie_id")).alias("movies"))
+    baskets = choices.groupBy("movies").agg(F.count(F.lit(1)).alias("customers"))
+    places = baskets.select("movies", "customers", F.posexplode("movies").alias("_at", "movie_id"))
+    after = F.slice("movies", F.col("_at") + 2, F.size("movies"))
+    pairs = places.select("movie_id", "customers", F.explode(after).alias("other_movie_id"))
+    common = pairs.groupBy("movie_id", "other_movie_id").agg(F.sum("customers").alias("common_customers"))
+    single = places.groupBy("movie_id").agg(F.sum("customers").alias("movie_customers"))
+    other = single.select(F.col("movie_id").alias("other_movie_id"), F.col("movie_customers").alias("other_movie_customers"))
+    everyone = baskets.agg(F.sum("customers").cast("double")).scalar()
+    by_chance = F.col("movie_customers").cast("double") * F.col("other_movie_customers")
+    return common.join(single, "movie_id").join(other, "other_movie_id").select(
+        "movie_id", "other_movie_id", "common_customers", "movie_customers", "other_movie_customers",
+        (F.col("common_customers") * everyone / by_chance).alias("lift"),
+    )
+
+
 def customer_spend(fact: DataFrame) -> DataFrame:
     """Per customer key: total and mean payment, refunds included; null key kept as a group."""
     return fact.groupBy("customer_key").agg(

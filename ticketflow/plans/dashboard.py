@@ -114,7 +114,7 @@ def _detail_cells(rows: DataFrame, panel: str) -> DataFrame:
     """All detail rows, by capture and then by their other columns."""
     rows = reports.lowercase_columns(rows)
     order = ["change_seq", *(c for c in rows.columns if c != "change_seq")]
-    numbered = number_in_order(rows.withColumn("_panel", F.lit(panel)), "_panel", order, "status", capture_block())
+    numbered = number_in_order(rows.withColumn("_panel", F.lit(panel)), "_panel", order, "status", capture_block(1))
     return _cells(numbered, panel, F.col("_version"), rows.columns)
 
 

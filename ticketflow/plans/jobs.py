@@ -319,6 +319,27 @@ def reconcile_log_with_snapshot(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def resync_change_log(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Append what the log lacks to agree with ``bookings_next``, as one capture at ``as_of``."""
+    log = log_table(spark, root)
+    rows = change_ops.correcting_changes(log, read_table(spark, root, "bookings_next"))
+    rows = change_ops.stamp_changes(rows.withColumn("change_seq", F.lit(_next_capture_number(log))), as_of)
+    added = f"{new_run_folder(spark, 'resync_change_log')}/booking_events"
+    publish_capture(rows, added)
+    return spark.read.schema(schemas.LOG_SCHEMA).parquet(added)
+
+
+def movies_booked_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of movies that the same customers book, over current bookings."""
+    current = enrich_ops.drop_malformed(change_ops.current_state(log_table(spark, root)))
+    return reports.movies_booked_together(current)
+
+
+def change_to_insights_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how long booking changes took to reach the insights table."""
+    return monitoring.change_to_insights_delay(log_table(spark, root), read_table(spark, root, "task_runs"))
+
+
 def cancellation_lead_time(spark: SparkSession, root: str) -> DataFrame:
     """Per movie: cancellations, mean hours before the show, and the share that came late."""
     return change_ops.cancellation_lead_time(log_table(spark, root))

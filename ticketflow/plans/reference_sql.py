@@ -559,6 +559,37 @@ SELECT p.change_seq, p.n AS change_rows, CASE WHEN p.n * k > total THEN 'HIGH' E
   p.change_seq - p - 1 AS missing_captures, p.n - d.n AS repeated_rows
 FROM p JOIN d USING (change_seq) 
 WHERE (p.n * k - total) * (p.n * k - total) > 9 * greatest(k * squares - total * total, k * total)
+"""
+    latest = ", ".join(f"{c} DESC NULLS LAST" for c in ["updated_at", *BOOKING_COLS.split(", ")])
+    stamp = f"{REPORT_AS_OF} AS change_timestamp, (SELECT coalesce(max(change_seq), 0) + 1 FROM booking_events) AS change_seq"
+    q["resync_change_log"] = f"""
+WITH l AS (SELECT {BOOKING_COLS} FROM ({current_state()}) c),
+s AS (SELECT {BOOKING_COLS} FROM bookings_next WHERE booking_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY {latest}) = 1),
+gone AS (SELECT * FROM l EXCEPT SELECT * FROM s), come AS (SELECT * FROM s EXCEPT SELECT * FROM l)
+SELECT *, 'DELETE' AS change_action, booking_id IN (SELECT booking_id FROM come) AS is_update, {stamp} FROM gone
+UNION ALL
+SELECT *, 'INSERT', booking_id IN (SELECT booking_id FROM gone), {stamp} FROM come
+"""
+    q["movies_booked_together"] = f"""
+WITH c AS (SELECT DISTINCT customer_id, movie_id FROM ({enriched("(" + current_state() + ")")}) e),
+m AS (SELECT movie_id, COUNT(*) AS n FROM c GROUP BY movie_id),
+p AS (SELECT a.movie_id AS x, b.movie_id AS y, COUNT(*) AS n FROM c a JOIN c b USING (customer_id)
+      WHERE a.movie_id < b.movie_id GROUP BY ALL)
+SELECT x AS movie_id, y AS other_movie_id, p.n AS common_customers, a.n AS movie_customers, b.n AS other_movie_customers,
+  p.n * (SELECT COUNT(DISTINCT customer_id) FROM c) / CAST(a.n * b.n AS DOUBLE) AS lift
+FROM p JOIN m a ON a.movie_id = x JOIN m b ON b.movie_id = y
+"""
+    q["change_to_insights_delay"] = f"""
+WITH c AS (SELECT DISTINCT {LOG_COLS} FROM booking_events
+           WHERE change_action IN ('INSERT', 'UPDATE') AND updated_at IS NOT NULL),
+r AS (SELECT DISTINCT refresh_start_time AS start FROM task_runs
+      WHERE name = 'refresh_insights' AND state = 'SUCCEEDED' AND refresh_start_time IS NOT NULL),
+d AS (SELECT CAST(updated_at AS DATE) AS change_date, (epoch_us(start) - epoch_us(updated_at)) / 1000000.0 AS delay
+      FROM c ASOF LEFT JOIN r ON change_timestamp <= start)
+SELECT change_date, COUNT(*) AS changes, COUNT(*) - COUNT(delay) AS not_refreshed, max(delay) AS max_delay_seconds,
+  avg(delay) AS mean_delay_seconds, {pct("COUNT(*) FILTER (WHERE delay <= 180)", "COUNT(*)")} AS on_time_percent
+FROM d GROUP BY change_date
 """
     q["booking_history"] = BOOKING_HISTORY_SQL
     q["revenue_bridge"] = REVENUE_BRIDGE_SQL

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ticketflow import schemas
 from ticketflow.functions import refresh_clock
@@ -90,8 +91,18 @@ def refresh_insights(
     return spark.read.parquet(f"{out_path}/insights").select(*schemas.INSIGHT_COLUMNS)
 
 
-def _stream_input_rows(query) -> int:
-    return int(sum(p.get("numInputRows", 0) for p in query.recentProgress or []))
+def finished_input_rows(query: StreamingQuery) -> int:
+    """Wait until ``query`` ends and return how many rows it read.
+
+    A query keeps only the reports of its latest batches, so they are gathered as it runs.
+    """
+    rows: dict[int, int] = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(1)
+        for report in query.recentProgress:
+            rows[report["batchId"]] = max(rows.get(report["batchId"], 0), report["numInputRows"])
+    return sum(rows.values())
 
 
 def refresh_cycle(
@@ -116,8 +127,7 @@ def refresh_cycle(
         query = refresh_enriched(
             spark, list(log_paths), enriched_path, enriched_checkpoint, trigger=None, partition_by=partition_by
         )
-        query.awaitTermination()
-        read_rows = _stream_input_rows(query)
+        read_rows = finished_input_rows(query)
     except Exception as err:
         append_run(spark, run_log_path, "refresh_enriched", scheduled, scheduled, FAILED, None, str(err))
         raise
