@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 import numpy as np
 
+import corpus_pipeline
 from ticketflow.llm import quality, sharding, toxicity
 
 HINDI = "यह शहर नदी के किनारे बसा है और यहाँ के लोग हर सुबह बाज़ार में मिलते हैं"
@@ -22,6 +23,14 @@ def test_good_hindi_and_chinese_texts_stay(spark):
     assert verdicts == {1: True, 2: False, 3: False, 4: False, 5: False, 6: False}
 
 
+def test_only_shared_passages_of_over_50_words_are_cut(spark):
+    short = "Администрация муниципального образования информирует " * 5  # 20 long words, 500 bytes
+    long = " ".join(f"слово{k}" for k in range(51))
+    rows = [(k, f"{k} начало {short} {k} середина {long} {k} конец") for k in (1, 2)]
+    found = corpus_pipeline.cut_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert len(found) == 2 and all(short in r["text"] and "слово25" not in r["text"] for r in found)
+
+
 def test_exceptions_and_numbers_have_no_weight():
     automaton = toxicity.Lexicon({"idiot": 3.0, "ass": 2.0}).automaton()
     for harmless in ("He is not an idiot.", "Room 455 is free", ""):

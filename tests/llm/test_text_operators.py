@@ -241,10 +241,16 @@ def test_repeated_passages(docs, nothing):
     assert repeats.repeat_report(nothing).count() == 0
 
 
-def test_a_group_too_large_for_one_task_gives_the_same(docs, monkeypatch):
-    usual = by_id(repeats.repeat_report(docs), "n_removed", "kept_sha256")
-    monkeypatch.setattr(repeats, "LARGEST_GROUP", 600)
-    assert by_id(repeats.repeat_report(docs), "n_removed", "kept_sha256") == usual
+@pytest.mark.parametrize("largest", [450, 3000])
+def test_groups_too_large_for_one_task_are_split(spark, docs, monkeypatch, largest):
+    # Beside the usual rows, one passage just below the length in many surroundings.
+    common = words(97, 100)[: repeats.LENGTH - 10]
+    rows = [(100 + k, f"{words(200 + k // 2, 30)} {common}{'abcd'[k % 4] * 12} {words(300 + k, 30)}") for k in range(16)]
+    more = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
+    usual = by_id(repeats.repeat_report(more), "n_removed", "n_spans", "kept_sha256")
+    assert sum(n > 0 for k, n, *_ in usual if k and k >= 100) == 16
+    monkeypatch.setattr(repeats, "LARGEST_GROUP", largest)
+    assert by_id(repeats.repeat_report(more), "n_removed", "n_spans", "kept_sha256") == usual
 
 
 def test_pipeline_cuts_a_shared_passage_of_51_words(spark):

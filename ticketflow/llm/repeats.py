@@ -12,17 +12,24 @@ prefixes of neighbouring suffixes are found by increasing length: extending all
 one letter backwards turns every border of length n into borders of length n + 1. After
 ``length`` steps, the borders still missing are between suffixes that share at least that
 much, which are the repeated strings.
+
+A group too large for one task, such as a common sentence in very many surroundings, is
+split before that: equal windows hold the common string at the same place, so windows are
+told apart by that place and by the bytes around it, more finely until every group fits.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketflow.llm.quality import UNSPACED
 from ticketflow.sources.tables import new_run_folder
 
 LENGTH = 400
@@ -35,7 +42,7 @@ GROUP_BYTES = 1 << 20
 # The transform needs about 60 times this much memory.
 LARGEST_GROUP = 4 << 20
 _LETTERS = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
-_OTHER_LETTERS = np.random.default_rng(6).integers(1, 2**63, 256, dtype=np.uint64)
+_UNSPACED = regex.compile(UNSPACED)
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
@@ -43,24 +50,15 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def _gram_hashes(data: np.ndarray, letters: np.ndarray = _LETTERS) -> np.ndarray:
+def _gram_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``GRAM`` bytes from each position, by doubling."""
-    hashes, size = letters[data], 1
+    hashes, size = _LETTERS[data], 1
     while size < GRAM:
         hashes = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + hashes[size:]
         size *= 2
     return _mixed(hashes)
 
 
-def _window_hashes(data: np.ndarray, letters: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes from each position, from grams that cover them."""
-    grams = _gram_hashes(data, letters)
-    total = np.zeros(len(data) - length + 1, np.uint64)
-    for at in [*range(0, length - GRAM, GRAM), length - GRAM]:
-        total = _mixed(total * np.uint64(31) + grams[at : at + len(total)])
-    return total
-
-
 def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     size = 1
     while 2 * size <= width:
@@ -168,38 +166,108 @@ def _repeats_in_group(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     return pd.DataFrame({"segment": rows["segment"].to_numpy(), "ranges": out})
 
 
-def _without(text: Column, ranges: Column, length: int, whole_characters: bool) -> Column:
+def _split(batches: Iterator[pd.DataFrame], length: int, width: int) -> Iterator[pd.DataFrame]:
+    """Parts of segments whose windows can only equal windows of the same ``name``.
+
+    The windows of a part start at most ``width`` places apart before the same ``anchor``,
+    the string that their group has in common, and share all bytes but ``width`` - 1.
+    """
+    for batch in batches:
+        for at in range(0, len(batch), 64):
+            parts = []
+            for segment, anchor, data in batch.iloc[at : at + 64][["segment", "anchor", "bytes"]].itertuples(index=False):
+                places = np.flatnonzero(_gram_hashes(np.frombuffer(data, np.uint8)).astype(np.int64) == anchor)
+                starts = np.arange(len(data) - length + 1)
+                place = places[np.searchsorted(places, starts)]
+                step = (place - starts) // width
+                first = np.flatnonzero(np.r_[True, (np.diff(place) != 0) | (np.diff(step) != 0)])
+                for a, b in zip(first.tolist(), [*first[1:].tolist(), len(starts)]):
+                    shared = int(place[a] - step[a] * width)
+                    digest = hashlib.blake2b(b"%d " % step[a] + data[shared : shared + length - width + 1], digest_size=8)
+                    parts.append((segment, a, int.from_bytes(digest.digest(), "little", signed=True), anchor, data[a : b + length - 1]))
+            yield pd.DataFrame(parts, columns=["owner", "at", "name", "anchor", "bytes"])
+
+
+def _repeated_windows(pieces: DataFrame, length: int, width: int, folder: str) -> DataFrame:
+    """The windows ``a`` to ``b`` of each ``owner`` that also occur elsewhere.
+
+    ``pieces`` are parts of the owners from their place ``at``. Equal windows have the same
+    ``name`` and hold the string with the hash ``anchor``, the least of all in them. Groups
+    too large for one task are split by half the ``width``; at 1, a group's windows are equal.
+    """
+    spark = pieces.sparkSession
+    pieces.withColumn("segment", F.md5("bytes")).write.parquet(f"{folder}/segments")
+    pieces = spark.read.parquet(f"{folder}/segments")
+    distinct = pieces.groupBy("name", "anchor", "segment").agg(F.first("bytes").alias("bytes"), F.count("*").alias("times"))
+    distinct.write.parquet(f"{folder}/distinct")
+    distinct = spark.read.parquet(f"{folder}/distinct")
+    sizes = distinct.groupBy("name").agg(F.sum(F.octet_length("bytes")).alias("size"))
+    total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
+    groups = (total or 0) // GROUP_BYTES + 1
+    sized = distinct.join(sizes, "name")
+    usual = sized.where(F.col("size") <= LARGEST_GROUP).withColumn("group", F.pmod(F.xxhash64("name"), F.lit(groups)))
+    ranges = usual.select("group", "segment", "bytes").groupBy("group").applyInPandas(
+        lambda rows: _repeats_in_group(rows, length), "segment string, ranges array<struct<a int, b int>>"
+    )
+    if (largest or 0) > LARGEST_GROUP and width > 1:
+        large = sized.where(F.col("size") > LARGEST_GROUP).select("segment", "anchor", "bytes")
+        parts = large.mapInPandas(
+            lambda batches: _split(batches, length, width // 2), "owner string, at int, name long, anchor long, bytes binary"
+        )
+        _repeated_windows(parts, length, width // 2, f"{folder}/split").write.parquet(f"{folder}/large")
+        found = spark.read.parquet(f"{folder}/large").groupBy(F.col("owner").alias("segment"))
+        ranges = ranges.union(found.agg(F.collect_list(F.struct("a", "b")).alias("ranges")))
+    whole = distinct.where("times > 1").select("segment", F.lit(True).alias("whole")).distinct()
+    ranges = ranges.join(whole, "segment", "left_anti")
+
+    owners = pieces.select("segment", "owner", "at", (F.octet_length("bytes") - length + 1).alias("windows"))
+    partly = owners.join(ranges.where(F.size("ranges") > 0), "segment").select("owner", "at", F.inline("ranges"))
+    partly = partly.select("owner", (F.col("at") + F.col("a")).alias("a"), (F.col("at") + F.col("b")).alias("b"))
+    wholly = owners.join(whole, "segment").select("owner", F.col("at").alias("a"), (F.col("at") + F.col("windows")).alias("b"))
+    return partly.union(wholly)
+
+
+def _words(passage: bytes) -> int:
+    """Words of a passage, also those cut in two, and one for three letters without spaces."""
+    text = passage.decode("utf-8", "ignore")
+    return len(text.split()) + len(_UNSPACED.findall(text)) // 3
+
+
+def _without(text: Column, ranges: Column, length: int, whole_characters: bool, over_words: int) -> Column:
     """Struct of the bytes left after removal, how many went, and in how many runs.
 
-    With ``whole_characters``, what is left of a character cut in two is not kept.
+    Runs of no more than ``over_words`` words stay. With ``whole_characters``, what is left
+    of a character cut in two is not kept.
     """
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         out = []
         for text, own in zip(texts, found):
-            data, kept, end, removed, spans = text.encode("utf-8", "replace"), [], 0, 0, 0
-            for a, b in sorted((r["a"], r["b"]) for r in own) if own is not None else ():
-                b += length - 1
-                if a > end or not spans:
-                    kept.append(data[end:a])
-                    spans += 1
-                    removed += b - a
-                elif b > end:
-                    removed += b - end
-                end = max(end, b)
-            kept.append(data[end:])
-            if whole_characters and spans:
+            data, runs = text.encode("utf-8", "replace"), []
+            for a, b in sorted((r["a"], r["b"] + length - 1) for r in own) if own is not None else ():
+                if runs and a <= runs[-1][1]:
+                    runs[-1][1] = max(runs[-1][1], b)
+                else:
+                    runs.append([a, b])
+            if over_words:
+                runs = [(a, b) for a, b in runs if _words(data[a:b]) > over_words]
+            kept = [data[a:b] for a, b in zip([0, *(b for _, b in runs)], [*(a for a, _ in runs), len(data)])]
+            if whole_characters and runs:
                 kept = [part.decode("utf-8", "ignore").encode() for part in kept]
-            out.append((b"".join(kept), removed, spans))
+            out.append((b"".join(kept), sum(b - a for a, b in runs), len(runs)))
         return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
 
     return cut(text, ranges)
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, length: int = LENGTH, whole_characters: bool = False, over_words: int = 0
+) -> DataFrame:
     """Cut every passage of ``length`` bytes or more that occurs twice, all copies of it.
 
+    With ``over_words``, only passages of more words than that are cut.
+
     Returns the struct ``row`` of all input columns, ``n_bytes``, and the struct ``cut``:
     ``kept`` (binary), ``n_removed`` and ``n_spans``. A null text counts as empty. Texts
     shorter than ``length``, which is ``GRAM`` at least, stay as they are.
@@ -224,69 +292,32 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, whole_characters:
     wanted = runs.join(shared, "name").groupBy("node").agg(F.collect_list(F.struct("name", "a", "b")).alias("runs"))
 
     texts = long_enough.join(wanted, "node").groupBy("node").agg(F.first("text").alias("text"), F.first("runs").alias("runs"))
-    cut = texts.select("node", F.col("text").cast("binary").alias("data"), F.inline("runs"))
-    cut = cut.select("node", "name", "a", F.substring("data", F.col("a") + 1, F.col("b") - F.col("a") + length - 1).alias("bytes"))
-    cut.withColumn("segment", F.md5("bytes")).write.parquet(f"{folder}/segments")
-    cut = spark.read.parquet(f"{folder}/segments")
-
-    distinct = cut.groupBy("name", "segment").agg(F.first("bytes").alias("bytes"), F.count("*").alias("times"))
-    distinct.write.parquet(f"{folder}/distinct")
-    distinct = spark.read.parquet(f"{folder}/distinct")
-    sizes = distinct.groupBy("name").agg(F.sum(F.octet_length("bytes")).alias("size"))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    groups = total // GROUP_BYTES + 1
-    sized = distinct.join(sizes, "name")
-    usual = sized.where(F.col("size") <= LARGEST_GROUP).withColumn("group", F.pmod(F.xxhash64("name"), F.lit(groups)))
-    ranges = usual.select("group", "segment", "bytes").groupBy("group").applyInPandas(
-        lambda rows: _repeats_in_group(rows, length), "segment string, ranges array<struct<a int, b int>>"
+    pieces = texts.select("node", F.col("text").cast("binary").alias("data"), F.inline("runs")).select(
+        F.col("node").alias("owner"), F.col("a").alias("at"), "name", F.col("name").alias("anchor"),
+        F.substring("data", F.col("a") + 1, F.col("b") - F.col("a") + length - 1).alias("bytes"),
     )
-    # A group too large for one task: each window by its digest, counted across the cluster.
-    huge = sized.where(F.col("size") > LARGEST_GROUP).select("segment", "bytes")
-    windows = huge.mapInPandas(lambda batches: _window_digests(batches, length), "segment string, a int, high long, low long")
-    often = windows.groupBy("high", "low").count().where("count > 1").select("high", "low")
-    spread = windows.join(often, ["high", "low"]).groupBy("segment").agg(
-        F.collect_list(F.struct(F.col("a").alias("a"), (F.col("a") + 1).alias("b"))).alias("ranges")
-    )
-    whole = distinct.where("times > 1").select("segment", F.lit(True).alias("whole")).distinct()
-    ranges = ranges.union(spread).join(whole, "segment", "left_anti")
-
-    owners = cut.select("segment", "node", "a", (F.octet_length("bytes") - length + 1).alias("windows"))
-    partly = owners.join(ranges.where(F.size("ranges") > 0), "segment").select("node", F.col("a").alias("at"), F.inline("ranges"))
-    partly = partly.select("node", (F.col("at") + F.col("a")).alias("a"), (F.col("at") + F.col("b")).alias("b"))
-    wholly = owners.join(whole, "segment").select("node", "a", (F.col("a") + F.col("windows")).alias("b"))
+    repeated = _repeated_windows(pieces, length, length, folder)
     copied = runs.where("copies > 1").select("node", "a", "b")
-    spans = partly.union(wholly).union(copied).groupBy("node").agg(F.collect_list(F.struct("a", "b")).alias("ranges"))
+    spans = repeated.union(copied).groupBy(F.col("owner").alias("node")).agg(
+        F.collect_list(F.struct("a", "b")).alias("ranges")
+    )
     rows = documents.select(F.struct("*").alias("row"), text.alias("body"), node.alias("node")).join(spans, "node", "left")
     return rows.select(
         "row",
         F.octet_length("body").cast("long").alias("n_bytes"),
-        _without(F.col("body"), F.col("ranges"), length, whole_characters).alias("cut")
+        _without(F.col("body"), F.col("ranges"), length, whole_characters, over_words).alias("cut"),
     )
 
 
-def _window_digests(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """A 128-bit digest of every window of each segment, a few hundred segments at a time."""
-    for batch in batches:
-        for at in range(0, len(batch), 256):
-            rows = batch.iloc[at : at + 256]
-            data = np.frombuffer(b"".join(rows["bytes"]), np.uint8)
-            sizes = rows["bytes"].map(len).to_numpy()
-            counts = sizes - length + 1
-            inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            first = inside + np.repeat(np.cumsum(sizes) - sizes, counts)
-            digests = [_window_hashes(data, letters, length)[first].astype(np.int64) for letters in (_LETTERS, _OTHER_LETTERS)]
-            yield pd.DataFrame(
-                {"segment": rows["segment"].to_numpy().repeat(counts), "a": inside, "high": digests[0], "low": digests[1]}
-            )
-
-
-def cut_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+def cut_repeats(documents: DataFrame, length: int = LENGTH, over_words: int = 0) -> DataFrame:
     """The documents with passages repeated over ``length`` bytes cut from ``text``; other columns stay.
 
+    With ``over_words``, only passages of more words than that are cut.
+
     A character that loses some of its bytes goes as a whole, and a text of which nothing
     is left stays as an empty one. ``n_chars``, where there is such a column, is renewed.
     """
-    cut = remove_repeats(documents, length, whole_characters=True)
+    cut = remove_repeats(documents, length, whole_characters=True, over_words=over_words)
     text = F.when(F.col("cut.n_removed") > 0, F.decode("cut.kept", "UTF-8")).otherwise(F.col("row.text"))
     columns = {c: F.col("row").getField(c) for c in documents.columns} | {"text": text}
     if "n_chars" in documents.columns:
