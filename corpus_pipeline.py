@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of over 50 words that still occur more than once."""
-    return repeats.cut_repeats(docs, repeats.OVER_50_WORDS)
+    return repeats.cut_repeats(docs, repeats.OVER_50_WORDS, over_words=50)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
