@@ -5,8 +5,9 @@ import pytest
 from ticketflow.operators import changes
 from ticketflow.operators import insights as insight_ops
 from ticketflow.plans import jobs, stream_jobs
+from ticketflow.streaming import current_insights
 from ticketflow.streaming.current_insights import decisive_rows, stream_current_insights
-from ticketflow.streaming.snapshots import read_latest
+from ticketflow.streaming.snapshots import committed_folders, read_latest
 
 
 def same(a, b):
@@ -41,3 +42,17 @@ def test_the_greatest_text_is_the_row_that_decides(spark, odd):
     best = decisive_rows(log, jobs.REPORT_AS_OF).groupBy("booking_id").agg({"decides": "max"}).withColumnRenamed("max(decides)", "decides")
     now = decisive_rows(changes.current_state(log), jobs.REPORT_AS_OF)
     assert now.join(best, ["booking_id", "decides"], "left_anti").count() == 0
+
+
+def test_deciding_rows_are_gathered_and_state_is_kept_in_tables(spark, odd, scratch, monkeypatch):
+    monkeypatch.setattr(current_insights, "GATHER_EVERY", 2)
+    log = jobs.log_table(spark, odd)
+    for at in range(4):
+        log.where(f"pmod(change_seq, 4) = {3 - at}").coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        query = stream_current_insights(spark, f"{scratch}/log", f"{scratch}/t", f"{scratch}/ck", jobs.REPORT_AS_OF, None)
+        query.awaitTermination()
+        # The bookings are kept in tables, not in the memory of the executors.
+        assert not query.lastProgress or not query.lastProgress["stateOperators"]
+    assert list(committed_folders(spark, f"{scratch}/t/bookings")) == [2]
+    expected = insight_ops.movie_insights_from_log(changes.current_state(log), jobs.REPORT_AS_OF)
+    assert same(read_latest(spark, f"{scratch}/t/insights"), expected)
