@@ -295,3 +295,10 @@ def test_neighbours_match_brute_force(spark):
         if query == 0:
             assert own == list(range(50, 60))
     assert hits >= 63 and {r["query_id"] for r in found} == set(range(0, 700, 100))
+
+
+def test_blocks_of_queries_are_not_broadcast(spark):
+    points = np.random.default_rng(5).normal(size=(300, 8)).tolist()
+    rows = spark.createDataFrame(list(enumerate(points)), "vec_id long, vector array<float>")
+    plan = neighbours.nearest(rows, rows)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
