@@ -1,7 +1,9 @@
 """Live insights over current bookings equal the batch report, however the log arrives."""
 
 import pytest
+import rows
 
+from ticketflow import schemas
 from ticketflow.operators import changes
 from ticketflow.operators import insights as insight_ops
 from ticketflow.plans import jobs, stream_jobs
@@ -44,15 +46,25 @@ def test_the_greatest_text_is_the_row_that_decides(spark, odd):
     assert now.join(best, ["booking_id", "decides"], "left_anti").count() == 0
 
 
-def test_deciding_rows_are_gathered_and_state_is_kept_in_tables(spark, odd, scratch, monkeypatch):
+def test_deciding_rows_are_gathered_and_kept_in_tables(spark, scratch, monkeypatch):
     monkeypatch.setattr(current_insights, "GATHER_EVERY", 2)
-    log = jobs.log_table(spark, odd)
-    for at in range(4):
-        log.where(f"pmod(change_seq, 4) = {3 - at}").coalesce(1).write.mode("append").parquet(f"{scratch}/log")
-        query = stream_current_insights(spark, f"{scratch}/log", f"{scratch}/t", f"{scratch}/ck", jobs.REPORT_AS_OF, None)
+    first, second = rows.seed_rows(), rows.cancelled_seed_rows()
+    captures = [
+        [(*r, "INSERT", False) for r in first],
+        [(*r, *change) for k in (0, 2) for r, change in ((first[k], ("DELETE", True)), (second[k], ("INSERT", True)))],
+        [(*first[1], "DELETE", False), (*first[3][:2], "M001", *first[3][3:], "INSERT", True)],
+        [(*second[0], "DELETE", False)],
+    ]
+    parts = [rows.log_rows(c, seq, rows.SEED_AS_OF) for seq, c in enumerate(captures, 1)]
+    # The second capture arrives last, after a later one has deleted a booking of it.
+    for at in (0, 2, 3, 1):
+        spark.createDataFrame(parts[at], schemas.LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        query = stream_current_insights(spark, f"{scratch}/log", f"{scratch}/t", f"{scratch}/ck", rows.SEED_AS_OF, None)
         query.awaitTermination()
         # The bookings are kept in tables, not in the memory of the executors.
-        assert not query.lastProgress or not query.lastProgress["stateOperators"]
+        assert not query.lastProgress["stateOperators"]
     assert list(committed_folders(spark, f"{scratch}/t/bookings")) == [2]
-    expected = insight_ops.movie_insights_from_log(changes.current_state(log), jobs.REPORT_AS_OF)
-    assert same(read_latest(spark, f"{scratch}/t/insights"), expected)
+    log = spark.createDataFrame(sum(parts, []), schemas.LOG_SCHEMA)
+    expected = insight_ops.movie_insights_from_log(changes.current_state(log), rows.SEED_AS_OF)
+    found = read_latest(spark, f"{scratch}/t/insights")
+    assert same(found, expected) and {r["movie_id"] for r in found.collect()} == {"M001", "M003", "M005"}
