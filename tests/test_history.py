@@ -1,6 +1,7 @@
 """Booking history, revenue bridge, rebookings and volume alerts on rows built here."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -96,6 +97,35 @@ def test_rebooking_skips_the_booking_itself_and_earlier_ones(spark):
     assert found == {"B1": "B3", "B3": None, "B5": None}
 
 
+def test_rebookings_agree_with_a_search_of_all_bookings(spark):
+    # Made-up bookings of few customers, with missing and unordered times and repeated log rows.
+    draw = random.Random(5)
+    time = lambda: draw.choice([None, *[DAY + dt.timedelta(hours=6 * h) for h in range(16)]])
+    steps, offers, wanted = [], [], {}
+    for n in range(120):
+        name, customer, created, cancelled = f"B{n:03d}", draw.choice(["C1", "C1", "C2", "C3", None]), time(), time()
+        steps.append((1, 1, booking(name, customer, "M1", DAY, "BOOKED", 1, "10.00", created, created), "INSERT"))
+        offers.append((created, name, customer))
+        if n % 2:
+            steps += [(2, 2, booking(name, customer, "M1", DAY, "CANCELLED", 1, "10.00", created, cancelled), "UPDATE")] * draw.choice([1, 2])
+            if customer:
+                wanted[name] = (customer, cancelled)
+    want = {
+        name: min(((at, b) for at, b, c in offers if at and cancelled and at > cancelled and c == customer and b != name), default=(None, None))
+        for name, (customer, cancelled) in wanted.items()
+    }
+    versions = history.booking_versions(history.capture_states(log_of(spark, steps)))
+    found = history.rebooking_after_cancellation(versions).collect()
+    assert len(found) == len(want)
+    assert {r["booking_id"]: (r["rebooked_at"], r["rebooking_id"]) for r in found} == want
+
+
+def test_rebookings_read_the_log_only_for_events_and_days(spark, sf001):
+    plan = jobs.rebooking_after_cancellation(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # Once for the events and once for the summary of their days; both share their shuffles when run.
+    assert plan.count("FileScan") == 2
+
+
 def test_exactly_three_spreads_are_no_alert(spark):
     row = booking("B1", "C1", "M1", DAY, "BOOKED", 1, "10.00")
     steps = [(seq, 1, row, "INSERT") for seq, n in enumerate((51, 26, 54, 35, 76), 1) for _ in range(n)]

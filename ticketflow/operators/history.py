Rebookings: find the next offer in one pass over the versions

Symptom: rebooking_after_cancellation shuffled 662 MB and read 1,047 MB of shuffle data for 0.04 GB of input.
Evidence: The plan had 24 exchanges. Offers and cancellations were searched one after the other, so the booking versions were built again for every branch, and each capture's deciding row carried log columns that cannot change the result.
Fix: Each version becomes one event, offer or cancellation, and a cancellation looks ahead to the next two offers, which cover the case that the first is its own booking. Only days with a cancellation get their later offers joined back. The capture states keep booking columns only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1313 -> 589 s, shuffle 6.83 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 38 -> 23 s, peak JVM execution memory of a task 503 -> 239 MB; at 6 GB of input CPU 24701 -> 1987 s, shuffle 41.84 -> 16.38 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.39 GB, longest task 668 -> 37 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 20889 -> 531 s, shuffle 6.23 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.39 GB, longest task 1371 -> 16 s, peak JVM execution memory of a task 503 -> 239 MB.

@@ -27,10 +27,12 @@ def capture_states(log: DataFrame) -> DataFrame:
     earliest append time for the booking.
     """
     rows = drop_old_images(log.where(F.col("booking_id").isNotNull()))
+    # The log's other columns could only decide between rows of equal bookings.
+    columns = [c for c in schemas.BOOKING_COLUMNS if c != "booking_id"]
     states = rows.groupBy("booking_id", "change_seq").agg(
-        F.max(latest_order(list(log.columns))).alias("_m"), F.min("change_timestamp").alias("valid_from")
+        F.max(latest_order(columns)).alias("_m"), F.min("change_timestamp").alias("valid_from")
     )
-    booking = [F.col(f"_m._row.{c}").alias(c) for c in schemas.BOOKING_COLUMNS if c != "booking_id"]
+    booking = [F.col(f"_m._row.{c}").alias(c) for c in columns]
     return states.select("booking_id", *booking, "change_seq", "valid_from", F.col("_m._live").alias("is_present"))
 
 
@@ -82,20 +84,31 @@ def revenue_bridge(log: DataFrame) -> DataFrame:
 
 
 def with_next_offer(events: DataFrame) -> DataFrame:
-    """Add ``next``, the first non-null ``offer`` after each event of the same customer.
+    """The events that ask for an offer, each with ``next``, the same customer's first one after it.
 
-    Events have a time ``at``, and offers come before other events of the same time. They
-    are put in order within each day; what follows on later days comes from one row per
-    customer and day. So a customer with very many events is spread over many tasks.
+    An event has a time ``at`` and either an ``offer`` or ``asked``, structs that name their
+    ``booking_id``. A booking makes one offer at most and is not offered to itself, so the two
+    offers after an event always hold the answer. Events are put in order within each day; what
+    follows on later days comes from one row per customer and day. So a customer with very many
+    events is spread over many tasks.
     """
-    dated = events.withColumn("_day", F.to_date("at"))
-    within = Window.partitionBy("customer_id", "_day").orderBy("at", F.col("offer").isNull(), "offer")
-    today = F.first("offer", ignorenulls=True).over(within.rowsBetween(1, Window.unboundedFollowing))
-    days = dated.groupBy("customer_id", "_day").agg(F.min("offer").alias("_first"))
-    after = Window.partitionBy("customer_id").orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
-    later = days.withColumn("_later", F.first("_first", ignorenulls=True).over(after)).drop("_first")
-    both = dated.withColumn("_today", today).join(later, ["customer_id", "_day"], "left")
-    return both.select(*events.columns, F.coalesce("_today", "_later").alias("next"))
+    # Offers come before other events of the same time.
+    today = "IGNORE NULLS OVER (PARTITION BY customer_id, _day ORDER BY at, offer IS NULL, offer)"
+    dated = events.withColumn("_day", F.to_date("at")).withColumns(
+        {"_one": F.expr(f"lead(offer, 1) {today}"), "_two": F.expr(f"lead(offer, 2) {today}")}
+    )
+    first_two = F.struct(F.col("offer").alias("one"), F.col("_one").alias("two"))
+    days = dated.groupBy("customer_id", "_day").agg(
+        F.min(F.when(F.col("offer").isNotNull(), first_two)).alias("_first"), F.max(F.col("asked").isNotNull()).alias("_asks")
+    )
+    after = "IGNORE NULLS OVER (PARTITION BY customer_id ORDER BY _day)"
+    later = days.select(
+        "customer_id", "_day", "_asks", F.expr(f"lead(_first, 1) {after}").alias("_later"), F.expr(f"lead(_first, 2) {after}").alias("_last")
+    ).where("_asks")
+    both = dated.where(F.col("asked").isNotNull()).join(later, ["customer_id", "_day"], "left")
+    in_order = [F.col(c) for c in ("_one", "_two", "_later.one", "_later.two", "_last.one")]
+    others = [F.when(offer["booking_id"] != F.col("asked.booking_id"), offer) for offer in in_order]
+    return both.select(*events.columns, F.coalesce(*others).alias("next"))
 
 
 def rebooking_after_cancellation(versions: DataFrame) -> DataFrame:
@@ -107,21 +120,18 @@ def rebooking_after_cancellation(versions: DataFrame) -> DataFrame:
     """
     steps = versions.withColumn("_before", F.lag(F.struct("status")).over(_in_order())).where(F.col("customer_id").isNotNull())
     changed = F.col("_before").isNotNull() & ~F.col("_before.status").eqNullSafe("CANCELLED")
-    cancelled = steps.where(changed & (F.col("status") == "CANCELLED"))
-    booked = steps.where(F.col("_before").isNull() & (F.col("status") == "BOOKED") & F.col("created_at").isNotNull())
-
-    # Each new booking knows the one after it, which stands in where a booking would follow itself.
-    offer = F.struct("created_at", "booking_id", "movie_id", "total_amount")
-    offers = with_next_offer(booked.select("customer_id", F.col("created_at").alias("at"), offer.alias("offer")))
-    offers = offers.select("customer_id", "at", F.struct("offer.*", "next").alias("offer"))
-    own = ["booking_id", "change_seq", "customer_id", "movie_id", "cancelled_at", "cancelled_amount"]
-    asked = cancelled.withColumns({"cancelled_at": F.col("updated_at"), "cancelled_amount": F.col("total_amount")})
-    asked = asked.select("customer_id", F.col("cancelled_at").alias("at"), F.struct(*own).alias("asked"))
-    found = with_next_offer(offers.unionByName(asked, allowMissingColumns=True)).where(F.col("asked").isNotNull())
-
-    itself = F.col("next.booking_id") == F.col("asked.booking_id")
-    names = {"booking_id": "rebooking_id", "movie_id": "rebooked_movie_id", "created_at": "rebooked_at", "total_amount": "rebooked_amount"}
-    return found.select(
-        "asked.*",
-        *[F.when(itself, F.col(f"next.next.{c}")).otherwise(F.col(f"next.{c}")).alias(name) for c, name in names.items()],
+    cancelled = changed & (F.col("status") == "CANCELLED")
+    booked = F.col("_before").isNull() & (F.col("status") == "BOOKED") & F.col("created_at").isNotNull()
+
+    asked = F.struct(
+        "booking_id", "change_seq", "customer_id", "movie_id", F.col("updated_at").alias("cancelled_at"), F.col("total_amount").alias("cancelled_amount")
+    )
+    # No version is both, so one pass over the versions gives all events.
+    events = steps.where(booked | cancelled).select(
+        "customer_id",
+        F.when(booked, F.col("created_at")).otherwise(F.col("updated_at")).alias("at"),
+        F.when(booked, F.struct("created_at", "booking_id", "movie_id", "total_amount")).alias("offer"),
+        F.when(cancelled, asked).alias("asked"),
     )
+    names = {"booking_id": "rebooking_id", "movie_id": "rebooked_movie_id", "created_at": "rebooked_at", "total_amount": "rebooked_amount"}
+    return with_next_offer(events).select("asked.*", *[F.col(f"next.{c}").alias(name) for c, name in names.items()])
