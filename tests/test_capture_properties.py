@@ -127,3 +127,36 @@ def test_numbering_splits_a_hot_key(spark):
         both = got.join(want, ["k", "seq", "tie"])
         assert both.count() == 32_000
         assert both.where((F.col("_version") != F.col("v")) | ~F.col("_previous").eqNullSafe(F.col("p"))).count() == 0
+
+
+def test_numbering_of_rows_without_a_key_or_block(spark):
+    from pyspark.sql import Window
+
+    # Made-up rows: a third has no key, a fifth no number to order by.
+    df = spark.range(0, 600).select(
+        F.when(F.col("id") % 3 > 0, (F.col("id") % 7).cast("string")).alias("k"),
+        F.when(F.col("id") % 5 > 0, F.col("id") % 97).alias("seq"),
+        F.col("id").alias("tie"),
+        F.when(F.col("id") % 4 > 0, F.col("id").cast("string")).alias("status"),
+    )
+    w = Window.partitionBy("k").orderBy("seq", "tie")
+    want = df.withColumns({"_version": F.row_number().over(w).cast("bigint"), "_previous": F.lag("status").over(w)})
+    got = change_ops.number_in_order(df, "k", ["seq", "tie"], "status", F.floor(F.col("seq") / 10))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def shuffles(df):
+    """Shuffles in the plan of ``df`` when no join side is small enough to be broadcast."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = df.sparkSession.conf.get(setting)
+    df.sparkSession.conf.set(setting, "-1")
+    try:
+        return df.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    finally:
+        df.sparkSession.conf.set(setting, before)
+
+
+def test_numbered_rows_stay_in_their_partitions(spark):
+    df = spark.range(0, 100).select((F.col("id") % 7).cast("string").alias("k"), F.col("id").alias("seq"), F.lit("BOOKED").alias("status"))
+    # The rows, once for each side of the join, the ends of the blocks by key, and what later blocks get.
+    assert shuffles(change_ops.number_in_order(df, "k", ["seq"], "status", F.floor(F.col("seq") / 10))) == 4

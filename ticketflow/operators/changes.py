@@ -185,30 +185,27 @@ def number_in_order(df: DataFrame, key: str, order: list[str], value: str, block
     row before, within the key) to every row.
 
     ``order`` names columns, ascending with nulls first, and ``block`` must rise with
-    them. Rows are numbered within each key and block; a summary of one row per key and
-    block then adds how many rows came in earlier blocks, and the value that ended them.
-    So a key's history is spread over as many tasks as it has blocks.
+    them. Rows are numbered within each key and block. The last row of each block then tells
+    the key's later blocks how many rows came before them, and the value that ended them.
+    So a key's history is spread over as many tasks as it has blocks. Rows without a key
+    are one block.
     """
-    rows = df.withColumn("_block", block)
-    ordered = [F.asc_nulls_first(c) for c in order]
-    local = Window.partitionBy(key, "_block").orderBy(*ordered)
+    rows = df.withColumn("_block", F.when(F.col(key).isNotNull(), block))
+    local = Window.partitionBy(key, "_block").orderBy(*[F.asc_nulls_first(c) for c in order])
     numbered = rows.withColumns({"_local": F.row_number().over(local), "_before": F.lag(value).over(local)})
-    last = F.max_by(F.struct(F.col(value).alias("value")), F.struct(*order))
-    blocks = rows.groupBy(key, "_block").agg(F.count(F.lit(1)).alias("_n"), last.alias("_last"))
+    ends = rows.withColumns({"_n": F.row_number().over(local), "_ends": F.lead(F.lit(True)).over(local).isNull()}).where("_ends")
     by_block = Window.partitionBy(key).orderBy(F.asc_nulls_first("_block"))
     earlier = F.sum("_n").over(by_block.rowsBetween(Window.unboundedPreceding, -1))
-    offsets = blocks.select(
-        F.col(key).alias("_key"),
-        F.col("_block").alias("_own"),
-        F.coalesce(earlier, F.lit(0)).alias("_offset"),
-        F.lag("_last").over(by_block)["value"].alias("_carry"),
-    )
-    joined = numbered.join(
-        offsets, F.col(key).eqNullSafe(F.col("_key")) & F.col("_block").eqNullSafe(F.col("_own"))
+    offsets = ends.withColumns({"_offset": earlier, "_carry": F.lag(value).over(by_block)}).select(
+        F.col(key).alias("_key"), F.col("_block").alias("_own"), "_offset", "_carry"
     )
+    # A key's first block, which is the one without a number if there is any, needs no offset. So
+    # plain equality will do, and the numbered rows stay in their partitions.
+    later = offsets.where(F.col("_offset").isNotNull())
+    joined = numbered.join(later, (F.col(key) == F.col("_key")) & (F.col("_block") == F.col("_own")), "left")
     return joined.select(
         *df.columns,
-        (F.col("_offset") + F.col("_local")).cast("bigint").alias("_version"),
+        (F.coalesce("_offset", F.lit(0)) + F.col("_local")).cast("bigint").alias("_version"),
         F.when(F.col("_local") == 1, F.col("_carry")).otherwise(F.col("_before")).alias("_previous"),
     )
 
