@@ -160,3 +160,23 @@ def test_numbered_rows_stay_in_their_partitions(spark):
     df = spark.range(0, 100).select((F.col("id") % 7).cast("string").alias("k"), F.col("id").alias("seq"), F.lit("BOOKED").alias("status"))
     # The rows, once for each side of the join, the ends of the blocks by key, and what later blocks get.
     assert shuffles(change_ops.number_in_order(df, "k", ["seq"], "status", F.floor(F.col("seq") / 10))) == 4
+
+
+def test_repeated_log_rows_count_once_without_a_shuffle_of_their_own(spark):
+    from pyspark.sql import Window
+
+    # Made-up history over several blocks, with missing values; many rows are repeated, also at the ends of blocks.
+    day = dt.datetime(2026, 3, 2, 10)
+    rows = [
+        booking(f"B{n % 3}", None if n % 4 else "C1", "M1", day, [None, "BOOKED", "CANCELLED"][n % 5 % 3], 1, "10.00", day, None if n % 2 else day)
+        + ("UPDATE", True, day, n // 6)
+        for n in range(90)
+    ]
+    log = spark.createDataFrame(rows + rows[::2] + rows[-9:] * 2, schemas.LOG_SCHEMA)
+    rest = [c for c in log.columns if c not in ("booking_id", "change_seq", "updated_at", "change_action")]
+    w = Window.partitionBy("booking_id").orderBy("change_seq", "updated_at", "change_action", *rest)
+    want = log.distinct().withColumns({"_version": F.row_number().over(w).cast("bigint"), "_previous": F.lag("status").over(w)})
+    for captures in (1, 4, 1440):
+        got = change_ops.versions(log, block_captures=captures)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert shuffles(change_ops.versions(log)) == 4

Booking versions: find repeated log rows while numbering them

Symptom: status_transitions still shuffled 204 MB and read 299 MB of shuffle data for 0.04 GB of input.
Evidence: Repeated log rows were removed first, with a shuffle of whole rows by all their columns. The numbering then shuffled the same rows again by booking and day.
Fix: The numbering sorts by all columns anyway, so equal rows stand side by side. They now share one number there and only the first is kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 578 -> 413 s, shuffle 4.11 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 403 -> 306 MB; at 6 GB of input CPU 2012 -> 1216 s, shuffle 25.14 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 497 -> 381 s, shuffle 4.06 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 306 MB.

@@ -180,7 +180,7 @@ def state_at_capture(log: DataFrame, seq: int, key: str = "booking_id") -> DataF
 BLOCK_CAPTURES = 1440
 
 
-def number_in_order(df: DataFrame, key: str, order: list[str], value: str, block: Column) -> DataFrame:
+def number_in_order(df: DataFrame, key: str, order: list[str], value: str, block: Column, distinct: bool = False) -> DataFrame:
     """Add ``_version`` (1, 2, 3... per ``key`` in ``order``) and ``_previous`` (``value`` of the
     row before, within the key) to every row.
 
@@ -188,12 +188,17 @@ def number_in_order(df: DataFrame, key: str, order: list[str], value: str, block
     them. Rows are numbered within each key and block. The last row of each block then tells
     the key's later blocks how many rows came before them, and the value that ended them.
     So a key's history is spread over as many tasks as it has blocks. Rows without a key
-    are one block.
+    are one block. With ``distinct``, rows that are equal in ``key`` and ``order`` count once;
+    the order puts them side by side, so they need no shuffle of their own.
     """
     rows = df.withColumn("_block", F.when(F.col(key).isNotNull(), block))
     local = Window.partitionBy(key, "_block").orderBy(*[F.asc_nulls_first(c) for c in order])
-    numbered = rows.withColumns({"_local": F.row_number().over(local), "_before": F.lag(value).over(local)})
-    ends = rows.withColumns({"_n": F.row_number().over(local), "_ends": F.lead(F.lit(True)).over(local).isNull()}).where("_ends")
+    number = F.dense_rank().over(local) if distinct else F.row_number().over(local)
+    numbered = rows.withColumns({"_local": number, "_before": F.lag(value).over(local)})
+    if distinct:
+        # Of equal rows, only the first has as many rows before it as their rank says.
+        numbered = numbered.withColumn("_first", F.row_number().over(local) == F.rank().over(local)).where("_first")
+    ends = rows.withColumns({"_n": number, "_ends": F.lead(F.lit(True)).over(local).isNull()}).where("_ends")
     by_block = Window.partitionBy(key).orderBy(F.asc_nulls_first("_block"))
     earlier = F.sum("_n").over(by_block.rowsBetween(Window.unboundedPreceding, -1))
     offsets = ends.withColumns({"_offset": earlier, "_carry": F.lag(value).over(by_block)}).select(
@@ -220,10 +225,10 @@ def versions(log: DataFrame, key: str = "booking_id", block_captures: int = BLOC
 
     Repeated rows count once; rows without a key and old images of updates are left out.
     """
-    rows = drop_old_images(log.where(F.col(key).isNotNull()).distinct())
+    rows = drop_old_images(log.where(F.col(key).isNotNull()))
     rest = [c for c in log.columns if c not in (key, "change_seq", "updated_at", "change_action")]
     order = ["change_seq", "updated_at", "change_action", *rest]
-    return number_in_order(rows, key, order, "status", capture_block(block_captures))
+    return number_in_order(rows, key, order, "status", capture_block(block_captures), distinct=True)
 
 
 def audit_trail(log: DataFrame, key: str = "booking_id") -> DataFrame:
